@@ -216,7 +216,7 @@ def check_games(raw: DataFrame, as_of=None) -> DataFrame:
         .when(F.col("player_bad"), F.lit("player_invalid"))
         .when(~F.col("ratings_ok"), F.lit("rating_invalid"))
         .when(end_num.isNull(), F.lit("end_time_invalid"))
-        .when(end_num > F.lit(as_of_epoch(as_of)), F.lit("end_time_future"))
+        .when(end_num > F.lit(as_of_epoch(as_of)).cast(DecimalType(38, 6)), F.lit("end_time_future"))
         .when(~F.col("results_ok"), F.lit("result_invalid"))
         .when(F.col("start_bad"), F.lit("start_time_invalid"))
         .when(~F.col("start_positive") & has_plus & ~base_ok, F.lit("time_control_invalid"))
@@ -230,22 +230,26 @@ def check_games(raw: DataFrame, as_of=None) -> DataFrame:
         .when(has_plus & base_ok, div_half_up(base_seconds, F.lit(60), 2))
         .otherwise(F.lit(0).cast(DecimalType(38, 2)))
     )
-    return facts.select(
-        *carried,
+    # The result passes through a one-row ``inline``: a filter on reject_reason
+    # then stays above it instead of being pushed down and inlined into the
+    # rule expressions, which would evaluate every rule again for the filter.
+    out = F.struct(
+        *[F.col(c) for c in carried],
         reason.alias("reject_reason"),
-        "white_username",
-        "black_username",
-        "white_rating",
-        "black_rating",
-        "doc_url",
-        "pgn",
-        "time_class",
-        "rules",
+        F.col("white_username"),
+        F.col("black_username"),
+        F.col("white_rating"),
+        F.col("black_rating"),
+        F.col("doc_url"),
+        F.col("pgn"),
+        F.col("time_class"),
+        F.col("rules"),
         F.when(end_num.isNotNull(), F.timestamp_seconds(end_num).cast("timestamp_ntz")).alias("end_time"),
         (F.col("white_rating") - F.col("black_rating")).alias("rating_diff"),
         white_outcome(F.col("w_result"), F.col("b_result")).alias("outcome"),
         duration.alias("duration_exact"),
     )
+    return facts.select(F.inline(F.array(out)))
 
 
 def validate_games(raw: DataFrame, as_of=None) -> DataFrame:

@@ -7,6 +7,8 @@ that was committed (it has a ``_SUCCESS`` marker).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.schemas import TABLES
@@ -52,22 +54,30 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
 
 
-def snapshot_path(table_root: str, version: int) -> str:
-    return f"{table_root.rstrip('/')}/v={version:012d}"
+def _version_of(name: str) -> int | None:
+    if not name.startswith("v="):
+        return None
+    try:
+        return int(name[2:].split("-", 1)[0])
+    except ValueError:
+        return None
+
+
+def committed_snapshots(spark: SparkSession, table_root: str) -> list[tuple[int, str]]:
+    """Committed snapshots of a table folder as (version, path), newest first."""
+    found = []
+    for name in list_children(spark, table_root):
+        version = _version_of(name)
+        path = f"{table_root.rstrip('/')}/{name}"
+        if version is not None and committed(spark, path):
+            found.append((version, path))
+    return sorted(found, reverse=True)
 
 
 def latest_snapshot(spark: SparkSession, table_root: str) -> tuple[int, str] | None:
     """Newest committed snapshot of a table folder as (version, path), or None."""
-    versions = [
-        int(name.split("=", 1)[1])
-        for name in list_children(spark, table_root)
-        if name.startswith("v=")
-    ]
-    for version in sorted(versions, reverse=True):
-        path = snapshot_path(table_root, version)
-        if committed(spark, path):
-            return version, path
-    return None
+    found = committed_snapshots(spark, table_root)
+    return found[0] if found else None
 
 
 def read_latest(spark: SparkSession, table_root: str, name: str) -> DataFrame | None:
@@ -85,16 +95,22 @@ def write_snapshot(
 ) -> str:
     """Write ``df`` as snapshot ``version`` of a table folder and return its path.
 
-    Writing the same version again replaces it, so a replayed step is harmless.
+    Each attempt writes a folder of its own and nothing is ever deleted; readers
+    take the newest committed version, so a retried or replayed write is harmless.
     """
-    path = snapshot_path(table_root, version)
-    writer = df.write.mode("overwrite")
+    path = f"{table_root.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
 
+def next_version(spark: SparkSession, table_root: str) -> int:
+    found = latest_snapshot(spark, table_root)
+    return 0 if found is None else found[0] + 1
+
+
 def ensure_table(spark: SparkSession, table_root: str, name: str) -> DataFrame:
     """Newest snapshot of a table, creating an empty typed one when none exists."""
     found = read_latest(spark, table_root, name)
