@@ -78,7 +78,7 @@ def player_stats_from_games(games: DataFrame, as_of=None) -> DataFrame:
     return sums.select(
         "username",
         n.cast(IntegerType()).alias("total_games"),
-        div_half_up(F.col("rating_sum"), n, 2).cast(DecimalType(10, 2)).alias("avg_rating"),
+        div_half_up(F.col("rating_sum"), n, 2).try_cast(DecimalType(10, 2)).alias("avg_rating"),
         div_half_up(F.col("wins"), n, 4).cast(DecimalType(5, 4)).alias("win_rate"),
         div_half_up(F.col("losses"), n, 4).cast(DecimalType(5, 4)).alias("loss_rate"),
         div_half_up(F.col("draws"), n, 4).cast(DecimalType(5, 4)).alias("draw_rate"),
@@ -86,7 +86,7 @@ def player_stats_from_games(games: DataFrame, as_of=None) -> DataFrame:
             div_half_up(F.col("duration_sum") * F.lit(100), F.col("duration_n") * F.lit(100), 2),
             F.lit(0),
         )
-        .cast(DecimalType(10, 2))
+        .try_cast(DecimalType(10, 2))
         .alias("avg_duration_minutes"),
         as_of_lit(as_of).alias("last_updated"),
     )

@@ -299,3 +299,101 @@ def cross_tracked_games(spark, root):
 
 def leaderboard_by_time_class(spark, root, k: int = 10):
     return matchups.leaderboard_by_time_class(_t(spark, root, "games"), k)
+
+
+# Graphs, sketches and models ----------------------------------------------------
+
+
+def opponent_components(spark, root):
+    from rookery.operators import graph
+
+    return graph.opponent_components(_t(spark, root, "games"))
+
+
+def player_pagerank(spark, root):
+    from rookery.operators import graph
+
+    return graph.player_pagerank(_t(spark, root, "games"))
+
+
+def approx_distinct_opponents(spark, root):
+    from rookery.operators import sketches
+
+    return sketches.approx_distinct_opponents(_t(spark, root, "games"))
+
+
+def approx_distinct_players_per_period(spark, root):
+    from rookery.operators import sketches
+
+    return sketches.approx_distinct_players_per_period(_t(spark, root, "games"))
+
+
+def approx_rating_quantiles(spark, root):
+    from rookery.operators import sketches
+
+    return sketches.approx_rating_quantiles(_t(spark, root, "games"))
+
+
+def stratified_game_sample(spark, root, fraction: float = 0.01, seed: int = 42):
+    from rookery.operators import sketches
+
+    return sketches.sample_games(_t(spark, root, "games"), fraction, seed)
+
+
+def outcome_model(spark, root):
+    from rookery.operators import model
+
+    return model.outcome_model(_t(spark, root, "games"))
+
+
+# Streams ------------------------------------------------------------------------
+
+
+def _stream_dirs(spark, purpose):
+    base = fresh_dir(spark, purpose)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_reject_monitor(spark, root, as_of=DEFAULT_AS_OF):
+    from rookery.streaming import monitors
+
+    out, ck = _stream_dirs(spark, "reject-monitor")
+    return monitors.run_reject_monitor(configure(spark), f"{root}/raw_games.parquet", out, ck, as_of)
+
+
+def stream_hourly_game_counts(spark, root, as_of=DEFAULT_AS_OF):
+    from rookery.streaming import monitors
+
+    out, ck = _stream_dirs(spark, "hourly-counts")
+    return monitors.run_hourly_counts(configure(spark), f"{root}/raw_games.parquet", out, ck, as_of)
+
+
+def stream_player_stats(spark, root, as_of=DEFAULT_AS_OF):
+    from rookery.streaming import monitors
+
+    out, ck = _stream_dirs(spark, "player-stats")
+    return monitors.run_player_stats(configure(spark), f"{root}/raw_games.parquet", out, ck, as_of)
+
+
+def stream_raw_upsert(spark, root, as_of=DEFAULT_AS_OF):
+    from rookery.streaming import refresh
+
+    out, ck = _stream_dirs(spark, "raw-upsert")
+    raw = _t(spark, root, "raw_games")
+    final = refresh.run_refresh(
+        spark, f"{root}/archive_responses.parquet", _t(spark, root, "fetch_requests"),
+        raw, None, None, out, ck, as_of,
+    )
+    return refresh.read_final(spark, final, "raw_games", raw)
+
+
+def incremental_refresh_stream(spark, root, as_of=DEFAULT_AS_OF):
+    from rookery.streaming import refresh
+
+    out, ck = _stream_dirs(spark, "refresh")
+    stats = _t(spark, root, "player_stats")
+    final = refresh.run_refresh(
+        spark, f"{root}/archive_responses.parquet", _t(spark, root, "fetch_requests"),
+        _t(spark, root, "raw_games"), _t(spark, root, "games"), stats, out, ck, as_of,
+    )
+    return refresh.read_final(spark, final, "player_stats", stats)

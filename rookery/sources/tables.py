@@ -80,11 +80,17 @@ def latest_snapshot(spark: SparkSession, table_root: str) -> tuple[int, str] | N
     return found[0] if found else None
 
 
+def read_snapshot(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a written snapshot of a stored table, columns in table order."""
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def read_latest(spark: SparkSession, table_root: str, name: str) -> DataFrame | None:
     found = latest_snapshot(spark, table_root)
     if found is None:
         return None
-    return spark.read.schema(TABLES[name]).parquet(found[1])
+    return read_snapshot(spark, found[1], name)
 
 
 def write_snapshot(
