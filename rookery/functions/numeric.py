@@ -40,3 +40,16 @@ def round_percent(rate: Column) -> Column:
     """A stored rate (0..1) as percentage text; the stored value is rounded again."""
     pct = F.round(rate.cast(DecimalType(10, 4)) * F.lit(100), 1).cast(DecimalType(4, 1))
     return F.concat(pct.cast("string"), F.lit("%"))
+
+
+def sql_div_half_up(num: str, den: str, scale: int) -> str:
+    """SQL text (DuckDB) of :func:`div_half_up`, for reference queries."""
+    n = f"CAST(({num}) AS HUGEINT)"
+    d = f"CAST(({den}) AS HUGEINT)"
+    q = f"CAST(SIGN({n}) * ((2 * ABS({n}) * {10 ** scale} + {d}) // (2 * {d})) AS DECIMAL(38,0))"
+    return q if scale == 0 else f"({q} * {10 ** -scale:.{scale}f})"
+
+
+def sql_percent_text(count: str, total: str) -> str:
+    """SQL text (DuckDB) of :func:`percent_text`."""
+    return f"(CAST(CAST({sql_div_half_up(f'({count}) * 100', total, 1)} AS DECIMAL(4,1)) AS VARCHAR) || '%')"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from rookery.functions.numeric import div_half_up
+from rookery.functions.numeric import div_half_up, sql_div_half_up
 from rookery.operators.players import outcome_counts, player_sides
 from rookery.operators.sequences import day_bucket, previous_values, running_count
 
@@ -176,3 +176,113 @@ def time_class_mix_by_period(games: DataFrame) -> DataFrame:
 def rules_variant_counts(games: DataFrame) -> DataFrame:
     """Games per month and rules value, spelled as stored."""
     return games.groupBy(month_of().alias("month"), "rules").agg(F.count(F.lit(1)).alias("games"))
+
+
+# Reference SQL (DuckDB, over views named like the tables) -----------------------
+
+_SIDES_SQL = """
+SELECT game_id, 'white' AS side, white_username AS username, white_rating AS rating, outcome,
+       duration_minutes, end_time, time_class
+FROM games WHERE white_username IS NOT NULL
+UNION ALL
+SELECT game_id, 'black', black_username, black_rating,
+       CASE outcome WHEN 'win' THEN 'loss' WHEN 'loss' THEN 'win' ELSE 'draw' END,
+       duration_minutes, end_time, time_class
+FROM games WHERE black_username IS NOT NULL
+"""
+
+MONTHLY_PLAYER_STATS_SQL = f"""
+WITH s AS ({_SIDES_SQL})
+SELECT username, strftime(end_time, '%Y-%m') AS month, COUNT(*) AS total_games,
+       COUNT(*) FILTER (WHERE outcome = 'win') AS wins,
+       COUNT(*) FILTER (WHERE outcome = 'loss') AS losses,
+       COUNT(*) FILTER (WHERE outcome = 'draw') AS draws,
+       CAST({sql_div_half_up("SUM(rating)", "COUNT(*)", 2)} AS DECIMAL(10,2)) AS avg_rating
+FROM s GROUP BY username, month
+"""
+
+DAILY_ACTIVITY_SQL = f"""
+WITH s AS ({_SIDES_SQL})
+SELECT username, CAST(end_time AS DATE) AS day, COUNT(*) AS games,
+       COUNT(*) FILTER (WHERE outcome = 'win') AS wins,
+       COUNT(*) FILTER (WHERE outcome = 'loss') AS losses,
+       COUNT(*) FILTER (WHERE outcome = 'draw') AS draws,
+       CAST(SUM(duration_minutes) AS DECIMAL(20,2)) AS minutes
+FROM s GROUP BY username, day
+"""
+
+PLAYER_ACTIVITY_SPAN_SQL = f"""
+WITH s AS ({_SIDES_SQL})
+SELECT username, MIN(end_time) AS first_game, MAX(end_time) AS last_game,
+       COUNT(DISTINCT CAST(end_time AS DATE)) AS active_days,
+       COUNT(DISTINCT time_class) AS time_classes, COUNT(*) AS games
+FROM s GROUP BY username
+"""
+
+RATING_HISTORY_SQL = f"""
+WITH s AS ({_SIDES_SQL})
+SELECT username, strftime(end_time, '%Y-%m') AS month, COUNT(*) AS games,
+       arg_min(rating, (end_time, game_id, side)) AS first_rating,
+       arg_max(rating, (end_time, game_id, side)) AS last_rating,
+       MIN(rating) AS min_rating, MAX(rating) AS max_rating
+FROM s WHERE rating > 0 GROUP BY username, month
+"""
+
+RATING_CHANGE_PER_GAME_SQL = f"""
+WITH s AS ({_SIDES_SQL}),
+p AS (SELECT *, LAG(rating) OVER (PARTITION BY username, time_class
+                                  ORDER BY end_time, game_id, side) AS previous_rating FROM s)
+SELECT game_id, side, username, time_class, end_time, rating,
+       CAST(previous_rating AS INTEGER) AS previous_rating,
+       CAST(rating - previous_rating AS INTEGER) AS rating_change
+FROM p
+"""
+
+RATING_JUMPS_SQL = f"""
+SELECT game_id, side, username, time_class, end_time, previous_rating, rating, rating_change
+FROM ({RATING_CHANGE_PER_GAME_SQL})
+WHERE rating > 0 AND previous_rating > 0 AND ABS(rating_change) >= 400
+"""
+
+WIN_STREAKS_SQL = f"""
+WITH s AS ({_SIDES_SQL}),
+n AS (SELECT *, SUM(CASE WHEN outcome <> 'win' THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY username ORDER BY end_time, game_id, side
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM s),
+t AS (SELECT username, COUNT(*) AS games,
+             COUNT(*) FILTER (WHERE outcome <> 'win') AS non_wins FROM n GROUP BY username),
+r AS (SELECT username, run, COUNT(*) AS len FROM n WHERE outcome = 'win' GROUP BY username, run)
+SELECT t.username, t.games,
+       CAST(COALESCE((SELECT MAX(len) FROM r WHERE r.username = t.username), 0) AS INTEGER)
+           AS longest_win_streak,
+       CAST(COALESCE((SELECT len FROM r WHERE r.username = t.username AND r.run = t.non_wins), 0)
+           AS INTEGER) AS current_win_streak
+FROM t
+"""
+
+PLAY_SESSIONS_SQL = f"""
+WITH s AS ({_SIDES_SQL}),
+p AS (SELECT *, LAG(end_time) OVER (PARTITION BY username ORDER BY end_time, game_id, side) AS prev
+      FROM s),
+f AS (SELECT *, SUM(CASE WHEN prev IS NULL OR end_time > prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY username ORDER BY end_time, game_id, side
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM p)
+SELECT username, MIN(end_time) AS session_start, MAX(end_time) AS session_end, COUNT(*) AS games,
+       COUNT(*) FILTER (WHERE outcome = 'win') AS wins,
+       COUNT(*) FILTER (WHERE outcome = 'loss') AS losses,
+       COUNT(*) FILTER (WHERE outcome = 'draw') AS draws
+FROM f GROUP BY username, session
+"""
+
+TIME_CLASS_MIX_BY_PERIOD_SQL = f"""
+WITH m AS (SELECT strftime(end_time, '%Y-%m') AS month, time_class, COUNT(*) AS games,
+                  SUM(duration_minutes) AS d FROM games GROUP BY month, time_class)
+SELECT month, time_class, games,
+       CAST({sql_div_half_up("games", "SUM(games) OVER (PARTITION BY month)", 4)} AS DECIMAL(5,4)) AS share,
+       CAST({sql_div_half_up("d * 100", "games * 100", 2)} AS DECIMAL(10,2)) AS avg_duration_minutes
+FROM m
+"""
+
+RULES_VARIANT_COUNTS_SQL = """
+SELECT strftime(end_time, '%Y-%m') AS month, rules, COUNT(*) AS games FROM games GROUP BY month, rules
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from rookery.functions.numeric import div_half_up
+from rookery.functions.numeric import div_half_up, sql_div_half_up
 from rookery.operators.players import player_sides
 
 
@@ -175,3 +175,104 @@ def leaderboard_by_time_class(games: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("time_class").orderBy(F.desc("rating"), F.asc("username"))
     ranked = current.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("time_class", "rank", "username", "rating", "last_played")
+
+
+# Reference SQL (DuckDB, over views named like the tables) -----------------------
+
+HEAD_TO_HEAD_SQL = """
+WITH g AS (SELECT LEAST(white_username, black_username) AS player_a,
+                  GREATEST(white_username, black_username) AS player_b,
+                  white_username < black_username AS a_white, outcome
+           FROM games WHERE white_username IS NOT NULL AND black_username IS NOT NULL
+                        AND white_username <> black_username)
+SELECT player_a, player_b, COUNT(*) AS games,
+       COUNT(*) FILTER (WHERE (a_white AND outcome = 'win') OR (NOT a_white AND outcome = 'loss')) AS a_wins,
+       COUNT(*) FILTER (WHERE (a_white AND outcome = 'loss') OR (NOT a_white AND outcome = 'win')) AS b_wins,
+       COUNT(*) FILTER (WHERE outcome NOT IN ('win', 'loss')) AS draws
+FROM g GROUP BY player_a, player_b
+"""
+
+OPPONENT_STRENGTH_SQL = f"""
+WITH s AS (
+  SELECT white_username AS username, black_rating AS opp, outcome AS o FROM games
+  WHERE white_username IS NOT NULL
+  UNION ALL
+  SELECT black_username, white_rating,
+         CASE outcome WHEN 'win' THEN 'loss' WHEN 'loss' THEN 'win' ELSE 'draw' END FROM games
+  WHERE black_username IS NOT NULL)
+SELECT username, COUNT(*) AS games,
+       CAST({sql_div_half_up("SUM(opp)", "COUNT(*)", 2)} AS DECIMAL(10,2)) AS avg_opponent_rating,
+       CAST({sql_div_half_up("2 * COUNT(*) FILTER (WHERE o = 'win') + COUNT(*) FILTER (WHERE o = 'draw')",
+                             "2 * COUNT(*)", 4)} AS DECIMAL(5,4)) AS score_rate
+FROM s GROUP BY username
+"""
+
+UPSET_WINS_SQL = """
+WITH w AS (
+  SELECT game_id,
+         CASE WHEN outcome = 'win' THEN white_username ELSE black_username END AS winner,
+         CASE WHEN outcome = 'win' THEN black_username ELSE white_username END AS loser,
+         CASE WHEN outcome = 'win' THEN white_rating ELSE black_rating END AS winner_rating,
+         CASE WHEN outcome = 'win' THEN black_rating ELSE white_rating END AS loser_rating,
+         time_class, end_time
+  FROM games WHERE outcome IN ('win', 'loss') AND white_rating > 0 AND black_rating > 0)
+SELECT game_id, winner, loser, winner_rating, loser_rating, loser_rating - winner_rating AS gap,
+       time_class, end_time
+FROM w WHERE loser_rating - winner_rating >= 200
+"""
+
+RATING_GAP_OUTCOMES_SQL = f"""
+WITH b AS (SELECT CAST(FLOOR(rating_diff / 100.0) * 100 AS INTEGER) AS band, outcome FROM games
+           WHERE white_rating > 0 AND black_rating > 0)
+SELECT band, COUNT(*) AS games,
+       CAST({sql_div_half_up("COUNT(*) FILTER (WHERE outcome = 'win')", "COUNT(*)", 4)} AS DECIMAL(5,4))
+           AS white_win_rate,
+       CAST({sql_div_half_up("COUNT(*) FILTER (WHERE outcome = 'draw')", "COUNT(*)", 4)} AS DECIMAL(5,4))
+           AS draw_rate,
+       CAST({sql_div_half_up("COUNT(*) FILTER (WHERE outcome = 'loss')", "COUNT(*)", 4)} AS DECIMAL(5,4))
+           AS white_loss_rate
+FROM b GROUP BY band
+"""
+
+IMPLAUSIBLE_DURATIONS_SQL = """
+SELECT game_id, time_class, duration_minutes, end_time,
+       CASE WHEN duration_minutes < 0 THEN 'negative' ELSE 'too_long' END AS problem
+FROM games
+WHERE duration_minutes < 0 OR (time_class <> 'daily' AND duration_minutes > 180)
+"""
+
+LATE_ARCHIVED_GAMES_SQL = """
+WITH g AS (SELECT *, strftime(end_time, '%Y-%m') AS end_period FROM games WHERE source_period IS NOT NULL)
+SELECT game_id, source_username, source_period, end_period, end_time,
+       CASE WHEN regexp_full_match(source_period, '[0-9]{4}-(0[1-9]|1[0-2])')
+            THEN CAST((CAST(substr(end_period, 1, 4) AS INTEGER) * 12 + CAST(substr(end_period, 6, 2) AS INTEGER))
+                    - (CAST(substr(source_period, 1, 4) AS INTEGER) * 12
+                       + CAST(substr(source_period, 6, 2) AS INTEGER)) AS INTEGER) END AS months_off
+FROM g WHERE end_period <> source_period
+"""
+
+LEADERBOARD_BY_TIME_CLASS_SQL = """
+WITH s AS (
+  SELECT time_class, white_username AS username, white_rating AS rating, end_time, game_id FROM games
+  UNION ALL
+  SELECT time_class, black_username, black_rating, end_time, game_id FROM games),
+c AS (SELECT time_class, username, arg_max(rating, (end_time, game_id)) AS rating,
+             MAX(end_time) AS last_played
+      FROM s WHERE username IS NOT NULL AND username NOT IN ('unknown', 'None') AND rating > 0
+      GROUP BY time_class, username),
+r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY time_class ORDER BY rating DESC, username ASC)
+                     AS INTEGER) AS rank FROM c)
+SELECT time_class, rank, username, rating, last_played FROM r WHERE rank <= 10
+"""
+
+CROSS_TRACKED_GAMES_SQL = """
+WITH t AS (SELECT DISTINCT lower(source_username) AS name FROM games WHERE source_username IS NOT NULL)
+SELECT game_id, white_username, black_username, source_username,
+       CASE WHEN lower(white_username) <> lower(source_username)
+                 AND lower(black_username) = lower(source_username) THEN white_username
+            WHEN lower(black_username) <> lower(source_username)
+                 AND lower(white_username) = lower(source_username) THEN black_username END AS other_player
+FROM games
+WHERE lower(white_username) IN (SELECT name FROM t) AND lower(black_username) IN (SELECT name FROM t)
+  AND lower(white_username) <> lower(black_username)
+"""

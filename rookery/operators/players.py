@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
 from rookery.functions.numeric import div_half_up
+from rookery.functions.numeric import sql_div_half_up as _rhu
 from rookery.functions.outcomes import flip_outcome
 from rookery.schemas import PLAYER_STATS_COLUMNS
 from rookery.timeutil import as_of_lit
@@ -152,3 +153,54 @@ def case_variant_players(games: DataFrame) -> DataFrame:
         .where(F.col("_variants") > 1)
         .select("name_key", "username", "games")
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) -----------------------
+
+
+PLAYER_GAMES_SQL = """
+SELECT game_id, 'white' AS side, white_username AS username, white_rating AS rating,
+       outcome, duration_minutes
+FROM games WHERE white_username IS NOT NULL
+UNION ALL
+SELECT game_id, 'black', black_username, black_rating,
+       CASE outcome WHEN 'win' THEN 'loss' WHEN 'loss' THEN 'win' ELSE 'draw' END,
+       duration_minutes
+FROM games WHERE black_username IS NOT NULL
+"""
+
+PLAYER_STATS_FROM_GAMES_SQL = f"""
+WITH pg AS ({PLAYER_GAMES_SQL})
+SELECT username,
+       CAST(COUNT(*) AS INTEGER) AS total_games,
+       CAST({_rhu("SUM(rating)", "COUNT(*)", 2)} AS DECIMAL(10,2)) AS avg_rating,
+       CAST({_rhu("COUNT(*) FILTER (WHERE outcome = 'win')", "COUNT(*)", 4)} AS DECIMAL(5,4)) AS win_rate,
+       CAST({_rhu("COUNT(*) FILTER (WHERE outcome = 'loss')", "COUNT(*)", 4)} AS DECIMAL(5,4)) AS loss_rate,
+       CAST({_rhu("COUNT(*) FILTER (WHERE outcome = 'draw')", "COUNT(*)", 4)} AS DECIMAL(5,4)) AS draw_rate,
+       CAST(COALESCE({_rhu("SUM(duration_minutes) FILTER (WHERE duration_minutes <> 0) * 100",
+                           "COUNT(*) FILTER (WHERE duration_minutes <> 0) * 100", 2)}, 0)
+            AS DECIMAL(10,2)) AS avg_duration_minutes,
+       TIMESTAMP '2025-01-01 00:00:00' AS last_updated
+FROM pg GROUP BY username
+"""
+
+LOAD_PLAYER_STATS_SQL = f"""
+WITH fresh AS ({PLAYER_STATS_FROM_GAMES_SQL})
+SELECT * FROM fresh
+UNION ALL
+SELECT * FROM player_stats WHERE username NOT IN (SELECT username FROM fresh)
+"""
+
+STALE_PLAYER_STATS_SQL = """
+SELECT username, total_games, last_updated FROM player_stats s
+WHERE NOT EXISTS (SELECT 1 FROM games g
+                  WHERE g.white_username = s.username OR g.black_username = s.username)
+"""
+
+CASE_VARIANT_PLAYERS_SQL = f"""
+WITH pg AS ({PLAYER_GAMES_SQL}),
+per_name AS (SELECT username, COUNT(*) AS games FROM pg GROUP BY username),
+keyed AS (SELECT lower(username) AS name_key, username, games,
+                 COUNT(*) OVER (PARTITION BY lower(username)) AS variants FROM per_name)
+SELECT name_key, username, games FROM keyed WHERE variants > 1
+"""

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from rookery.functions.numeric import div_half_up, percent_text, round_percent
+from rookery.functions.numeric import sql_div_half_up as _rhu
+from rookery.functions.numeric import sql_percent_text as _pct
 from rookery.functions.outcomes import flip_outcome
 from rookery.operators.players import outcome_counts
 
@@ -149,3 +151,86 @@ def games_won_by_player(games: DataFrame, username: str = "kestrel_maven") -> Da
     return _wins(games, F.lit(username)).select(
         "game_id", "side", "opponent_name", "opponent_rating", "time_class", "end_time"
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) -----------------------
+
+
+
+def _summary_sql(where: str) -> str:
+    def pct(c: str) -> str:
+        return f"(CAST(CAST(ROUND({c} * 100, 1) AS DECIMAL(4,1)) AS VARCHAR) || '%')"
+
+    return f"""
+SELECT username, total_games,
+       CAST(ROUND(avg_rating, 0) AS DECIMAL(10,0)) AS avg_rating,
+       {pct("win_rate")} AS win_rate, {pct("loss_rate")} AS loss_rate, {pct("draw_rate")} AS draw_rate,
+       CAST(ROUND(avg_duration_minutes, 1) AS DECIMAL(10,1)) AS avg_duration_minutes
+FROM player_stats {where}
+"""
+
+
+PLAYER_SUMMARY_SQL = _summary_sql("WHERE username = 'Kestrel_Maven'")
+PLAYER_SUMMARY_ALL_SQL = _summary_sql("")
+
+
+def _time_class_sql(keys: str, where: str, outcome: str, rating: str) -> str:
+    return f"""
+WITH r AS (SELECT *, {outcome} AS o, {rating} AS rt FROM games {where})
+SELECT {keys}, COUNT(*) AS total_games,
+       {_pct("COUNT(*) FILTER (WHERE o = 'win')", "COUNT(*)")} AS win_rate,
+       {_pct("COUNT(*) FILTER (WHERE o = 'loss')", "COUNT(*)")} AS loss_rate,
+       {_pct("COUNT(*) FILTER (WHERE o = 'draw')", "COUNT(*)")} AS draw_rate,
+       CAST({_rhu("SUM(duration_minutes) * 100", "COUNT(*) * 100", 1)} AS DECIMAL(10,1)) AS avg_duration_minutes,
+       CAST({_rhu("SUM(rt)", "COUNT(*)", 0)} AS DECIMAL(10,0)) AS avg_rating
+FROM r GROUP BY {keys}
+"""
+
+
+TIME_CLASS_REPORT_SQL = _time_class_sql(
+    "time_class", "WHERE source_username = 'Kestrel_Maven'", "outcome", "white_rating"
+)
+TIME_CLASS_REPORT_ALL_SQL = _time_class_sql(
+    "source_username, time_class", "WHERE source_username IS NOT NULL", "outcome", "white_rating"
+)
+TIME_CLASS_REPORT_PLAYER_VIEW_SQL = _time_class_sql(
+    "time_class",
+    "WHERE source_username = 'Kestrel_Maven'",
+    "CASE WHEN lower(white_username) = lower('Kestrel_Maven') THEN outcome "
+    "WHEN outcome = 'win' THEN 'loss' WHEN outcome = 'loss' THEN 'win' ELSE 'draw' END",
+    "CASE WHEN lower(white_username) = lower('Kestrel_Maven') THEN black_rating ELSE white_rating END",
+)
+
+
+def _wins_sql(player: str, where: str) -> str:
+    return f"""
+SELECT game_id,
+       CASE WHEN lower(white_username) = {player} AND outcome = 'win' THEN 'white' ELSE 'black' END AS side,
+       CASE WHEN lower(white_username) = {player} THEN black_username ELSE white_username END AS opponent_name,
+       CASE WHEN lower(white_username) = {player} THEN black_rating ELSE white_rating END AS opponent_rating,
+       time_class, end_time, lower(source_username) AS player
+FROM games
+WHERE {where} ((lower(white_username) = {player} AND outcome = 'win')
+       OR (lower(black_username) = {player} AND outcome = 'loss'))
+"""
+
+
+GAMES_WON_BY_PLAYER_SQL = f"""
+SELECT game_id, side, opponent_name, opponent_rating, time_class, end_time
+FROM ({_wins_sql("'kestrel_maven'", "")})
+"""
+
+BEST_WINS_ALL_SQL = f"""
+WITH w AS ({_wins_sql("lower(source_username)", "source_username IS NOT NULL AND")}),
+ranked AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY player
+                ORDER BY opponent_rating DESC NULLS FIRST, game_id ASC) AS INTEGER) AS rank FROM w)
+SELECT player, rank, game_id, opponent_name, opponent_rating, time_class, end_time
+FROM ranked WHERE rank <= 10
+"""
+
+BEST_WINS_SQL = f"""
+WITH w AS ({_wins_sql("'kestrel_maven'", "lower(source_username) = 'kestrel_maven' AND")}),
+ranked AS (SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY opponent_rating DESC NULLS FIRST, game_id ASC)
+                AS INTEGER) AS rank FROM w)
+SELECT rank, game_id, opponent_name, opponent_rating, time_class, end_time FROM ranked WHERE rank <= 10
+"""

@@ -397,3 +397,9 @@ def incremental_refresh_stream(spark, root, as_of=DEFAULT_AS_OF):
         _t(spark, root, "raw_games"), _t(spark, root, "games"), stats, out, ck, as_of,
     )
     return refresh.read_final(spark, final, "player_stats", stats)
+
+
+def loaded_player_stats(spark, root, as_of=DEFAULT_AS_OF):
+    """Load the raw layer into games, then compute every player's statistics."""
+    new_games = layers.validate_and_load_games(_t(spark, root, "raw_games"), _t(spark, root, "games"), as_of)
+    return players.player_stats_from_games(new_games, as_of)

@@ -218,3 +218,39 @@ def raw_slice_for_requests(raw: DataFrame, requests: DataFrame) -> DataFrame:
     return raw.join(request_slices(requests), ["source_username", "source_period"], "left_semi").select(
         *raw.columns
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) -----------------------
+
+ARCHIVE_REQUEST_URLS_SQL = """
+WITH r AS (SELECT *, (username IS NULL OR username = '' OR year IS NULL OR year = ''
+                      OR month IS NULL OR month = '') AS bad,
+                  CASE WHEN length(month) < 2 THEN lpad(month, 2, '0') ELSE month END AS mm
+           FROM fetch_requests)
+SELECT request_seq, username,
+       CASE WHEN NOT bad THEN year || '-' || mm END AS source_period,
+       CASE WHEN NOT bad THEN 'https://games.example/player/' || username || '/games/' || year || '/' || mm END
+           AS archive_url,
+       CASE WHEN bad THEN 'missing_parameter' END AS request_error
+FROM r
+"""
+
+DUPLICATE_REQUESTS_SQL = f"""
+SELECT username, source_period, COUNT(*) AS requests, MIN(request_seq) AS first_seq,
+       MAX(request_seq) AS last_seq
+FROM ({ARCHIVE_REQUEST_URLS_SQL}) WHERE request_error IS NULL
+GROUP BY username, source_period HAVING COUNT(*) > 1
+"""
+
+LANDING_DUPLICATES_SQL = """
+SELECT response_id, COUNT(*) AS copies,
+       COUNT(DISTINCT (request_seq, attempt, status, fetched_at, body)) = 1 AS identical
+FROM archive_responses GROUP BY response_id HAVING COUNT(*) > 1
+"""
+
+RAW_SLICE_FOR_REQUESTS_SQL = f"""
+SELECT * FROM raw_games r
+WHERE EXISTS (SELECT 1 FROM ({ARCHIVE_REQUEST_URLS_SQL}) q
+              WHERE q.request_error IS NULL AND q.username = r.source_username
+                AND q.source_period = r.source_period)
+"""
