@@ -92,9 +92,12 @@ def decide(responses: DataFrame) -> DataFrame:
     )
 
 
-def deciding_responses(responses: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per request: its deciding reply and status ('not_fetched' without one)."""
-    decided = decide(responses).drop("games")
+def deciding_responses(responses: DataFrame, requests: DataFrame, decided: DataFrame | None = None) -> DataFrame:
+    """One row per request: its deciding reply and status ('not_fetched' without one).
+
+    ``decided`` may pass the result of :func:`decide` when it was computed already.
+    """
+    decided = (decide(responses) if decided is None else decided).drop("games")
     return requests.select("request_seq").join(decided, "request_seq", "left").select(
         "request_seq",
         "response_id",
@@ -131,12 +134,12 @@ def explode_archives(responses: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def incoming_documents(responses: DataFrame, requests: DataFrame) -> DataFrame:
+def incoming_documents(responses: DataFrame, requests: DataFrame, decided: DataFrame | None = None) -> DataFrame:
     """Game elements of accepted requests with lineage: request_seq, position, url,
     game_id, source_username, source_period, document (VARIANT)."""
     accepted = accepted_requests(requests)
     return (
-        _elements(decide(responses))
+        _elements(decide(responses) if decided is None else decided)
         .join(accepted, "request_seq")
         .select(
             "request_seq",
@@ -150,9 +153,9 @@ def incoming_documents(responses: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def missing_url_games(responses: DataFrame, requests: DataFrame) -> DataFrame:
+def missing_url_games(responses: DataFrame, requests: DataFrame, decided: DataFrame | None = None) -> DataFrame:
     """Quarantine of game elements that carry no string url."""
-    docs = incoming_documents(responses, requests)
+    docs = incoming_documents(responses, requests, decided)
     return docs.where(F.col("url").isNull()).select(
         "request_seq",
         "position",

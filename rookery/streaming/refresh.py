@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.operators.players import load_player_stats
-from rookery.plans.layers import extract_to_raw, loaded_slices, validate_and_load_games
+from rookery.plans.daily import run_daily_batch
+from rookery.plans.layers import extract_to_raw
 from rookery.schemas import TABLES
 from rookery.sources.tables import committed_snapshots, latest_snapshot, read_snapshot, write_snapshot
 from rookery.streaming.common import has_version, read_stream, run_available
@@ -46,18 +46,12 @@ def refresh_batch(
         write_snapshot(batch, f"{root}/landed_responses", batch_id)
     responses = _landed(spark, f"{root}/landed_responses")
 
-    raw_path = write_snapshot(
-        extract_to_raw(requests, responses, raw, as_of), f"{root}/raw_games", batch_id, ["source_period"]
-    )
     if games is None:
+        write_snapshot(
+            extract_to_raw(requests, responses, raw, as_of), f"{root}/raw_games", batch_id, ["source_period"]
+        )
         return
-    new_raw = read_snapshot(spark, raw_path, "raw_games")
-    slices = loaded_slices(requests, responses)
-    games_path = write_snapshot(
-        validate_and_load_games(new_raw, games, as_of, slices), f"{root}/games", batch_id
-    )
-    new_games = read_snapshot(spark, games_path, "games")
-    write_snapshot(load_player_stats(new_games, stats, as_of), f"{root}/player_stats", batch_id)
+    run_daily_batch(spark, requests, responses, raw, games, stats, root, as_of, version=batch_id, land=False)
 
 
 def run_refresh(
