@@ -29,7 +29,7 @@ from rookery.functions.json_fields import (
     number,
     type_name,
 )
-from rookery.functions.numeric import div_half_up
+from rookery.functions.numeric import div_half_up, sql_div_half_up
 from rookery.functions.outcomes import white_outcome
 from rookery.timeutil import as_of_epoch
 
@@ -366,3 +366,161 @@ def to_games_types(valid: DataFrame) -> DataFrame:
         "source_period",
         "extraction_timestamp",
     )
+
+
+# Reference SQL (DuckDB, over views named like the tables) -----------------------
+# The same rules written with DuckDB's JSON functions: json_type gives the JSON
+# type at a path (NULL when the key is missing), json_extract_string its text.
+
+_NUM = "IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+_INT_TEXT = r"'\s*[+-]?[0-9]+\s*'"
+
+
+def _text_sql(path: str, absent: str) -> str:
+    return (
+        f"CASE WHEN json_type(p, '{path}') IS NULL THEN '{absent}' "
+        f"WHEN json_type(p, '{path}') = 'NULL' THEN 'None' ELSE json_extract_string(p, '{path}') END"
+    )
+
+
+def _falsy_sql(side: str) -> str:
+    t, s = f"t_{side}", f"s_{side}"
+    path = "$.white" if side == "w" else "$.black"
+    return (
+        f"({t} IS NULL OR {t} = 'NULL' OR ({t} = 'BOOLEAN' AND {s} = 'false') "
+        f"OR ({t} {_NUM} AND TRY_CAST({s} AS DOUBLE) = 0) OR ({t} = 'VARCHAR' AND {s} = '') "
+        f"OR ({t} = 'ARRAY' AND json_array_length(p, '{path}') = 0))"
+    )
+
+
+def _rating_sql(side: str) -> str:
+    t, s = f"t_{side}r", f"s_{side}r"
+    return (
+        f"CASE WHEN t_{side} IS DISTINCT FROM 'OBJECT' OR {t} IS NULL THEN 0 "
+        f"WHEN {t} = 'BOOLEAN' THEN CASE WHEN {s} = 'true' THEN 1 ELSE 0 END "
+        f"WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({s} AS BIGINT) "
+        f"WHEN {t} = 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST({s} AS DOUBLE)) AS BIGINT) "
+        f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, {_INT_TEXT}) "
+        f"THEN TRY_CAST(regexp_extract({s}, '[+-]?[0-9]+') AS BIGINT) END"
+    )
+
+
+def _fields_sql() -> str:
+    cols = []
+    for name, path in [
+        ("end", "$.end_time"), ("start", "$.start_time"), ("w", "$.white"), ("b", "$.black"),
+        ("wr", "$.white.rating"), ("br", "$.black.rating"), ("wres", "$.white.result"),
+        ("bres", "$.black.result"), ("wu", "$.white.username"), ("bu", "$.black.username"),
+    ]:
+        cols.append(f"json_type(p, '{path}') AS t_{name}, json_extract_string(p, '{path}') AS s_{name}")
+    return ",\n       ".join(cols)
+
+
+CHECKED_GAMES_SQL = f"""
+WITH f AS (
+  SELECT url, game_id, source_username, source_period, extraction_timestamp,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload ELSE '{{}}' END AS p
+  FROM raw_games),
+t AS (
+  SELECT *, {_fields_sql()},
+         {_text_sql("$.time_control", "0")} AS control_text,
+         {_text_sql("$.url", "")} AS doc_url,
+         {_text_sql("$.pgn", "")} AS pgn,
+         lower({_text_sql("$.time_class", "blitz")}) AS time_class,
+         {_text_sql("$.rules", "chess")} AS rules
+  FROM f),
+v AS (
+  SELECT *,
+         CASE WHEN t_end {_NUM} THEN TRY_CAST(s_end AS DECIMAL(38,6)) END AS end_num,
+         CASE WHEN t_start {_NUM} THEN TRY_CAST(s_start AS DECIMAL(38,6)) END AS start_num,
+         {_rating_sql("w")} AS white_rating,
+         {_rating_sql("b")} AS black_rating,
+         strpos(control_text, '+') > 0 AS has_plus,
+         regexp_full_match(split_part(control_text, '+', 1), {_INT_TEXT}) AS base_ok,
+         TRY_CAST(regexp_extract(split_part(control_text, '+', 1), '[+-]?[0-9]+') AS BIGINT) AS base_seconds
+  FROM t),
+r AS (
+  SELECT *,
+         (t_start {_NUM} AND COALESCE(start_num > 0, false)) AS start_positive,
+         CASE
+           WHEN t_end IS NULL OR t_end = 'NULL' OR (t_end = 'BOOLEAN' AND s_end = 'false')
+                OR (t_end {_NUM} AND TRY_CAST(s_end AS DOUBLE) = 0) THEN 'end_time_missing'
+           WHEN (t_w IS NOT NULL AND t_w <> 'OBJECT' AND NOT {_falsy_sql("w")})
+                OR (t_b IS NOT NULL AND t_b <> 'OBJECT' AND NOT {_falsy_sql("b")}) THEN 'player_invalid'
+           WHEN (t_w = 'OBJECT' AND t_wr IS NOT NULL AND t_wr <> 'BOOLEAN' AND white_rating IS NULL)
+                OR (t_b = 'OBJECT' AND t_br IS NOT NULL AND t_br <> 'BOOLEAN' AND black_rating IS NULL)
+                THEN 'rating_invalid'
+           WHEN end_num IS NULL OR end_num < -62135596800 OR end_num >= 253402300800 THEN 'end_time_invalid'
+           WHEN end_num > 1735689600 THEN 'end_time_future'
+           WHEN (t_wres IS NOT NULL AND t_wres <> 'VARCHAR') OR (t_bres IS NOT NULL AND t_bres <> 'VARCHAR')
+                THEN 'result_invalid'
+           WHEN t_start IS NOT NULL AND t_start <> 'NULL' AND NOT (t_start {_NUM}) THEN 'start_time_invalid'
+           WHEN NOT (t_start {_NUM} AND COALESCE(start_num > 0, false)) AND has_plus AND NOT base_ok
+                THEN 'time_control_invalid'
+         END AS reject_reason
+  FROM v)
+SELECT url AS raw_url, game_id AS raw_game_id, source_username, source_period, extraction_timestamp,
+       reject_reason,
+       CASE WHEN t_w = 'OBJECT' THEN {_text_sql("$.white.username", "unknown")} ELSE 'unknown' END
+           AS white_username,
+       CASE WHEN t_b = 'OBJECT' THEN {_text_sql("$.black.username", "unknown")} ELSE 'unknown' END
+           AS black_username,
+       white_rating, black_rating, doc_url, pgn, time_class, rules,
+       CASE WHEN reject_reason IS NULL THEN make_timestamp(CAST(end_num * 1000000 AS BIGINT)) END AS end_time,
+       white_rating - black_rating AS rating_diff,
+       CASE WHEN t_wres = 'VARCHAR' AND lower(s_wres) = 'win' THEN 'win'
+            WHEN t_bres = 'VARCHAR' AND lower(s_bres) = 'win' THEN 'loss' ELSE 'draw' END AS outcome,
+       CASE WHEN start_positive THEN {sql_div_half_up("(end_num - start_num) * 1000000", "60000000", 2)}
+            WHEN has_plus AND base_ok THEN {sql_div_half_up("base_seconds", "60", 2)}
+            ELSE 0 END AS duration_exact
+FROM r
+"""
+
+VALIDATE_GAMES_SQL = f"""
+SELECT raw_url AS url, raw_game_id AS game_id, source_username, source_period, reject_reason
+FROM ({CHECKED_GAMES_SQL})
+"""
+
+VALID_GAMES_SQL = f"""
+SELECT COALESCE(raw_game_id, '') AS game_id, doc_url AS url, pgn, white_username, black_username,
+       white_rating, black_rating, time_class, rules, end_time, rating_diff, outcome,
+       TRY_CAST(duration_exact AS DECIMAL(10,2)) AS duration_minutes,
+       source_username, source_period, extraction_timestamp
+FROM ({CHECKED_GAMES_SQL}) WHERE reject_reason IS NULL
+"""
+
+REJECT_REASON_SUMMARY_SQL = f"""
+SELECT source_period, COALESCE(reject_reason, 'valid') AS reason, COUNT(*) AS games
+FROM ({CHECKED_GAMES_SQL}) GROUP BY ALL
+"""
+
+_VALID_EXACT_SQL = f"""
+SELECT COALESCE(raw_game_id, '') AS game_id, doc_url AS url, white_username, black_username, white_rating,
+       black_rating, rating_diff, time_class, rules, source_username, source_period, duration_exact
+FROM ({CHECKED_GAMES_SQL}) WHERE reject_reason IS NULL
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH v AS ({_VALID_EXACT_SQL}),
+c AS (
+  SELECT url, game_id, source_username, source_period, unnest([
+    CASE WHEN length(game_id) > 64 THEN 'game_id_too_long' END,
+    CASE WHEN length(url) > 512 THEN 'url_too_long' END,
+    CASE WHEN length(white_username) > 128 THEN 'white_name_too_long' END,
+    CASE WHEN length(black_username) > 128 THEN 'black_name_too_long' END,
+    CASE WHEN length(time_class) > 32 THEN 'time_class_too_long' END,
+    CASE WHEN length(rules) > 32 THEN 'rules_too_long' END,
+    CASE WHEN length(source_username) > 128 THEN 'source_username_too_long' END,
+    CASE WHEN length(source_period) > 16 THEN 'source_period_too_long' END,
+    CASE WHEN white_rating NOT BETWEEN -2147483648 AND 2147483647
+              OR black_rating NOT BETWEEN -2147483648 AND 2147483647
+              OR rating_diff NOT BETWEEN -2147483648 AND 2147483647 THEN 'rating_out_of_range' END,
+    CASE WHEN ABS(duration_exact) >= 100000000 THEN 'duration_out_of_range' END
+  ]) AS violation FROM v)
+SELECT url, game_id, source_username, source_period, violation FROM c WHERE violation IS NOT NULL
+"""
+
+DUPLICATE_GAME_IDS_IN_SLICE_SQL = f"""
+SELECT source_username, source_period, game_id, COUNT(*) AS row_count
+FROM ({_VALID_EXACT_SQL}) GROUP BY source_username, source_period, game_id HAVING COUNT(*) > 1
+"""

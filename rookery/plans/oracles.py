@@ -6,10 +6,15 @@ queries' default parameters.
 
 from __future__ import annotations
 
-from rookery.operators import activity, matchups, players, raw_audit, reports
+from rookery.operators import activity, matchups, players, raw_audit, reports, validate
 from rookery.sources import archives
 
 ORACLE_SQL: dict[str, str] = {
+    "validate_games": validate.VALIDATE_GAMES_SQL,
+    "valid_games": validate.VALID_GAMES_SQL,
+    "reject_reason_summary": validate.REJECT_REASON_SUMMARY_SQL,
+    "constraint_violations": validate.CONSTRAINT_VIOLATIONS_SQL,
+    "duplicate_game_ids_in_slice": validate.DUPLICATE_GAME_IDS_IN_SLICE_SQL,
     "archive_request_urls": archives.ARCHIVE_REQUEST_URLS_SQL,
     "duplicate_requests": archives.DUPLICATE_REQUESTS_SQL,
     "landing_duplicates": archives.LANDING_DUPLICATES_SQL,
