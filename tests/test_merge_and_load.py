@@ -124,3 +124,26 @@ def test_statistics_laws(spark, data_dir):
     assert sums[0] == sums[1]
     off = stats.where(F.abs(F.col("win_rate") + F.col("loss_rate") + F.col("draw_rate") - 1) > 0.0002)
     assert off.count() == 0
+
+
+def test_daily_run_is_idempotent_and_starts_from_nothing(spark, data_dir):
+    import tempfile
+
+    from rookery.plans.daily import read_result, run_daily_batch
+
+    root = f"{data_dir}/sf0.001"
+    t = lambda name: read_table(spark, root, name)
+    out = tempfile.mkdtemp(prefix="rookery-daily-test-")
+    first = run_daily_batch(spark, t("fetch_requests"), t("archive_responses"), None, None, None, out)
+    second = run_daily_batch(spark, t("fetch_requests"), t("archive_responses"), None, None, None, out,
+                             as_of="2025-02-01 00:00:00")
+    for name, a, b in [("raw_games", first.raw_games, second.raw_games), ("games", first.games, second.games),
+                       ("player_stats", first.player_stats, second.player_stats)]:
+        audit = {
+            "raw_games": ["extraction_timestamp"],
+            "games": ["extraction_timestamp", "updated_at"],
+            "player_stats": ["last_updated"],
+        }[name]
+        rows_a = sorted(map(tuple, read_result(spark, a, name).drop(*audit).collect()), key=repr)
+        rows_b = sorted(map(tuple, read_result(spark, b, name).drop(*audit).collect()), key=repr)
+        assert rows_a == rows_b and rows_a
