@@ -124,20 +124,22 @@ def _rating(prefix: str) -> tuple[Column, Column]:
     return value, ok
 
 
-def check_games(raw: DataFrame, as_of=None) -> DataFrame:
+def check_games(raw: DataFrame, as_of=None, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Every raw row with its ``reject_reason`` (NULL when loadable) and typed fields.
 
-    The typed fields are meaningful only for loadable rows.  ``duration_exact``
+    ``extra`` raw columns are carried through unchanged.  The typed fields are
+    meaningful only for loadable rows.  ``duration_exact``
     keeps the unbounded duration for the column-limit check.  The work is split
     into a few projections so that each stays small enough for code generation.
     """
-    carried = ["raw_url", "raw_game_id", *LINEAGE]
+    carried = ["raw_url", "raw_game_id", *LINEAGE, *extra]
 
     # 1. Parse once and pull out the fields that are read.
     parsed = raw.select(
         F.col("url").alias("raw_url"),
         F.col("game_id").alias("raw_game_id"),
         *LINEAGE,
+        *extra,
         F.try_parse_json(F.col("payload")).alias("_doc"),
     )
     fields = parsed.select(

@@ -163,6 +163,10 @@ def reprocess_candidates(spark, root, as_of=DEFAULT_AS_OF):
     return raw_audit.reprocess_candidates(_t(spark, root, "raw_games"), _t(spark, root, "games"), as_of)
 
 
+def opening_stats(spark, root, as_of=DEFAULT_AS_OF):
+    return raw_audit.opening_stats(_t(spark, root, "raw_games"), as_of)
+
+
 def archive_coverage(spark, root):
     return raw_audit.archive_coverage(_t(spark, root, "raw_games"))
 

@@ -22,6 +22,7 @@ ORACLE_SQL: dict[str, str] = {
     "url_game_id_collisions": raw_audit.URL_GAME_ID_COLLISIONS_SQL,
     "transform_backlog": raw_audit.TRANSFORM_BACKLOG_SQL,
     "ownership_changes": raw_audit.OWNERSHIP_CHANGES_SQL,
+    "opening_stats": raw_audit.OPENING_STATS_SQL,
     "player_games": players.PLAYER_GAMES_SQL,
     "player_stats_from_games": players.PLAYER_STATS_FROM_GAMES_SQL,
     "load_player_stats": players.LOAD_PLAYER_STATS_SQL,
