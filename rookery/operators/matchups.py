@@ -276,3 +276,19 @@ FROM games
 WHERE lower(white_username) IN (SELECT name FROM t) AND lower(black_username) IN (SELECT name FROM t)
   AND lower(white_username) <> lower(black_username)
 """
+
+PERFORMANCE_VS_EXPECTATION_SQL = """
+WITH s AS (
+  SELECT white_username AS username, white_rating AS own, black_rating AS opp, outcome AS o FROM games
+  WHERE white_username IS NOT NULL
+  UNION ALL
+  SELECT black_username, black_rating, white_rating,
+         CASE outcome WHEN 'win' THEN 'loss' WHEN 'loss' THEN 'win' ELSE 'draw' END FROM games
+  WHERE black_username IS NOT NULL)
+SELECT username, COUNT(*) AS games,
+       SUM(1.0 / (1.0 + pow(10.0, (opp - own) / 400.0))) AS expected_score,
+       CAST(SUM(CASE o WHEN 'win' THEN 1.0 WHEN 'draw' THEN 0.5 ELSE 0.0 END) AS DOUBLE) AS actual_score,
+       CAST(SUM(CASE o WHEN 'win' THEN 1.0 WHEN 'draw' THEN 0.5 ELSE 0.0 END) AS DOUBLE)
+         - SUM(1.0 / (1.0 + pow(10.0, (opp - own) / 400.0))) AS surplus
+FROM s WHERE own > 0 AND opp > 0 GROUP BY username
+"""

@@ -204,3 +204,17 @@ keyed AS (SELECT lower(username) AS name_key, username, games,
                  COUNT(*) OVER (PARTITION BY lower(username)) AS variants FROM per_name)
 SELECT name_key, username, games FROM keyed WHERE variants > 1
 """
+
+PLAYER_STATS_DRIFT_SQL = f"""
+WITH c AS ({PLAYER_STATS_FROM_GAMES_SQL})
+SELECT COALESCE(s.username, c.username) AS username,
+       CASE WHEN c.username IS NULL THEN 'only_stored' WHEN s.username IS NULL THEN 'only_computed'
+            ELSE 'changed' END AS status,
+       s.total_games AS stored_total_games, c.total_games AS computed_total_games
+FROM player_stats s FULL JOIN c ON s.username = c.username
+WHERE s.username IS NULL OR c.username IS NULL
+   OR s.total_games IS DISTINCT FROM c.total_games OR s.avg_rating IS DISTINCT FROM c.avg_rating
+   OR s.win_rate IS DISTINCT FROM c.win_rate OR s.loss_rate IS DISTINCT FROM c.loss_rate
+   OR s.draw_rate IS DISTINCT FROM c.draw_rate
+   OR s.avg_duration_minutes IS DISTINCT FROM c.avg_duration_minutes
+"""

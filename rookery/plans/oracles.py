@@ -18,6 +18,12 @@ ORACLE_SQL: dict[str, str] = {
     "archive_request_urls": archives.ARCHIVE_REQUEST_URLS_SQL,
     "duplicate_requests": archives.DUPLICATE_REQUESTS_SQL,
     "landing_duplicates": archives.LANDING_DUPLICATES_SQL,
+    "deciding_responses": archives.DECIDING_RESPONSES_SQL,
+    "fetch_failure_report": archives.FETCH_FAILURE_REPORT_SQL,
+    "result_code_counts": raw_audit.RESULT_CODE_COUNTS_SQL,
+    "archive_coverage": raw_audit.ARCHIVE_COVERAGE_SQL,
+    "player_stats_drift": players.PLAYER_STATS_DRIFT_SQL,
+    "performance_vs_expectation": matchups.PERFORMANCE_VS_EXPECTATION_SQL,
     "raw_slice_for_requests": archives.RAW_SLICE_FOR_REQUESTS_SQL,
     "url_game_id_collisions": raw_audit.URL_GAME_ID_COLLISIONS_SQL,
     "transform_backlog": raw_audit.TRANSFORM_BACKLOG_SQL,

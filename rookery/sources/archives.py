@@ -257,3 +257,38 @@ WHERE EXISTS (SELECT 1 FROM ({ARCHIVE_REQUEST_URLS_SQL}) q
               WHERE q.request_error IS NULL AND q.username = r.source_username
                 AND q.source_period = r.source_period)
 """
+
+DECIDING_RESPONSES_SQL = """
+WITH d AS (
+  SELECT request_seq, arg_max((response_id, attempt, status, fetched_at, body), (attempt, response_id)) AS r
+  FROM archive_responses GROUP BY request_seq),
+c AS (
+  SELECT request_seq, r[1] AS response_id, r[2] AS attempt, r[3] AS http_status, r[4] AS fetched_at,
+         r[5] AS body,
+         COALESCE(CASE WHEN json_valid(r[5]) THEN json_type(r[5]) = 'OBJECT' END, false) AS is_object
+  FROM d),
+s AS (
+  SELECT *,
+         CASE WHEN is_object THEN
+              CASE WHEN json_type(body, '$.games') = 'ARRAY' THEN json_array_length(body, '$.games') ELSE 0 END
+         ELSE 0 END AS n
+  FROM c)
+SELECT q.request_seq, s.response_id, s.attempt, s.http_status, s.fetched_at,
+       CASE WHEN s.request_seq IS NULL THEN 'not_fetched'
+            WHEN s.http_status = 404 THEN 'no_games'
+            WHEN s.http_status <> 200 OR NOT s.is_object THEN 'error'
+            WHEN s.n = 0 THEN 'no_games' ELSE 'ok' END AS status,
+       CAST(CASE WHEN s.http_status = 200 AND s.is_object THEN s.n ELSE 0 END AS BIGINT) AS game_count
+FROM fetch_requests q LEFT JOIN s ON q.request_seq = s.request_seq
+"""
+
+FETCH_FAILURE_REPORT_SQL = f"""
+WITH u AS ({ARCHIVE_REQUEST_URLS_SQL}),
+d AS ({DECIDING_RESPONSES_SQL}),
+a AS (SELECT request_seq, COUNT(DISTINCT response_id) AS attempts FROM archive_responses GROUP BY request_seq)
+SELECT u.request_seq, u.username,
+       CASE WHEN u.request_error IS NOT NULL THEN 'invalid_request' ELSE d.status END AS status,
+       COALESCE(a.attempts, 0) AS attempts, d.http_status AS last_http_status
+FROM u JOIN d ON u.request_seq = d.request_seq LEFT JOIN a ON u.request_seq = a.request_seq
+WHERE u.request_error IS NOT NULL OR d.status IN ('error', 'not_fetched')
+"""
