@@ -526,3 +526,35 @@ DUPLICATE_GAME_IDS_IN_SLICE_SQL = f"""
 SELECT source_username, source_period, game_id, COUNT(*) AS row_count
 FROM ({_VALID_EXACT_SQL}) GROUP BY source_username, source_period, game_id HAVING COUNT(*) > 1
 """
+
+_VALID_TYPED_SQL = f"""
+SELECT COALESCE(raw_game_id, '') AS game_id, doc_url AS url, pgn, white_username, black_username,
+       white_rating, black_rating, time_class, rules, end_time, rating_diff, outcome,
+       TRY_CAST(duration_exact AS DECIMAL(10,2)) AS duration_minutes,
+       source_username, source_period, extraction_timestamp
+FROM ({CHECKED_GAMES_SQL}) WHERE reject_reason IS NULL
+"""
+
+VALIDATE_AND_LOAD_GAMES_SQL = f"""
+WITH v AS ({_VALID_TYPED_SQL}),
+blocked AS (
+  SELECT source_username, source_period FROM ({DUPLICATE_GAME_IDS_IN_SLICE_SQL})
+  UNION
+  SELECT source_username, source_period FROM ({CONSTRAINT_VIOLATIONS_SQL})),
+ok AS (
+  SELECT * FROM v WHERE NOT EXISTS (
+    SELECT 1 FROM blocked b WHERE b.source_username IS NOT DISTINCT FROM v.source_username
+                              AND b.source_period IS NOT DISTINCT FROM v.source_period)),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY game_id ORDER BY extraction_timestamp DESC, url DESC) AS k
+  FROM ok),
+fresh AS (
+  SELECT game_id, url, pgn, white_username, black_username, CAST(white_rating AS INTEGER) AS white_rating,
+         CAST(black_rating AS INTEGER) AS black_rating, time_class, rules, end_time,
+         CAST(rating_diff AS INTEGER) AS rating_diff, outcome, duration_minutes, source_username,
+         source_period, extraction_timestamp, TIMESTAMP '2025-01-01 00:00:00' AS updated_at
+  FROM ranked WHERE k = 1)
+SELECT * FROM games WHERE game_id NOT IN (SELECT game_id FROM fresh)
+UNION ALL
+SELECT * FROM fresh
+"""

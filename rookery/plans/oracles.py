@@ -15,12 +15,14 @@ ORACLE_SQL: dict[str, str] = {
     "reject_reason_summary": validate.REJECT_REASON_SUMMARY_SQL,
     "constraint_violations": validate.CONSTRAINT_VIOLATIONS_SQL,
     "duplicate_game_ids_in_slice": validate.DUPLICATE_GAME_IDS_IN_SLICE_SQL,
+    "validate_and_load_games": validate.VALIDATE_AND_LOAD_GAMES_SQL,
     "archive_request_urls": archives.ARCHIVE_REQUEST_URLS_SQL,
     "duplicate_requests": archives.DUPLICATE_REQUESTS_SQL,
     "landing_duplicates": archives.LANDING_DUPLICATES_SQL,
     "deciding_responses": archives.DECIDING_RESPONSES_SQL,
     "fetch_failure_report": archives.FETCH_FAILURE_REPORT_SQL,
     "result_code_counts": raw_audit.RESULT_CODE_COUNTS_SQL,
+    "payload_field_profile": raw_audit.PAYLOAD_FIELD_PROFILE_SQL,
     "archive_coverage": raw_audit.ARCHIVE_COVERAGE_SQL,
     "player_stats_drift": players.PLAYER_STATS_DRIFT_SQL,
     "performance_vs_expectation": matchups.PERFORMANCE_VS_EXPECTATION_SQL,
