@@ -22,7 +22,9 @@ from rookery.sources.tables import read_table
 
 @pytest.fixture(scope="module")
 def games(spark, data_dir):
-    return read_table(spark, f"{data_dir}/sf0.01", "games").cache()
+    frame = read_table(spark, f"{data_dir}/sf0.01", "games").cache()
+    yield frame
+    frame.unpersist()
 
 
 def test_components_match_union_find(games):

@@ -12,7 +12,9 @@ def plan_of(df) -> str:
 
 
 @pytest.fixture(scope="module")
-def root(data_dir):
+def root(spark, data_dir):
+    # Cached tables would replace the scans these tests look at.
+    spark.catalog.clearCache()
     return f"{data_dir}/sf0.01"
 
 
