@@ -169,21 +169,27 @@ SELECT game_id, 'black', black_username, black_rating,
 FROM games WHERE black_username IS NOT NULL
 """
 
-PLAYER_STATS_FROM_GAMES_SQL = f"""
-WITH pg AS ({PLAYER_GAMES_SQL})
+def player_stats_sql(games_sql: str) -> str:
+    """Reference SQL of player_stats_from_games over the rows of ``games_sql``."""
+    sides = PLAYER_GAMES_SQL.replace("FROM games", f"FROM ({games_sql})")
+    return f"""
+WITH pg AS ({sides})
 SELECT username,
        CAST(COUNT(*) AS INTEGER) AS total_games,
-       CAST({_rhu("SUM(rating)", "COUNT(*)", 2)} AS DECIMAL(10,2)) AS avg_rating,
+       TRY_CAST({_rhu("SUM(rating)", "COUNT(*)", 2)} AS DECIMAL(10,2)) AS avg_rating,
        CAST({_rhu("COUNT(*) FILTER (WHERE outcome = 'win')", "COUNT(*)", 4)} AS DECIMAL(5,4)) AS win_rate,
        CAST({_rhu("COUNT(*) FILTER (WHERE outcome = 'loss')", "COUNT(*)", 4)} AS DECIMAL(5,4)) AS loss_rate,
        CAST({_rhu("COUNT(*) FILTER (WHERE outcome = 'draw')", "COUNT(*)", 4)} AS DECIMAL(5,4)) AS draw_rate,
-       CAST(COALESCE({_rhu("SUM(duration_minutes) FILTER (WHERE duration_minutes <> 0) * 100",
-                           "COUNT(*) FILTER (WHERE duration_minutes <> 0) * 100", 2)}, 0)
+       TRY_CAST(COALESCE({_rhu("SUM(duration_minutes) FILTER (WHERE duration_minutes <> 0) * 100",
+                               "COUNT(*) FILTER (WHERE duration_minutes <> 0) * 100", 2)}, 0)
             AS DECIMAL(10,2)) AS avg_duration_minutes,
        TIMESTAMP '2025-01-01 00:00:00' AS last_updated
 FROM pg GROUP BY username
 """
 
+
+PLAYER_STATS_FROM_GAMES_SQL = player_stats_sql("SELECT * FROM games")
+
 LOAD_PLAYER_STATS_SQL = f"""
 WITH fresh AS ({PLAYER_STATS_FROM_GAMES_SQL})
 SELECT * FROM fresh

@@ -558,3 +558,14 @@ SELECT * FROM games WHERE game_id NOT IN (SELECT game_id FROM fresh)
 UNION ALL
 SELECT * FROM fresh
 """
+
+HOURLY_GAME_COUNTS_SQL = f"""
+SELECT date_trunc('hour', end_time) AS window_start, time_class, COUNT(*) AS games
+FROM ({_VALID_TYPED_SQL}) GROUP BY ALL
+"""
+
+CURRENT_VERSIONS_SQL = f"""
+SELECT * FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY game_id ORDER BY extraction_timestamp DESC, url DESC) AS k
+  FROM ({_VALID_TYPED_SQL})) WHERE k = 1
+"""

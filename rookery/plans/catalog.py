@@ -24,6 +24,10 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(configure(spark), root, name)
 
 
+def _table_file(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 # Ingest -------------------------------------------------------------------------
 
 
@@ -362,21 +366,21 @@ def stream_reject_monitor(spark, root, as_of=DEFAULT_AS_OF):
     from rookery.streaming import monitors
 
     out, ck = _stream_dirs(spark, "reject-monitor")
-    return monitors.run_reject_monitor(configure(spark), f"{root}/raw_games.parquet", out, ck, as_of)
+    return monitors.run_reject_monitor(configure(spark), _table_file(root, "raw_games"), out, ck, as_of)
 
 
 def stream_hourly_game_counts(spark, root, as_of=DEFAULT_AS_OF):
     from rookery.streaming import monitors
 
     out, ck = _stream_dirs(spark, "hourly-counts")
-    return monitors.run_hourly_counts(configure(spark), f"{root}/raw_games.parquet", out, ck, as_of)
+    return monitors.run_hourly_counts(configure(spark), _table_file(root, "raw_games"), out, ck, as_of)
 
 
 def stream_player_stats(spark, root, as_of=DEFAULT_AS_OF):
     from rookery.streaming import monitors
 
     out, ck = _stream_dirs(spark, "player-stats")
-    return monitors.run_player_stats(configure(spark), f"{root}/raw_games.parquet", out, ck, as_of)
+    return monitors.run_player_stats(configure(spark), _table_file(root, "raw_games"), out, ck, as_of)
 
 
 def stream_raw_upsert(spark, root, as_of=DEFAULT_AS_OF):
@@ -385,7 +389,7 @@ def stream_raw_upsert(spark, root, as_of=DEFAULT_AS_OF):
     out, ck = _stream_dirs(spark, "raw-upsert")
     raw = _t(spark, root, "raw_games")
     final = refresh.run_refresh(
-        spark, f"{root}/archive_responses.parquet", _t(spark, root, "fetch_requests"),
+        spark, _table_file(root, "archive_responses"), _t(spark, root, "fetch_requests"),
         raw, None, None, out, ck, as_of,
     )
     return refresh.read_final(spark, final, "raw_games", raw)
@@ -397,7 +401,7 @@ def incremental_refresh_stream(spark, root, as_of=DEFAULT_AS_OF):
     out, ck = _stream_dirs(spark, "refresh")
     stats = _t(spark, root, "player_stats")
     final = refresh.run_refresh(
-        spark, f"{root}/archive_responses.parquet", _t(spark, root, "fetch_requests"),
+        spark, _table_file(root, "archive_responses"), _t(spark, root, "fetch_requests"),
         _t(spark, root, "raw_games"), _t(spark, root, "games"), stats, out, ck, as_of,
     )
     return refresh.read_final(spark, final, "player_stats", stats)

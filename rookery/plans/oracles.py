@@ -10,6 +10,10 @@ from rookery.operators import activity, matchups, players, raw_audit, reports, v
 from rookery.sources import archives
 
 ORACLE_SQL: dict[str, str] = {
+    "stream_reject_monitor": validate.REJECT_REASON_SUMMARY_SQL,
+    "stream_hourly_game_counts": validate.HOURLY_GAME_COUNTS_SQL,
+    "stream_player_stats": players.player_stats_sql(validate.CURRENT_VERSIONS_SQL),
+    "loaded_player_stats": players.player_stats_sql(validate.VALIDATE_AND_LOAD_GAMES_SQL),
     "validate_games": validate.VALIDATE_GAMES_SQL,
     "valid_games": validate.VALID_GAMES_SQL,
     "reject_reason_summary": validate.REJECT_REASON_SUMMARY_SQL,
