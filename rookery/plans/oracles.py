@@ -35,6 +35,7 @@ ORACLE_SQL: dict[str, str] = {
     "transform_backlog": raw_audit.TRANSFORM_BACKLOG_SQL,
     "ownership_changes": raw_audit.OWNERSHIP_CHANGES_SQL,
     "opening_stats": raw_audit.OPENING_STATS_SQL,
+    "reprocess_candidates": raw_audit.REPROCESS_CANDIDATES_SQL,
     "player_games": players.PLAYER_GAMES_SQL,
     "player_stats_from_games": players.PLAYER_STATS_FROM_GAMES_SQL,
     "load_player_stats": players.LOAD_PLAYER_STATS_SQL,
