@@ -7,9 +7,11 @@ queries' default parameters.
 from __future__ import annotations
 
 from rookery.operators import activity, matchups, players, raw_audit, reports, validate
+from rookery.plans import layers
 from rookery.sources import archives
 
 ORACLE_SQL: dict[str, str] = {
+    "run_metrics": layers.RUN_METRICS_SQL,
     "stream_reject_monitor": validate.REJECT_REASON_SUMMARY_SQL,
     "stream_hourly_game_counts": validate.HOURLY_GAME_COUNTS_SQL,
     "stream_player_stats": players.player_stats_sql(validate.CURRENT_VERSIONS_SQL),

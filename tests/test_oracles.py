@@ -26,3 +26,21 @@ def test_matches_reference_sql(spark, data_dir, name, scale):
     got = getattr(catalog, name)(spark, folder)
     expected = duckdb_rows(folder, ORACLE_SQL[name])
     assert rows_of(got.collect()) == rows_of(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_extract_matches_reference_sql_as_json(spark, data_dir, scale):
+    import json
+
+    from rookery.plans.layers import EXTRACT_TO_RAW_SQL
+
+    folder = f"{data_dir}/{scale}"
+
+    def canonical(rows):
+        out = []
+        for url, game_id, payload, user, period, ts in rows:
+            out.append((url or "", game_id, json.dumps(json.loads(payload), sort_keys=True), user, period, ts))
+        return sorted(out, key=repr)
+
+    got = catalog.extract_to_raw(spark, folder).collect()
+    assert canonical(got) == canonical(duckdb_rows(folder, EXTRACT_TO_RAW_SQL))
