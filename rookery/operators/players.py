@@ -106,7 +106,9 @@ def load_player_stats(games: DataFrame, current: DataFrame, as_of=None) -> DataF
 
 def stale_player_stats(stats: DataFrame, games: DataFrame) -> DataFrame:
     """Stored statistics whose player appears on neither side of any game."""
-    names = games.select(F.explode(F.array("white_username", "black_username")).alias("username"))
+    # Distinct names first: the dedupe combines map-side, so the anti join
+    # shuffles one row per name instead of two per game.
+    names = games.select(F.explode(F.array("white_username", "black_username")).alias("username")).distinct()
     return stats.join(names, "username", "left_anti").select("username", "total_games", "last_updated")
 
 
