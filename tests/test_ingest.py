@@ -20,6 +20,7 @@ RESPONSES = "response_id bigint, request_seq bigint, attempt int, status int, fe
 
 
 def test_request_urls(spark):
+    # Made-up requests, with blank and missing parameters.
     rows = [
         (1, "Ada", "2024", "1", T),
         (2, "Ada", "2024", "123", T),
@@ -39,6 +40,8 @@ def test_request_urls(spark):
 
 
 def responses_frame(spark):
+    # Made-up replies for the test, including an HTML error page and a
+    # deliberately truncated body.
     game = {"url": "https://games.example/game/live/1", "end_time": 1}
     rows = [
         (10, 1, 1, 503, T, "<html>busy</html>"),

@@ -31,6 +31,7 @@ def incoming(spark, rows):
 
 
 def test_field_level_merge(spark):
+    # Made-up documents for the test.
     current = spark.createDataFrame(
         [("u1", "1", json.dumps({"url": "u1", "a": 1, "b": {"x": 1, "y": 2}, "c": 3}), "ada", "2024-01", T0),
          ("u2", "2", json.dumps({"url": "u2", "keep": True}), "ada", "2024-01", T0)],
