@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.plans.daily import run_daily_batch
+from rookery.sources.archives import decide
 from rookery.plans.layers import extract_to_raw
 from rookery.schemas import TABLES
 from rookery.sources.tables import committed_snapshots, latest_snapshot, read_snapshot, write_snapshot
@@ -51,7 +52,26 @@ def refresh_batch(
             extract_to_raw(requests, responses, raw, as_of), f"{root}/raw_games", batch_id, ["source_period"]
         )
         return
-    run_daily_batch(spark, requests, responses, raw, games, stats, root, as_of, version=batch_id, land=False)
+    decided = _decided(spark, batch, batch_id, responses, root)
+    run_daily_batch(
+        spark, requests, responses, raw, games, stats, root, as_of, version=batch_id, land=False, decided=decided
+    )
+
+
+def _decided(spark: SparkSession, batch: DataFrame, batch_id: int, responses: DataFrame, root: str) -> DataFrame:
+    """Deciding replies after this batch.
+
+    Only requests with a reply in this batch can change their decision, so the
+    decisions written by the previous batch are kept for all other requests and
+    only the batch's requests are decided again, from all of their replies.
+    """
+    earlier = [path for version, path in committed_snapshots(spark, f"{root}/decided_responses") if version < batch_id]
+    touched = batch.select("request_seq").distinct()
+    redecided = decide(responses.join(touched, "request_seq", "left_semi"))
+    if not earlier:
+        return decide(responses)
+    kept = spark.read.parquet(earlier[0]).join(touched, "request_seq", "left_anti")
+    return kept.unionByName(redecided)
 
 
 def run_refresh(
