@@ -47,12 +47,17 @@ def refresh_batch(
         write_snapshot(batch, f"{root}/landed_responses", batch_id)
     responses = _landed(spark, f"{root}/landed_responses")
 
+    decided = _decided(spark, batch, batch_id, responses, root)
     if games is None:
+        decided_path = write_snapshot(decided, f"{root}/decided_responses", batch_id)
+        decided = spark.read.parquet(decided_path)
         write_snapshot(
-            extract_to_raw(requests, responses, raw, as_of), f"{root}/raw_games", batch_id, ["source_period"]
+            extract_to_raw(requests, responses, raw, as_of, decided),
+            f"{root}/raw_games",
+            batch_id,
+            ["source_period"],
         )
         return
-    decided = _decided(spark, batch, batch_id, responses, root)
     run_daily_batch(
         spark, requests, responses, raw, games, stats, root, as_of, version=batch_id, land=False, decided=decided
     )

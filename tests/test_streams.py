@@ -96,3 +96,25 @@ def test_refresh_equals_daily_batch_after_restart(spark, data_dir, work):
         for r in df.collect()
     )
     assert as_json(raw_stream) == as_json(raw_batch)
+
+
+def test_raw_upsert_stream_equals_extract_after_restart(spark, data_dir, work):
+    root = f"{data_dir}/odd"
+    t = lambda name: read_table(spark, root, name)
+    parts = split_table(f"{root}/archive_responses.parquet", f"{work}/raw_resp_parts", 4)
+    watched = f"{work}/raw_resp_in"
+    out, ck = f"{work}/raw_upsert", f"{work}/raw_upsert_ck"
+    staged(watched, parts[:2])
+    refresh.run_refresh(spark, watched, t("fetch_requests"), t("raw_games"), None, None, out, ck,
+                        max_files_per_trigger=1)
+    staged(watched, parts[2:])
+    final = refresh.run_refresh(spark, watched, t("fetch_requests"), t("raw_games"), None, None, out, ck,
+                                max_files_per_trigger=1)
+    streamed = refresh.read_final(spark, final, "raw_games", t("raw_games"))
+    batch = extract_to_raw(t("fetch_requests"), t("archive_responses"), t("raw_games"))
+    as_json = lambda df: sorted(
+        (r["url"] or "", json.dumps(json.loads(r["payload"]), sort_keys=True), r["source_username"],
+         r["source_period"], r["game_id"])
+        for r in df.collect()
+    )
+    assert as_json(streamed) == as_json(batch)
