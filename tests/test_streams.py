@@ -118,3 +118,26 @@ def test_raw_upsert_stream_equals_extract_after_restart(spark, data_dir, work):
         for r in df.collect()
     )
     assert as_json(streamed) == as_json(batch)
+
+
+def test_replayed_batches_change_nothing(spark, data_dir, work):
+    from rookery.sources.tables import committed_snapshots
+    from rookery.streaming.common import snapshot_sink
+
+    rows = spark.createDataFrame([("a", 1)], "k string, n long")
+    sink = snapshot_sink(f"{work}/replay_sink")
+    sink(rows, 0)
+    sink(spark.createDataFrame([("changed", 2)], "k string, n long"), 0)
+    snapshots = committed_snapshots(spark, f"{work}/replay_sink")
+    assert len(snapshots) == 1
+    assert [tuple(r) for r in spark.read.parquet(snapshots[0][1]).collect()] == [("a", 1)]
+
+    root = f"{data_dir}/sf0.001"
+    t = lambda name: read_table(spark, root, name)
+    out = f"{work}/replay_refresh"
+    batch = t("archive_responses")
+    refresh.refresh_batch(spark, batch, 0, t("fetch_requests"), t("raw_games"), None, None, out)
+    first = committed_snapshots(spark, f"{out}/raw_games")
+    refresh.refresh_batch(spark, batch, 0, t("fetch_requests"), t("raw_games"), None, None, out)
+    assert committed_snapshots(spark, f"{out}/raw_games") == first
+    assert len(committed_snapshots(spark, f"{out}/landed_responses")) == 1
