@@ -52,9 +52,22 @@ def snapshot_sink(table_root: str, transform: Callable[[DataFrame], DataFrame] |
     return sink
 
 
+def start(writer, checkpoint: str, processing_time: str | None = None):
+    """Start a stream and return its query.
+
+    With ``processing_time`` (such as '1 minute') the stream keeps running and
+    picks up new files at that interval; without it, it drains the input
+    available now and stops.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    return writer.trigger(availableNow=True).start()
+
+
 def run_available(writer, checkpoint: str) -> None:
     """Start a stream that drains the input available now, and wait for it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = start(writer, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -20,7 +20,7 @@ from rookery.functions.numeric import div_half_up
 from rookery.operators.validate import check_games, typed_valid
 from rookery.schemas import PLAYER_STATS_COLUMNS
 from rookery.sources.tables import latest_snapshot
-from rookery.streaming.common import read_stream, run_available, snapshot_sink
+from rookery.streaming.common import read_stream, run_available, snapshot_sink, start
 from rookery.timeutil import as_of_lit
 
 
@@ -154,3 +154,36 @@ def run_player_stats(spark, raw_path, sink_root, checkpoint, as_of=None, max_fil
     stream = read_stream(spark, raw_path, "raw_games", max_files_per_trigger)
     sums = player_stat_sums(stream, as_of)
     return _run(spark, sums, sink_root, checkpoint, lambda batch: stats_from_sums(batch, as_of))
+
+
+def start_monitor(
+    spark: SparkSession,
+    kind: str,
+    raw_path: str,
+    sink_root: str,
+    checkpoint: str,
+    processing_time: str = "1 minute",
+    as_of=None,
+):
+    """Keep one of the raw-layer views running; returns the streaming query.
+
+    ``kind`` is 'rejects', 'hourly' or 'player_stats'.  Each trigger writes the
+    view as a new snapshot under ``sink_root``; read the newest with
+    ``rookery.sources.tables.latest_snapshot``.
+    """
+    stream = read_stream(spark, raw_path, "raw_games")
+    transform = None
+    if kind == "rejects":
+        aggregated = reject_counts(stream, as_of)
+    elif kind == "hourly":
+        aggregated = hourly_counts(stream, as_of)
+    elif kind == "player_stats":
+        aggregated = player_stat_sums(stream, as_of)
+
+        def transform(batch):
+            return stats_from_sums(batch, as_of)
+
+    else:
+        raise ValueError(f"unknown view {kind!r}")
+    writer = aggregated.writeStream.outputMode("complete").foreachBatch(snapshot_sink(sink_root, transform))
+    return start(writer, checkpoint, processing_time)

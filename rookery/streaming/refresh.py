@@ -19,7 +19,7 @@ from rookery.sources.archives import decide
 from rookery.plans.layers import extract_to_raw
 from rookery.schemas import TABLES
 from rookery.sources.tables import committed_snapshots, latest_snapshot, read_snapshot, write_snapshot
-from rookery.streaming.common import has_version, read_stream, run_available
+from rookery.streaming.common import has_version, read_stream, run_available, start
 
 
 def _landed(spark: SparkSession, landed_root: str) -> DataFrame:
@@ -101,6 +101,27 @@ def run_refresh(
     return f"{out_root.rstrip('/')}/" + ("player_stats" if games is not None else "raw_games")
 
 
+def start_refresh(
+    spark: SparkSession,
+    responses_path: str,
+    requests: DataFrame,
+    raw: DataFrame,
+    games: DataFrame | None,
+    stats: DataFrame | None,
+    out_root: str,
+    checkpoint: str,
+    processing_time: str = "5 minutes",
+    as_of=None,
+):
+    """Keep folding newly landed replies into the layers; returns the streaming query."""
+    stream = read_stream(spark, responses_path, "archive_responses")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        refresh_batch(spark, batch, batch_id, requests, raw, games, stats, out_root, as_of)
+
+    return start(stream.writeStream.foreachBatch(sink), checkpoint, processing_time)
+
+
 def read_final(spark: SparkSession, table_root: str, name: str, fallback: DataFrame) -> DataFrame:
     """The newest committed snapshot of a layer, or ``fallback`` when none was written."""
     found = latest_snapshot(spark, table_root)

@@ -141,3 +141,24 @@ def test_replayed_batches_change_nothing(spark, data_dir, work):
     refresh.refresh_batch(spark, batch, 0, t("fetch_requests"), t("raw_games"), None, None, out)
     assert committed_snapshots(spark, f"{out}/raw_games") == first
     assert len(committed_snapshots(spark, f"{out}/landed_responses")) == 1
+
+
+def test_monitor_keeps_running_and_picks_up_new_files(spark, data_dir, work):
+    import time
+
+    from rookery.sources.tables import latest_snapshot
+
+    parts = split_table(f"{data_dir}/odd/raw_games.parquet", f"{work}/live_parts", 2)
+    watched = f"{work}/live_in"
+    staged(watched, parts[:1])
+    query = monitors.start_monitor(spark, "rejects", watched, f"{work}/live_out", f"{work}/live_ck", "1 second")
+    try:
+        query.processAllAvailable()
+        staged(watched, parts[1:])
+        time.sleep(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(latest_snapshot(spark, f"{work}/live_out")[1])
+    raw = read_table(spark, f"{data_dir}/odd", "raw_games")
+    assert rows_of(got.collect()) == rows_of(reject_reason_summary(raw).collect())
