@@ -1,9 +1,11 @@
 """Folding newly landed archive replies into the layers as a stream.
 
 Replies are read as a stream of files.  Each micro-batch is first landed as
-received (the durable log of consumed replies), then the layers are rebuilt
-from the starting state and everything landed so far with the same operators
-as the batch run, and written as snapshot number ``batch_id``.  The result
+received (the durable log of consumed replies).  Only the batch's requests are
+decided again; the raw-layer stream then rebuilds just the urls those requests
+can change, while the full refresh rebuilds the layers from the starting state
+and all decided replies with the same operators as the batch run.  Every layer
+is written as snapshot number ``batch_id``.  The result
 therefore equals the batch run over the same replies whatever the arrival order
 or micro-batch split; a request is decided by its highest attempt among all
 replies seen so far, so a late reply for an earlier request cannot override a
@@ -13,11 +15,13 @@ later one.  A replayed batch finds its snapshots committed and does nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rookery.operators.raw_merge import merge_raw
 from rookery.plans.daily import run_daily_batch
-from rookery.sources.archives import decide
 from rookery.plans.layers import extract_to_raw
 from rookery.schemas import TABLES
+from rookery.sources.archives import decide, incoming_documents
 from rookery.sources.tables import committed_snapshots, latest_snapshot, read_snapshot, write_snapshot
 from rookery.streaming.common import has_version, read_stream, run_available, start
 
@@ -49,20 +53,50 @@ def refresh_batch(
 
     decided = _decided(spark, batch, batch_id, responses, root)
     if games is None:
-        decided_path = write_snapshot(decided, f"{root}/decided_responses", batch_id)
-        decided = spark.read.parquet(decided_path)
-        write_snapshot(
-            extract_to_raw(requests, responses, raw, as_of, decided),
-            f"{root}/raw_games",
-            batch_id,
-            ["source_period"],
-        )
+        _upsert_raw(spark, batch, batch_id, requests, responses, raw, decided, root, as_of)
         return
     run_daily_batch(
         spark, requests, responses, raw, games, stats, root, as_of, version=batch_id, land=False, decided=decided
     )
 
 
+def _earlier(spark: SparkSession, table_root: str, batch_id: int) -> str | None:
+    found = [path for version, path in committed_snapshots(spark, table_root) if version < batch_id]
+    return found[0] if found else None
+
+
+def _upsert_raw(spark, batch, batch_id, requests, responses, raw, decided, root, as_of) -> None:
+    """Write the raw layer after this batch, rebuilding only the urls it can change.
+
+    Only requests with a reply in the batch can change their decision, so only
+    urls in their previous or new documents can change.  Those urls are merged
+    again from the starting raw layer and every current document of theirs; all
+    other rows are carried from the previous batch's raw layer.
+    """
+    previous_decided = _earlier(spark, f"{root}/decided_responses", batch_id)
+    previous_raw = _earlier(spark, f"{root}/raw_games", batch_id)
+    decided_path = write_snapshot(decided, f"{root}/decided_responses", batch_id)
+    decided = spark.read.parquet(decided_path)
+    if previous_decided is None or previous_raw is None:
+        merged = extract_to_raw(requests, responses, raw, as_of, decided)
+    else:
+        touched = batch.select("request_seq").distinct()
+        before = spark.read.parquet(previous_decided).join(touched, "request_seq", "left_semi")
+        after = decided.join(touched, "request_seq", "left_semi")
+        urls = (
+            incoming_documents(responses, requests, before)
+            .select("url")
+            .unionByName(incoming_documents(responses, requests, after).select("url"))
+            .where(F.col("url").isNotNull())
+            .distinct()
+        )
+        documents = incoming_documents(responses, requests, decided).join(urls, "url", "left_semi")
+        rebuilt = merge_raw(raw.join(urls, "url", "left_semi"), documents, as_of)
+        carried = read_snapshot(spark, previous_raw, "raw_games").join(urls, "url", "left_anti")
+        merged = carried.unionByName(rebuilt)
+    write_snapshot(merged, f"{root}/raw_games", batch_id, ["source_period"])
+
+
 def _decided(spark: SparkSession, batch: DataFrame, batch_id: int, responses: DataFrame, root: str) -> DataFrame:
     """Deciding replies after this batch.
 
