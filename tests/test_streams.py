@@ -162,3 +162,22 @@ def test_monitor_keeps_running_and_picks_up_new_files(spark, data_dir, work):
     got = spark.read.parquet(latest_snapshot(spark, f"{work}/live_out")[1])
     raw = read_table(spark, f"{data_dir}/odd", "raw_games")
     assert rows_of(got.collect()) == rows_of(reject_reason_summary(raw).collect())
+
+
+def test_continuous_refresh_matches_daily_batch(spark, data_dir, work):
+    root = f"{data_dir}/sf0.001"
+    t = lambda name: read_table(spark, root, name)
+    parts = split_table(f"{root}/archive_responses.parquet", f"{work}/cont_parts", 2)
+    watched = f"{work}/cont_in"
+    staged(watched, parts)
+    out = f"{work}/cont_out"
+    query = refresh.start_refresh(spark, watched, t("fetch_requests"), t("raw_games"), t("games"),
+                                  t("player_stats"), out, f"{work}/cont_ck", "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    streamed = refresh.read_final(spark, f"{out}/player_stats", "player_stats", t("player_stats"))
+    batch = run_daily_batch(spark, t("fetch_requests"), t("archive_responses"), t("raw_games"), t("games"),
+                            t("player_stats"), f"{work}/cont_daily")
+    assert rows_of(streamed.collect()) == rows_of(read_result(spark, batch.player_stats, "player_stats").collect())
