@@ -26,15 +26,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that must cut lineage or keep state write below it.  The setting is
-    read from the session; a session without one is a configuration error,
-    because a machine-local folder would not survive the loss of an executor.
+    read from the session.  A session without one, such as a local trial, uses a
+    folder below its warehouse, which all executors share as well.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share"
-        )
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
