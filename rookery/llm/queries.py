@@ -4,10 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.llm import exact_dedup, packing, quality, simhash
+from rookery.llm import exact_dedup, licences, packing, page_text, quality, simhash, token_files, url_rules, word_bpe
 from rookery.llm.encoder import tokenizer_file
 from rookery.llm.storage import read_input
 
+# Rules for the hosts of a crawl: host, path and what becomes of urls below them.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's url may be crawled, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_input(spark, tables, "pages"), rules)
+
+
+def licence_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licences.scan_licences(read_input(spark, tables, "documents"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_pages(read_input(spark, tables, "pages"))
+
+
+def token_files_report(spark: SparkSession, tables: str) -> DataFrame:
+    """What the written token files hold of every document."""
+    return token_files.token_file_report(read_input(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's ids and of the text decoded from them."""
+    return word_bpe.encoding_report(read_input(spark, tables, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
 
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and the verdict of the quality rules for every document."""
