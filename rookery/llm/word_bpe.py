@@ -1,10 +1,10 @@
 """Byte-level BPE where every distinct word of the corpus is encoded only once.
 
-Documents are dealt into blocks.  A block sends each of its distinct words once
-to the task responsible for that word, which encodes it the first time it
-arrives and answers with the ids.  The block then replaces the words of its
-documents by their ids in order.  Frequent words thus travel once per block and
-not once per occurrence.
+Documents are taken together into blocks.  A block sends each of its distinct
+words once to the task responsible for that word, which encodes it the first
+time it arrives and answers with the ids.  The block then replaces the words of
+its documents by their ids in order.  Frequent words thus travel once per block
+and not once per occurrence, and all that travels is compressed.
 """
 
 from __future__ import annotations
@@ -19,36 +19,47 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rookery.llm.encoder import SPLIT_PATTERN
 
 # Characters of text per block; a block and its dictionary must fit a task's memory.
-BLOCK_CHARS = 16_000_000
-# A block sends its words in as many parts, by a hash of the word.
-WORD_PARTS = 64
+BLOCK_CHARS = 8_000_000
 
 
 
+_PATTERN = regex.compile(SPLIT_PATTERN)
+
+
 @lru_cache(maxsize=1)
-def word_pattern() -> regex.Pattern:
-    """The split pattern, with letters and numbers as the encoder's own engine knows them.
+def _pattern_for_new_characters() -> tuple[frozenset[str], regex.Pattern]:
+    """Characters that only this regular expression engine knows as letters or numbers, and a pattern without them.
 
-    The two regular expression engines follow different Unicode versions, so
-    characters that only this one knows are taken out of its classes.
+    The encoder's engine follows an older Unicode version and takes them for signs.
     """
     every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
     single_bytes = {bytes([b]): b for b in range(256)}
-    pattern = SPLIT_PATTERN
+    pattern, unknown = SPLIT_PATTERN, set()
     for name in (r"\p{L}", r"\p{N}"):
         engine = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
-        known = set(bytes(engine.encode_ordinary(every)).decode())
-        unknown = "".join(char for char in regex.findall(name, every) if char not in known)
-        if unknown:
-            # Inside a negated class as outside of one, "name but not unknown" is a nested set.
-            pattern = pattern.replace(name, f"[{name}--[{unknown}]]")
-    return regex.compile(pattern, regex.V1)
+        new = set(regex.findall(name, every)).difference(bytes(engine.encode_ordinary(every)).decode())
+        if new:
+            pattern = pattern.replace(name, f"[{name}--[{''.join(sorted(new))}]]")
+            unknown |= new
+    return frozenset(unknown), regex.compile(pattern, regex.V1)
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text exactly as the encoder splits it."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        unknown, pattern = _pattern_for_new_characters()
+        if not unknown.isdisjoint(text):
+            return pattern.findall(text)
+    return _PATTERN.findall(text)
 
 
 @lru_cache(maxsize=1)
@@ -78,59 +89,102 @@ def decode(ids: np.ndarray, path: str) -> bytes:
     return found.buffers()[2].to_pybytes() if len(ids) else b""
 
 
-def _by_part(words: set[str], parts: int) -> list[list[str]]:
+def _pack(values: list[bytes]) -> bytes:
+    """Byte strings as one compressed value."""
+    sizes = np.array([len(values), *map(len, values)], "<u4")
+    return zstandard.compress(sizes.tobytes() + b"".join(values), 3)
+
+
+def _unpack(packed: bytes) -> list[bytes]:
+    raw = zstandard.decompress(packed)
+    n = int.from_bytes(raw[:4], "little")
+    ends = 4 * n + 4 + np.cumsum(np.frombuffer(raw, "<u4", n, 4), dtype=np.int64)
+    return [raw[start:end] for start, end in zip([4 * n + 4, *ends.tolist()], ends.tolist())]
+
+
+def _by_part(words: set[str], parts: int) -> list[list[bytes]]:
     """The words of each part, sorted, so that answers need not repeat them."""
-    dealt: list[list[str]] = [[] for _ in range(parts)]
-    for word in words:
-        dealt[zlib.crc32(word.encode()) % parts].append(word)
+    dealt: list[list[bytes]] = [[] for _ in range(parts)]
+    for word in map(str.encode, words):
+        dealt[zlib.crc32(word) % parts].append(word)
     return [sorted(part) for part in dealt]
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, block_chars: int = BLOCK_CHARS, parts: int = WORD_PARTS) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks_path: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """doc_id and ids (as uint32 bytes) of every row; a null text has none."""
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    n_blocks = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).repartition("block")
-
-    def list_words(_key: tuple, table: pa.Table) -> pa.Table:
-        words: set[str] = set()
-        for text in table.column("text"):
-            words.update(word_pattern().findall(text.as_py()))
-        lists = _by_part(words, parts)
-        block = table.column("block")[0].as_py()
-        return pa.table({"block": pa.array([block] * parts, pa.int64()), "part": pa.array(range(parts), pa.int32()), "words": lists})
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids, texts, chars = [], [], 0
+
+        def block() -> pa.RecordBatch:
+            packed = _pack(texts)
+            # Named by its content, a block that is computed again has the same name.
+            name = xxhash.xxh64_intdigest(packed) - (1 << 63)
+            ids = pa.array([doc_ids], pa.list_(kind))
+            return pa.RecordBatch.from_arrays([pa.array([name]), ids, pa.array([packed], pa.binary())], ["block", "doc_ids", "texts"])
+
+        for batch in batches:
+            kind = batch.schema.field(0).type
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                doc_ids.append(doc_id.as_py())
+                texts.append((text.as_py() or "").encode())
+                chars += len(texts[-1])
+                if chars >= block_chars:
+                    yield block()
+                    doc_ids, texts, chars = [], [], 0
+        if texts:
+            yield block()
+
+    def split_block(texts: pa.ChunkedArray) -> list[list[str]]:
+        return [split_words(text.decode()) for packed in texts for text in _unpack(packed.as_py())]
+
+    def list_words(_key: tuple, blocks: pa.Table) -> pa.Table:
+        words = {word for words in split_block(blocks.column("texts")) for word in words}
+        lists = [(part, _pack(some)) for part, some in enumerate(_by_part(words, parts)) if some]
+        part, packed = zip(*lists) if lists else ((), ())
+        block = [blocks.column("block")[0].as_py()] * len(lists)
+        return pa.table({"block": pa.array(block, pa.int64()), "part": pa.array(part, pa.int32()), "words": pa.array(packed, pa.binary())})
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, known, part = _word_encoder(ranks_path), {}, None
+        encoding, known, current = _word_encoder(ranks_path), {}, None
         for batch in batches:
-            for row in range(batch.num_rows):
-                if batch.column(1)[row].as_py() != part:
-                    part, known = batch.column(1)[row].as_py(), {}
-                words = batch.column(2)[row].as_py()
+            answers = []
+            for part, packed in zip(batch.column(1).to_pylist(), batch.column(2)):
+                if part != current:
+                    current, known = part, {}
+                words = _unpack(packed.as_py())
                 for word in words:
                     if word not in known:
-                        known[word] = np.array(encoding.encode_ordinary(word), "<u4").tobytes()
-                answer = pa.array([[known[word] for word in words]], pa.list_(pa.binary()))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[row : row + 1], batch.column(1)[row : row + 1], answer], ["block", "part", "ids"])
+                        known[word] = np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
+                answers.append(_pack([known[word] for word in words]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(answers, pa.binary())], ["block", "part", "ids"])
 
-    def replace_words(_key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
-        split = [word_pattern().findall(text.as_py()) for text in texts.column("text")]
+    def replace_words(_key: tuple, blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        split = split_block(blocks.column("texts"))
         lists = _by_part({word for words in split for word in words}, parts)
         ids: dict[str, bytes] = {}
         for part, found in zip(answers.column("part").to_pylist(), answers.column("ids")):
-            ids.update(zip(lists[part], found.as_py()))
+            ids.update(zip(map(bytes.decode, lists[part]), _unpack(found.as_py())))
         encoded = [b"".join(map(ids.__getitem__, words)) for words in split]
-        return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.array(encoded, pa.binary())})
+        doc_ids = blocks.column("doc_ids").combine_chunks().flatten()
+        return pa.table({"doc_id": doc_ids, "ids": pa.array(encoded, pa.binary())})
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    lists = dealt.groupBy("block").applyInArrow(list_words, "block bigint, part int, words array<string>")
+    blocks = (
+        docs.select("doc_id", "text")
+        .mapInArrow(gather, f"block bigint, doc_ids array<{id_type}>, texts binary")
+        .repartition("block")
+    )
     answers = (
-        lists.repartition("part")
+        blocks.groupBy("block")
+        .applyInArrow(list_words, "block bigint, part int, words binary")
+        .repartition("part")
         .sortWithinPartitions("part")
-        .mapInArrow(encode_words, "block bigint, part int, ids array<binary>")
+        .mapInArrow(encode_words, "block bigint, part int, ids binary")
     )
     return (
-        dealt.groupBy("block")
+        blocks.groupBy("block")
         .cogroup(answers.groupBy("block"))
         .applyInArrow(replace_words, f"doc_id {id_type}, ids binary")
     )

@@ -105,7 +105,7 @@ def test_block_round_trip():
 def test_word_encoding(odd_docs, block_chars):
     path = tokenizer_file(RANKS_FILE)
     whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=word_bpe._ranks(path), special_tokens={})
-    found = {r.doc_id: bytes(r.ids) for r in word_bpe.encode_documents(odd_docs, path, block_chars, parts=5).collect()}
+    found = {r.doc_id: bytes(r.ids) for r in word_bpe.encode_documents(odd_docs, path, block_chars).collect()}
     assert len(found) == odd_docs.count()
     for row in odd_docs.collect():
         ids = np.array(whole.encode_ordinary(row.text or ""), "<u4")
@@ -124,13 +124,14 @@ def test_words_are_split_like_the_encoder_does():
     encoding = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=word_bpe._ranks(tokenizer_file(RANKS_FILE)), special_tokens={})
     for start in range(0, len(every), 500):
         text = "".join(f"a{c}1{c}!{c} {c}" for c in every[start : start + 500])
-        words = word_bpe.word_pattern().findall(text)
+        words = word_bpe.split_words(text)
         assert "".join(words) == text
         assert [i for w in words for i in encoding.encode_ordinary(w)] == encoding.encode_ordinary(text)
 
 
-def test_empty_tables(no_docs):
+def test_empty_tables(odd_docs, no_docs):
     path = tokenizer_file(JSON_FILE)
+    assert word_bpe.encoding_report(odd_docs.where("text IS NULL"), tokenizer_file(RANKS_FILE)).first().n_tokens == 0
     assert packing.pack_documents(no_docs, path).count() == 0
     assert token_files.token_file_report(no_docs, path).count() == 0
     assert word_bpe.encoding_report(no_docs, tokenizer_file(RANKS_FILE)).count() == 0
