@@ -85,13 +85,14 @@ def reply_paths(messages: DataFrame, parents: DataFrame) -> DataFrame:
         .select("conv_id", "turn", "parent_turn", F.array("turn").alias("path"), F.col("parent_turn").alias("ahead"))
         .checkpoint()
     )
-    while not paths.where("ahead IS NOT NULL").isEmpty():
+    unfinished = paths.where("ahead IS NOT NULL")
+    while not unfinished.isEmpty():
         known = paths.select("conv_id", F.col("turn").alias("ahead"), F.col("path").alias("above"), F.col("ahead").alias("further"))
-        paths = (
-            paths.join(known, ["conv_id", "ahead"], "left")
-            .select("conv_id", "turn", "parent_turn", F.concat(F.coalesce("above", F.array().cast("array<bigint>")), "path").alias("path"), F.col("further").alias("ahead"))
-            .checkpoint()
+        longer = unfinished.join(known, ["conv_id", "ahead"]).select(
+            "conv_id", "turn", "parent_turn", F.concat("above", "path").alias("path"), F.col("further").alias("ahead")
         )
+        paths = paths.where("ahead IS NULL").unionByName(longer).checkpoint()
+        unfinished = paths.where("ahead IS NOT NULL")
     return paths.select("conv_id", "turn", "parent_turn", "path")
 
 
