@@ -61,12 +61,14 @@ def is_number(name: Column) -> Column:
     return name.rlike(_NUMBER_NAMES)
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: Column, written: Column | None = None) -> Column:
     """JSON type of a VARIANT: absent, null, object, array, string, integer, decimal, boolean.
 
-    'integer' is a number written without fraction or exponent.
+    'integer' is a number written without fraction or exponent.  A VARIANT drops
+    the fraction of 1500.0, so ``written`` gives the number's text where that matters.
     """
     name = type_name(value)
+    has_fraction = F.lit(False) if written is None else F.coalesce(written.rlike("[.eE]"), F.lit(False))
     return (
         F.when(is_absent(name), F.lit("absent"))
         .when(is_null(name), F.lit("null"))
@@ -74,7 +76,7 @@ def json_type(value: Column) -> Column:
         .when(is_array(name), F.lit("array"))
         .when(is_string(name), F.lit("string"))
         .when(is_boolean(name), F.lit("boolean"))
-        .when(name.rlike(_INTEGER_NAMES), F.lit("integer"))
+        .when(name.rlike(_INTEGER_NAMES) & ~has_fraction, F.lit("integer"))
         .otherwise(F.lit("decimal"))
     )
 

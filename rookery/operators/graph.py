@@ -7,9 +7,12 @@ changed labels, the largest rank change) decides when to stop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.operators.components import connected_components
 from rookery.session import checkpoint_root
 
 UNNAMED = ("unknown", "None")
@@ -23,44 +26,18 @@ def named_pairs(games: DataFrame) -> DataFrame:
     )
 
 
-def opponent_components(games: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Connected groups of players, labelled by their smallest username.
-
-    Minimum-label propagation with pointer jumping: each round a player takes the
-    smallest label among itself and its opponents, then the label of its label.
-    """
-    spark = games.sparkSession
-    checkpoint_root(spark)
-    pairs = named_pairs(games).select(F.col("white_username").alias("a"), F.col("black_username").alias("b"))
-    edges = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_iterations):
-        offered = edges.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
-        smallest = offered.unionByName(labels).groupBy("v").agg(F.min("label").alias("label"))
-        smallest = smallest.checkpoint()
-        hops = smallest.select(F.col("v").alias("label"), F.col("label").alias("hop"))
-        jumped = (
-            smallest.join(hops, "label", "left")
-            .select("v", F.least(F.col("label"), F.coalesce("hop", F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        previous = labels.select("v", F.col("label").alias("old"))
-        changed = jumped.join(previous, "v").where(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("username"), F.col("label").alias("component"), "component_size"
-    )
+def opponent_components(games: DataFrame) -> DataFrame:
+    """Connected groups of players, labelled by their smallest username."""
+    pairs = named_pairs(games).select("white_username", "black_username")
+    labels = connected_components(pairs, "white_username", "black_username")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("username"), "component", "component_size")
 
 
 def player_pagerank(
     games: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-5,
-    max_iterations: int = 300,
     checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank over loser → winner edges (weight: games), scores summing to 1.
@@ -98,7 +75,7 @@ def player_pagerank(
     ranks = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
     cached = []
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         # One pass over ranks per round (so the plan grows linearly): each node
         # keeps its own row and sends score × share along each outgoing link.
         joined = ranks.join(links, ranks["v"] == links["src"], "left")

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_CUTOFF = "2024-07-01 00:00:00"
 # Label index of each outcome (White's view).
+# A fit that needs more is reported as an error.
+MAX_ITERATIONS = 200
+
 LABELS = ["win", "draw", "loss"]
 
 
@@ -46,10 +49,12 @@ def outcome_model(games: DataFrame, cutoff: str = DEFAULT_CUTOFF, reg: float = 0
             VectorAssembler(
                 inputCols=["rating_diff", "white_rating", "black_rating", "tc_vec"], outputCol="features"
             ),
-            LogisticRegression(family="multinomial", regParam=reg, maxIter=200),
+            LogisticRegression(family="multinomial", regParam=reg, maxIter=MAX_ITERATIONS),
         ]
     )
     model = pipeline.fit(train)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the outcome model did not converge in {MAX_ITERATIONS} iterations")
     scored = model.transform(test).select("game_id", vector_to_array("probability").alias("p"))
     p = F.col("p")
     probs = [F.coalesce(F.try_element_at(p, F.lit(i + 1)), F.lit(0.0)) for i in range(len(LABELS))]

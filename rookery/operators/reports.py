@@ -111,7 +111,6 @@ def _wins(games: DataFrame, player: Column) -> DataFrame:
         F.when(white_is_player, F.col("black_rating")).otherwise(F.col("white_rating")).alias("opponent_rating"),
         "time_class",
         "end_time",
-        F.when(white_is_player & (F.col("outcome") == "win"), F.lit("white")).otherwise(F.lit("black")).alias("side"),
         F.lower(F.col("source_username")).alias("player"),
     )
 
@@ -147,9 +146,19 @@ def best_wins(games: DataFrame, username: str = "kestrel_maven", k: int = 10) ->
 
 
 def games_won_by_player(games: DataFrame, username: str = "kestrel_maven") -> DataFrame:
-    """Every game the player won, whoever fetched it, with side and opponent."""
-    return _wins(games, F.lit(username)).select(
-        "game_id", "side", "opponent_name", "opponent_rating", "time_class", "end_time"
+    """Every game the player won, whoever fetched it, with side and opponent.
+
+    The opponent is the other side, also where both names are the player's.
+    """
+    as_white = (F.lower("white_username") == username) & (F.col("outcome") == "win")
+    as_black = (F.lower("black_username") == username) & (F.col("outcome") == "loss")
+    return games.where(as_white | as_black).select(
+        "game_id",
+        F.when(as_white, F.lit("white")).otherwise(F.lit("black")).alias("side"),
+        F.when(as_white, F.col("black_username")).otherwise(F.col("white_username")).alias("opponent_name"),
+        F.when(as_white, F.col("black_rating")).otherwise(F.col("white_rating")).alias("opponent_rating"),
+        "time_class",
+        "end_time",
     )
 
 
@@ -205,7 +214,6 @@ TIME_CLASS_REPORT_PLAYER_VIEW_SQL = _time_class_sql(
 def _wins_sql(player: str, where: str) -> str:
     return f"""
 SELECT game_id,
-       CASE WHEN lower(white_username) = {player} AND outcome = 'win' THEN 'white' ELSE 'black' END AS side,
        CASE WHEN lower(white_username) = {player} THEN black_username ELSE white_username END AS opponent_name,
        CASE WHEN lower(white_username) = {player} THEN black_rating ELSE white_rating END AS opponent_rating,
        time_class, end_time, lower(source_username) AS player
@@ -215,9 +223,12 @@ WHERE {where} ((lower(white_username) = {player} AND outcome = 'win')
 """
 
 
-GAMES_WON_BY_PLAYER_SQL = f"""
-SELECT game_id, side, opponent_name, opponent_rating, time_class, end_time
-FROM ({_wins_sql("'kestrel_maven'", "")})
+GAMES_WON_BY_PLAYER_SQL = """
+SELECT game_id, 'white' AS side, black_username AS opponent_name, black_rating AS opponent_rating, time_class, end_time
+FROM games WHERE lower(white_username) = 'kestrel_maven' AND outcome = 'win'
+UNION ALL
+SELECT game_id, 'black', white_username, white_rating, time_class, end_time
+FROM games WHERE lower(black_username) = 'kestrel_maven' AND outcome = 'loss'
 """
 
 BEST_WINS_ALL_SQL = f"""

@@ -105,6 +105,10 @@ _FIELDS = {
 }
 
 
+# Times and time controls beyond this many seconds are read as this many: the
+# duration stays exact arithmetic and is still far outside the column's limit.
+MAX_SECONDS = 10**15
+
 # Fields whose JSON type decides a rule; the others only need their text.
 _TYPED = ["end", "start", "w", "b", "w_rating", "b_rating", "w_result", "b_result"]
 
@@ -124,6 +128,19 @@ def _rating(prefix: str) -> tuple[Column, Column]:
     return value, ok
 
 
+def _within_limit(value: Column, negative: Column) -> Column:
+    """``value`` cut to MAX_SECONDS either way; NULL stands for a number too large to hold."""
+    limit = F.lit(MAX_SECONDS).cast(DecimalType(38, 6))
+    return F.coalesce(F.greatest(F.least(value, limit), -limit), F.when(negative, -limit).otherwise(limit))
+
+
+def _written_text(name: str, absent: str) -> Column:
+    """Text of a field; a number keeps a fraction that the parsed value no longer shows (5.0)."""
+    text = json_text(F.col(name), absent)
+    whole_number = text.rlike(r"^-?[0-9]+$") & is_number(type_name(F.col(name)))
+    return F.when(whole_number, F.coalesce(F.get_json_object("payload", _FIELDS[name]), text)).otherwise(text)
+
+
 def check_games(raw: DataFrame, as_of=None, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Every raw row with its ``reject_reason`` (NULL when loadable) and typed fields.
 
@@ -140,10 +157,11 @@ def check_games(raw: DataFrame, as_of=None, extra: list[str] | tuple[str, ...] =
         F.col("game_id").alias("raw_game_id"),
         *LINEAGE,
         *extra,
+        "payload",
         F.try_parse_json(F.col("payload")).alias("_doc"),
     )
     fields = parsed.select(
-        *carried, *[field(F.col("_doc"), path).alias(name) for name, path in _FIELDS.items()]
+        *carried, "payload", *[field(F.col("_doc"), path).alias(name) for name, path in _FIELDS.items()]
     )
 
     # 2. Type names of the fields rules look at, texts of the others, numbers.
@@ -152,14 +170,17 @@ def check_games(raw: DataFrame, as_of=None, extra: list[str] | tuple[str, ...] =
         *_TYPED,
         *[type_name(F.col(name)).alias(f"t_{name}") for name in _TYPED],
         number(F.col("end")).alias("end_num"),
-        number(F.col("start")).alias("start_num"),
-        json_text(F.col("w_user"), "unknown").alias("w_user"),
-        json_text(F.col("b_user"), "unknown").alias("b_user"),
-        json_text(F.col("control"), "0").alias("control_text"),
-        json_text(F.col("url"), "").alias("doc_url"),
-        json_text(F.col("pgn"), "").alias("pgn"),
-        F.lower(json_text(F.col("tclass"), "blitz")).alias("time_class"),
-        json_text(F.col("rules"), "chess").alias("rules"),
+        F.when(
+            is_number(type_name(F.col("start"))),
+            _within_limit(number(F.col("start")), F.try_variant_get(F.col("start"), "$", "double") < 0),
+        ).alias("start_num"),
+        _written_text("w_user", "unknown").alias("w_user"),
+        _written_text("b_user", "unknown").alias("b_user"),
+        _written_text("control", "0").alias("control_text"),
+        _written_text("url", "").alias("doc_url"),
+        _written_text("pgn", "").alias("pgn"),
+        F.lower(_written_text("tclass", "blitz")).alias("time_class"),
+        _written_text("rules", "chess").alias("rules"),
     )
 
     # 3. Facts each rule needs.
@@ -211,7 +232,9 @@ def check_games(raw: DataFrame, as_of=None, extra: list[str] | tuple[str, ...] =
     has_plus = F.instr(control_text, "+") > 0
     base_text = F.substring_index(control_text, "+", 1)
     base_ok = base_text.rlike(INTEGER_TEXT)
-    base_seconds = F.regexp_extract(base_text, INTEGER_CAPTURE, 1).try_cast(DecimalType(38, 0))
+    base_seconds = _within_limit(
+        F.regexp_extract(base_text, INTEGER_CAPTURE, 1).try_cast(DecimalType(38, 0)), F.ltrim(base_text).startswith("-")
+    )
     end_num = F.col("end_num")
     reason = (
         F.when(F.col("end_missing"), F.lit("end_time_missing"))

@@ -11,7 +11,10 @@ anything uses them.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
+import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -30,16 +33,21 @@ RETRY_STATUSES = {429, 500, 502, 503, 504}
 
 
 def http_transport(user_agent: str = "rookery-archive-fetch/0.1", timeout: float = 30.0) -> Transport:
-    """GET with a User-Agent header and a timeout; returns (status, body text)."""
+    """GET with a User-Agent header and a timeout; returns (status, body text).
+
+    Characters that an address cannot hold are escaped.  A broken connection, or
+    a body that is not valid UTF-8, counts as a failed attempt without a body.
+    """
 
     def get(url: str) -> tuple[int, str | None]:
-        request = urllib.request.Request(url, headers={"User-Agent": user_agent})
+        address = urllib.parse.quote(url, safe=":/?&=%")
         try:
+            request = urllib.request.Request(address, headers={"User-Agent": user_agent})
             with urllib.request.urlopen(request, timeout=timeout) as reply:
-                return reply.status, reply.read().decode("utf-8", errors="replace")
+                return reply.status, reply.read().decode("utf-8")
         except urllib.error.HTTPError as error:
-            return error.code, error.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, TimeoutError):
+            return error.code, None
+        except (OSError, http.client.HTTPException, ValueError):
             return 503, None
 
     return get
@@ -51,11 +59,13 @@ def fetch_archives(
     base_url: str = DEFAULT_BASE_URL,
     max_attempts: int = 3,
     tasks: int = 8,
+    retry_wait: float = 30.0,
 ) -> DataFrame:
     """One reply row per attempt for every accepted request.
 
     response_id is request_seq × 100 + attempt, so a recomputed task gives the
-    same ids.  Refused requests (missing player, year or month) are not fetched.
+    same ids.  Attempts are ``retry_wait`` seconds apart, then twice as long each
+    time.  An error that the transport raises fails that attempt alone.  Refused requests (missing player, year or month) are not fetched.
     """
     todo = (
         archive_request_urls(requests, base_url)
@@ -69,7 +79,12 @@ def fetch_archives(
             rows = []
             for seq, url in zip(batch["request_seq"], batch["archive_url"]):
                 for attempt in range(1, max_attempts + 1):
-                    status, body = transport(url)
+                    if attempt > 1:
+                        time.sleep(retry_wait * 2 ** (attempt - 2))
+                    try:
+                        status, body = transport(url)
+                    except Exception:  # whatever a transport raises must not end the other requests
+                        status, body = 503, None
                     fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                     rows.append((int(seq) * 100 + attempt, int(seq), attempt, int(status), fetched_at, body))
                     if status not in RETRY_STATUSES:

@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 
 from rookery.sources.archives import deciding_responses
-from rookery.sources.fetch import fetch_archives, land_archives
+from rookery.sources.fetch import fetch_archives, http_transport, land_archives
 
 T = dt.datetime(2024, 12, 31)
 REQUESTS = "request_seq bigint, username string, year string, month string, requested_at timestamp_ntz"
@@ -40,7 +40,7 @@ def test_fetch_retries_and_lands(spark):
          (4, "di", "2024", "01", T), (5, "", "2024", "01", T)],
         REQUESTS,
     )
-    replies = fetch_archives(requests, transport, max_attempts=3, tasks=2)
+    replies = fetch_archives(requests, transport, max_attempts=3, tasks=2, retry_wait=0)
     landed = land_archives(spark, replies, tempfile.mkdtemp(prefix="rookery-landing-"))
     attempts = {}
     for r in landed.collect():
@@ -51,3 +51,19 @@ def test_fetch_retries_and_lands(spark):
     assert 5 not in attempts
     status = {r["request_seq"]: r["status"] for r in deciding_responses(landed, requests).collect()}
     assert status == {1: "ok", 2: "error", 3: "no_games", 4: "no_games", 5: "not_fetched"}
+
+
+def test_one_failing_request_leaves_the_others_alone(spark):
+    def transport(url):  # a made-up service whose connection breaks for one player
+        if "Bad Name" in url:
+            raise ConnectionResetError("lost")
+        return 200, '{"games":[]}'
+
+    rows = [(1, "Bad Name", "2024", "01", T), (2, "Good", "2024", "01", T)]
+    replies = fetch_archives(spark.createDataFrame(rows, REQUESTS), transport, max_attempts=2, retry_wait=0).collect()
+    assert sorted((r["request_seq"], r["attempt"], r["status"]) for r in replies) == [(1, 1, 503), (1, 2, 503), (2, 1, 200)]
+
+
+def test_names_are_escaped_and_errors_become_replies():
+    # Nothing listens on port 9 of this machine, so every attempt fails as a connection would.
+    assert http_transport(timeout=1)("http://127.0.0.1:9/player/a bé/2024") == (503, None)

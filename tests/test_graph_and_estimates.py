@@ -135,3 +135,12 @@ def test_outcome_model_beats_frequencies(games):
     majority = max(freq, key=freq.get)
     assert model_loss / len(test) <= base_loss / len(test) - 0.02
     assert hits >= sum(r["outcome"] == majority for r in test)
+
+
+def test_long_chain_is_one_component(spark):
+    # An invented chain of 1,000 players whose second-smallest name stands at the far end.
+    names = ["a000", *(f"p{(k * 617) % 1000:04d}" for k in range(998)), "a001"]
+    games = spark.createDataFrame(list(zip(names, names[1:])), "white_username string, black_username string")
+    found = opponent_components(games).collect()
+    assert len(found) == 1000
+    assert {(r["component"], r["component_size"]) for r in found} == {("a000", 1000)}

@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import pytest
 
-from rookery.operators.validate import check_games, typed_valid, validate_games, valid_games
+from rookery.operators.raw_audit import payload_field_profile
+from rookery.operators.validate import check_games, constraint_violations, typed_valid, valid_games, validate_games
 
 # A made-up game; each case below changes only what it names.
 BASE = {
@@ -160,3 +161,40 @@ def test_valid_plus_rejected_is_input(spark, data_dir):
     assert checked.count() == total
     assert valid_games(raw).count() + checked.where("reject_reason IS NOT NULL").count() == total
     assert typed_valid(check_games(raw)).count() == valid_games(raw).count()
+
+
+@pytest.mark.parametrize("digits", [20, 36, 38, 40])
+def test_time_controls_of_any_length(spark, digits):
+    valid = typed_valid(check_games(raw_frame(spark, [doc(time_control="9" * digits + "+2")])))
+    assert valid.first()["duration_minutes"] is None
+    assert [r["violation"] for r in constraint_violations(valid).collect()] == ["duration_out_of_range"]
+
+
+@pytest.mark.parametrize("start", ["1e28", "1e33", "1e300"])
+def test_start_times_of_any_size(spark, start):
+    text = json.dumps(doc(start_time=0)).replace('"start_time": 0', f'"start_time": {start}')
+    valid = typed_valid(check_games(raw_frame(spark, [text])))
+    assert [r["violation"] for r in constraint_violations(valid).collect()] == ["duration_out_of_range"]
+
+
+def test_numbers_keep_their_written_text(spark):
+    r = valid_games(raw_frame(spark, [doc(rules=5.0, time_class=7, white__username=12.50)])).first()
+    assert (r["rules"], r["time_class"], r["white_username"]) == ("5.0", "7", "12.5")
+
+
+def test_profile_tells_whole_numbers_from_fractions(spark):
+    found = payload_field_profile(raw_frame(spark, [doc(white__rating=1500.0, black__rating=1500)])).collect()
+    kinds = {r["field"]: r["json_type"] for r in found if r["documents"]}
+    assert (kinds["white.rating"], kinds["black.rating"]) == ("decimal", "integer")
+
+
+def test_opponent_is_the_other_side_when_names_agree(spark):
+    from rookery.operators.reports import games_won_by_player
+
+    rows = [("g", "ADA", "Ada", 1500, 1600, "blitz", dt.datetime(2024, 1, 1), "loss", "x")]
+    games = spark.createDataFrame(
+        rows,
+        "game_id string, white_username string, black_username string, white_rating int, black_rating int, "
+        "time_class string, end_time timestamp_ntz, outcome string, source_username string",
+    )
+    assert tuple(games_won_by_player(games, "ada").first())[:4] == ("g", "black", "ADA", 1500)
