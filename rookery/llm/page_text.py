@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.llm.storage import materialize
 from rookery.llm.url_rules import url_host
 
 _MARKUP = re.compile(
@@ -197,8 +198,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         return pa.array((main_text(page.as_py(), path.as_py()) for page, path in zip(pages, paths)), pa.string())
 
     rows = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
+    # Once written, the paths have a known size: if they are few, the pages need not move.
+    paths = materialize(host_paths(pages), "host-paths")
     return (
-        rows.join(host_paths(pages), "host", "left")
+        rows.join(paths, "host", "left")
         .select("page_id", "url", extract("html", "host_path").alias("text"))
         .withColumn("n_chars", F.length("text").cast("bigint"))
     )
