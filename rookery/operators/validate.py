@@ -138,7 +138,7 @@ def _written_text(name: str, absent: str) -> Column:
     """Text of a field; a number keeps a fraction that the parsed value no longer shows (5.0)."""
     text = json_text(F.col(name), absent)
     whole_number = text.rlike(r"^-?[0-9]+$") & is_number(type_name(F.col(name)))
-    return F.when(whole_number, F.coalesce(F.get_json_object("payload", _FIELDS[name]), text)).otherwise(text)
+    return F.when(whole_number, F.coalesce(F.get_json_object("_payload", _FIELDS[name]), text)).otherwise(text)
 
 
 def check_games(raw: DataFrame, as_of=None, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -157,11 +157,11 @@ def check_games(raw: DataFrame, as_of=None, extra: list[str] | tuple[str, ...] =
         F.col("game_id").alias("raw_game_id"),
         *LINEAGE,
         *extra,
-        "payload",
+        F.col("payload").alias("_payload"),
         F.try_parse_json(F.col("payload")).alias("_doc"),
     )
     fields = parsed.select(
-        *carried, "payload", *[field(F.col("_doc"), path).alias(name) for name, path in _FIELDS.items()]
+        *carried, "_payload", *[field(F.col("_doc"), path).alias(name) for name, path in _FIELDS.items()]
     )
 
     # 2. Type names of the fields rules look at, texts of the others, numbers.

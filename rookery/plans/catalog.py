@@ -9,8 +9,9 @@ checkpoint folder, in a new folder per run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rookery.operators import activity, games_load, matchups, players, raw_audit, reports, validate
+from rookery.operators import activity, game_records, games_load, matchups, players, raw_audit, reports, validate
 from rookery.plans import layers
 from rookery.plans.daily import read_result, run_daily_batch
 from rookery.session import configure, fresh_dir
@@ -344,6 +345,33 @@ def upset_wins(spark, root, min_gap: int = 200):
     return matchups.upset_wins(_t(spark, root, "games"), min_gap)
 
 
+def accuracy_summary(spark, root, as_of=DEFAULT_AS_OF):
+    """Each player's mean move accuracy over the loadable documents that record one."""
+    return game_records.accuracy_summary(_t(spark, root, "raw_games"), as_of)
+
+
+def tournament_games(spark, root, as_of=DEFAULT_AS_OF):
+    """Each player's results in every tournament that loadable documents link to."""
+    return game_records.tournament_games(_t(spark, root, "raw_games"), as_of)
+
+
+def rating_by_time_class_drift(spark, root, threshold: int = 100):
+    """Players whose ratings in different time classes lie far apart within one month."""
+    return game_records.rating_by_time_class_drift(_t(spark, root, "games"), threshold)
+
+
+def pgn_outcome_conflicts(spark, root):
+    """Typed games whose outcome contradicts the result in their own move record."""
+    return game_records.pgn_outcome_conflicts(_t(spark, root, "games"))
+
+
+def load_requested_slices(spark, root, as_of=DEFAULT_AS_OF):
+    """The games table after loading only the player-months that accepted requests name."""
+    slices = archives.archive_request_urls(_t(spark, root, "fetch_requests")).where("request_error IS NULL")
+    named = slices.select(F.col("username").alias("source_username"), "source_period").distinct()
+    return layers.validate_and_load_games(_t(spark, root, "raw_games"), _t(spark, root, "games"), as_of, named)
+
+
 def rating_gap_outcomes(spark, root):
     """White's result rates per 100-point rating-difference band."""
     return matchups.rating_gap_outcomes(_t(spark, root, "games"))

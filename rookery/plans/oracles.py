@@ -6,7 +6,7 @@ queries' default parameters.
 
 from __future__ import annotations
 
-from rookery.operators import activity, matchups, players, raw_audit, reports, validate
+from rookery.operators import activity, game_records, matchups, players, raw_audit, reports, validate
 from rookery.plans import layers
 from rookery.sources import archives
 
@@ -63,6 +63,8 @@ ORACLE_SQL: dict[str, str] = {
     "rules_variant_counts": activity.RULES_VARIANT_COUNTS_SQL,
     "head_to_head": matchups.HEAD_TO_HEAD_SQL,
     "opponent_strength": matchups.OPPONENT_STRENGTH_SQL,
+    "rating_by_time_class_drift": game_records.RATING_BY_TIME_CLASS_DRIFT_SQL,
+    "pgn_outcome_conflicts": game_records.PGN_OUTCOME_CONFLICTS_SQL,
     "upset_wins": matchups.UPSET_WINS_SQL,
     "rating_gap_outcomes": matchups.RATING_GAP_OUTCOMES_SQL,
     "implausible_durations": matchups.IMPLAUSIBLE_DURATIONS_SQL,
