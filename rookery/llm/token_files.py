@@ -14,7 +14,6 @@ the different ids as uint32, most frequent first; the control bytes; the data.
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
