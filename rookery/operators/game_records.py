@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions.json_fields import as_string, field, is_number, is_string, number, type_name
 from rookery.functions.outcomes import flip_outcome
 from rookery.operators.players import outcome_counts, player_sides
-from rookery.operators.validate import check_games
+from rookery.operators.validate import CHECKED_GAMES_SQL, check_games
 
 
 def _loadable(raw: DataFrame, as_of) -> DataFrame:
@@ -85,6 +85,76 @@ def pgn_outcome_conflicts(games: DataFrame) -> DataFrame:
     return games.select("game_id", "url", "outcome", meaning.alias("pgn_outcome")).where("outcome != pgn_outcome")
 
 
+def account_names(raw: DataFrame, as_of=None) -> DataFrame:
+    """Every name an account has played under, and which of them is its latest.
+
+    Documents name the account of each side by an address that stays the same
+    when the player changes names.
+    """
+
+    def side(name: str):
+        account = field(F.col("doc"), f"$.{name}.@id")
+        written = field(F.col("doc"), f"$.{name}.username")
+        named = written.isNotNull() & ~F.is_variant_null(written)
+        return F.struct(
+            F.when(is_string(type_name(account)) & named, as_string(account)).alias("account"),
+            F.col(f"{name}_username").alias("username"),
+        )
+
+    latest = Window.partitionBy("account").orderBy(F.desc("last_played"), F.desc("username"))
+    return (
+        _loadable(raw, as_of)
+        .select("end_time", F.inline(F.array(side("white"), side("black"))))
+        .where("account != ''")
+        .groupBy("account", "username")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.min("end_time").alias("first_played"),
+            F.max("end_time").alias("last_played"),
+        )
+        .withColumn("is_current", F.row_number().over(latest) == 1)
+    )
+
+
+def opening_explorer(games: DataFrame, depth: int = 6) -> DataFrame:
+    """Games and results after every sequence of up to ``depth`` first moves.
+
+    Variants of the game start from other positions and are left out.  Games are
+    counted by their first ``depth`` moves before shorter lines are derived, so
+    that only distinct openings multiply.
+    """
+    headers_end = F.instr("pgn", "\n\n")
+    record = F.when(headers_end > 0, F.substring("pgn", headers_end + 2, F.length("pgn")))
+    pieces = F.split(F.regexp_replace(record, r"\{[^}]*\}?", ""), r"\s+")
+    moves = F.filter(
+        F.transform(pieces, lambda piece: F.regexp_replace(piece, r"^[0-9]+\.+", "")),
+        lambda move: ~move.isin("", "1-0", "0-1", "1/2-1/2", "*"),
+    )
+    won, lost = F.col("outcome") == "win", F.col("outcome") == "loss"
+    openings = (
+        games.where(F.lower("rules") == "chess")
+        .select(F.slice(moves, 1, depth).alias("moves"), "outcome")
+        .groupBy("moves")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.count_if(won).alias("white_wins"),
+            F.count_if(lost).alias("black_wins"),
+        )
+        .where(F.size("moves") > 0)
+    )
+    games_, white, black = F.sum("games"), F.sum("white_wins"), F.sum("black_wins")
+    return (
+        openings.withColumn("plies", F.explode(F.sequence(F.lit(1), F.size("moves"))))
+        .groupBy(F.array_join(F.slice("moves", F.lit(1), F.col("plies")), " ").alias("line"), "plies")
+        .agg(
+            games_.alias("games"),
+            white.alias("white_wins"),
+            black.alias("black_wins"),
+            (games_ - white - black).alias("draws"),
+        )
+    )
+
+
 # Reference SQL (DuckDB, over views named like the tables) -----------------------
 
 RATING_BY_TIME_CLASS_DRIFT_SQL = """
@@ -113,3 +183,37 @@ m AS (
                       WHEN '[Result "1/2-1/2"]' THEN 'draw' END AS pgn_outcome FROM r)
 SELECT game_id, url, outcome, pgn_outcome FROM m WHERE outcome <> pgn_outcome
 """
+
+ACCOUNT_NAMES_SQL = f"""
+WITH checked AS ({CHECKED_GAMES_SQL}),
+sides AS (
+  SELECT payload, 'white' AS side, white_username AS username, end_time FROM checked WHERE reject_reason IS NULL
+  UNION ALL SELECT payload, 'black', black_username, end_time FROM checked WHERE reject_reason IS NULL),
+named AS (
+  SELECT json_extract_string(payload, '$.' || side || '."@id"') AS account, username, end_time FROM sides
+  WHERE json_type(payload, '$.' || side || '."@id"') = 'VARCHAR'
+    AND COALESCE(json_type(payload, '$.' || side || '.username'), 'NULL') <> 'NULL'),
+counted AS (
+  SELECT account, username, COUNT(*) AS games, MIN(end_time) AS first_played, MAX(end_time) AS last_played
+  FROM named WHERE account <> '' GROUP BY account, username)
+SELECT *, (last_played, username) = MAX((last_played, username)) OVER (PARTITION BY account) AS is_current
+FROM counted
+"""
+
+OPENING_EXPLORER_SQL = r"""
+WITH records AS (
+  SELECT outcome, regexp_replace(substr(pgn, instr(pgn, chr(10) || chr(10)) + 2), '\{[^}]*\}?', '', 'g') AS record
+  FROM games WHERE lower(rules) = 'chess' AND instr(pgn, chr(10) || chr(10)) > 0),
+played AS (
+  SELECT outcome, list_filter(
+           list_transform(string_split_regex(record, '\s+'), lambda x: regexp_replace(x, '^[0-9]+\.+', '')),
+           lambda x: x NOT IN ('', '1-0', '0-1', '1/2-1/2', '*')) AS moves
+  FROM records),
+lines AS (
+  SELECT array_to_string(moves[1:n], ' ') AS line, n AS plies, outcome
+  FROM played, range(1, 7) AS r(n) WHERE len(moves) >= n)
+SELECT line, plies, COUNT(*) AS games, COUNT(*) FILTER (WHERE outcome = 'win') AS white_wins,
+       COUNT(*) FILTER (WHERE outcome = 'loss') AS black_wins,
+       COUNT(*) FILTER (WHERE outcome IS NULL OR outcome NOT IN ('win', 'loss')) AS draws
+FROM lines GROUP BY line, plies
+"""

@@ -497,7 +497,8 @@ SELECT url AS raw_url, game_id AS raw_game_id, source_username, source_period, e
             WHEN t_bres = 'VARCHAR' AND lower(s_bres) = 'win' THEN 'loss' ELSE 'draw' END AS outcome,
        CASE WHEN start_positive THEN {sql_div_half_up("(end_num - start_num) * 1000000", "60000000", 2)}
             WHEN has_plus AND base_ok THEN {sql_div_half_up("base_seconds", "60", 2)}
-            ELSE 0 END AS duration_exact
+            ELSE 0 END AS duration_exact,
+       p AS payload
 FROM r
 """
 

@@ -57,6 +57,11 @@ def fetch_failure_report(spark, root):
     return archives.fetch_failure_report(_t(spark, root, "archive_responses"), _t(spark, root, "fetch_requests"))
 
 
+def fetch_schedule(spark, root):
+    """Per accepted request: fetch it now, try it again later, give it up, or nothing."""
+    return archives.fetch_schedule(_t(spark, root, "fetch_requests"), _t(spark, root, "archive_responses"))
+
+
 def duplicate_requests(spark, root):
     """Player-months asked for more than once."""
     return archives.duplicate_requests(_t(spark, root, "fetch_requests"))
@@ -355,6 +360,16 @@ def tournament_games(spark, root, as_of=DEFAULT_AS_OF):
     return game_records.tournament_games(_t(spark, root, "raw_games"), as_of)
 
 
+def account_names(spark, root, as_of=DEFAULT_AS_OF):
+    """The names each player account has used, to join records split over several names."""
+    return game_records.account_names(_t(spark, root, "raw_games"), as_of)
+
+
+def opening_explorer(spark, root, depth: int = 6):
+    """How many games followed each sequence of first moves, and how they ended."""
+    return game_records.opening_explorer(_t(spark, root, "games"), depth)
+
+
 def rating_by_time_class_drift(spark, root, threshold: int = 100):
     """Players whose ratings in different time classes lie far apart within one month."""
     return game_records.rating_by_time_class_drift(_t(spark, root, "games"), threshold)

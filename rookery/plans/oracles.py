@@ -23,6 +23,9 @@ ORACLE_SQL: dict[str, str] = {
     "duplicate_game_ids_in_slice": validate.DUPLICATE_GAME_IDS_IN_SLICE_SQL,
     "validate_and_load_games": validate.VALIDATE_AND_LOAD_GAMES_SQL,
     "archive_request_urls": archives.ARCHIVE_REQUEST_URLS_SQL,
+    "fetch_schedule": archives.FETCH_SCHEDULE_SQL,
+    "account_names": game_records.ACCOUNT_NAMES_SQL,
+    "opening_explorer": game_records.OPENING_EXPLORER_SQL,
     "duplicate_requests": archives.DUPLICATE_REQUESTS_SQL,
     "landing_duplicates": archives.LANDING_DUPLICATES_SQL,
     "deciding_responses": archives.DECIDING_RESPONSES_SQL,

@@ -17,11 +17,14 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def archive_request_urls(requests: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+def archive_request_urls(
+    requests: DataFrame, base_url: str = DEFAULT_BASE_URL, keep: list[str] | tuple[str, ...] = ()
+) -> DataFrame:
     """Check each request and build its period ('yyyy-MM') and archive address.
 
     Months shorter than two characters are left-padded with '0'; longer ones are
     kept.  Requests without a player, year or month get 'missing_parameter'.
+    ``keep`` names further columns to carry along.
     """
     month = F.col("month")
     padded = F.when(F.length(month) < 2, F.lpad(month, 2, "0")).otherwise(month)
@@ -37,6 +40,7 @@ def archive_request_urls(requests: DataFrame, base_url: str = DEFAULT_BASE_URL)
         F.when(~bad, period).alias("source_period"),
         F.when(~bad, url).alias("archive_url"),
         F.when(bad, F.lit("missing_parameter")).alias("request_error"),
+        *keep,
     )
 
 
@@ -182,6 +186,35 @@ def fetch_failure_report(responses: DataFrame, requests: DataFrame) -> DataFrame
     ).where(F.col("status").isin("invalid_request", "error", "not_fetched"))
 
 
+def fetch_schedule(
+    requests: DataFrame, responses: DataFrame, max_attempts: int = 3, wait: str = "5 minutes"
+) -> DataFrame:
+    """What to do next for every accepted request, and from when on.
+
+    A request without a reply is fetched; one that ended in an error is tried
+    again after ``wait`` until ``max_attempts`` are used up.
+    """
+    decided = decide(responses).select("request_seq", "status", "attempt", "fetched_at")
+    accepted = archive_request_urls(requests, keep=["requested_at"]).where(F.col("request_error").isNull())
+    status = F.col("status")
+    action = (
+        F.when(status.isNull(), F.lit("fetch"))
+        .when(status != "error", F.lit("done"))
+        .when(F.col("attempt") < max_attempts, F.lit("retry"))
+        .otherwise(F.lit("give_up"))
+    )
+    planned = accepted.join(decided, "request_seq", "left").withColumn("action", action)
+    fetch, retry = F.col("action") == "fetch", F.col("action") == "retry"
+    return planned.select(
+        "request_seq",
+        "action",
+        F.when(fetch, F.lit(1)).when(retry, F.col("attempt") + 1).alias("next_attempt"),
+        F.when(fetch, F.col("requested_at"))
+        .when(retry, F.col("fetched_at") + F.expr(f"INTERVAL {wait}"))
+        .alias("not_before"),
+    )
+
+
 def duplicate_requests(requests: DataFrame) -> DataFrame:
     """Player-months asked for more than once; the later reply overwrites the earlier."""
     return (
@@ -292,3 +325,17 @@ SELECT u.request_seq, u.username,
 FROM u JOIN d ON u.request_seq = d.request_seq LEFT JOIN a ON u.request_seq = a.request_seq
 WHERE u.request_error IS NOT NULL OR d.status IN ('error', 'not_fetched')
 """
+
+FETCH_SCHEDULE_SQL = f"""
+WITH u AS (SELECT DISTINCT request_seq FROM ({ARCHIVE_REQUEST_URLS_SQL}) WHERE request_error IS NULL),
+d AS (SELECT DISTINCT * FROM ({DECIDING_RESPONSES_SQL})),
+a AS (
+  SELECT q.request_seq, q.requested_at, d.attempt, d.fetched_at,
+         CASE WHEN d.status IN ('ok', 'no_games') THEN 'done' WHEN d.status = 'not_fetched' THEN 'fetch'
+              WHEN d.attempt < 3 THEN 'retry' ELSE 'give_up' END AS action
+  FROM fetch_requests q JOIN u ON q.request_seq = u.request_seq JOIN d ON q.request_seq = d.request_seq)
+SELECT request_seq, action,
+       CASE action WHEN 'fetch' THEN 1 WHEN 'retry' THEN attempt + 1 END AS next_attempt,
+       CASE action WHEN 'fetch' THEN requested_at WHEN 'retry' THEN fetched_at + INTERVAL 5 MINUTE END AS not_before
+FROM a
+"""

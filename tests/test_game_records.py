@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rookery.operators.game_records import accuracy_summary, tournament_games
+from rookery.operators.game_records import accuracy_summary, opening_explorer, tournament_games
 from tests.test_validation import doc, raw_frame
 
 
@@ -45,3 +45,22 @@ def test_only_requested_slices_are_checked(spark):
     assert requested_documents(raw, slices).count() == 1
     assert requested_documents(raw, slices.where("source_username = 'bo'")).count() == 0
     assert requested_documents(raw, None).count() == 1
+
+
+def test_openings_ignore_headers_comments_and_variants(spark):
+    games = spark.createDataFrame(
+        [
+            ("chess", 'h "1. a4"\n\n1. e4 {[%clk 1:00]} 1... e5 2. Nf3 1-0', "win"),
+            ("Chess", "h\n\n1. e4 c5 {never closed 2. Nf3", "loss"),
+            ("chess960", "h\n\n1. e4 e5", "win"),
+            ("chess", "1. e4 e5", "win"),
+            ("chess", None, "win"),
+            ("chess", "h\n\n*", "draw"),
+        ],
+        "rules string, pgn string, outcome string",
+    )
+    assert {tuple(r) for r in opening_explorer(games, 2).collect()} == {
+        ("e4", 1, 2, 1, 1, 0),
+        ("e4 e5", 2, 1, 1, 0, 0),
+        ("e4 c5", 2, 1, 0, 1, 0),
+    }
