@@ -522,6 +522,19 @@ def incremental_refresh_stream(spark, root, as_of=DEFAULT_AS_OF):
     return refresh.read_final(spark, final, "player_stats", stats)
 
 
+def incremental_refresh_slices(spark, root, as_of=DEFAULT_AS_OF):
+    """The layers kept current by a stream that reloads only the player-months of each window's replies."""
+    from rookery.streaming import refresh
+
+    out, ck = _stream_dirs(spark, "slice-refresh")
+    stats = _t(spark, root, "player_stats")
+    final = refresh.run_slice_refresh(
+        spark, _table_file(root, "archive_responses"), _t(spark, root, "fetch_requests"),
+        _t(spark, root, "raw_games"), _t(spark, root, "games"), stats, out, ck, as_of,
+    )
+    return refresh.read_final(spark, final, "player_stats", stats)
+
+
 def loaded_player_stats(spark, root, as_of=DEFAULT_AS_OF):
     """Load the raw layer into games, then compute every player's statistics."""
     new_games = layers.validate_and_load_games(_t(spark, root, "raw_games"), _t(spark, root, "games"), as_of)

@@ -80,6 +80,11 @@ def latest_snapshot(spark: SparkSession, table_root: str) -> tuple[int, str] | N
     return found[0] if found else None
 
 
+def snapshot_before(spark: SparkSession, table_root: str, version: int) -> str | None:
+    """Path of the newest committed snapshot older than ``version``, or None."""
+    return next((path for v, path in committed_snapshots(spark, table_root) if v < version), None)
+
+
 def read_snapshot(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a written snapshot of a stored table, columns in table order."""
     schema = TABLES[name]

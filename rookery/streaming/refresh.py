@@ -2,14 +2,20 @@
 
 Replies are read as a stream of files.  Each micro-batch is first landed as
 received (the durable log of consumed replies).  Only the batch's requests are
-decided again; the raw-layer stream then rebuilds just the urls those requests
-can change, while the full refresh rebuilds the layers from the starting state
-and all decided replies with the same operators as the batch run.  Every layer
-is written as snapshot number ``batch_id``.  The result
-therefore equals the batch run over the same replies whatever the arrival order
-or micro-batch split; a request is decided by its highest attempt among all
-replies seen so far, so a late reply for an earlier request cannot override a
-later one.  A replayed batch finds its snapshots committed and does nothing.
+decided again, and only what they can change is rebuilt: the urls of their
+documents, the player-months that hold these urls, the game ids of those
+player-months and the players of those games.  Everything else is carried from
+the previous batch.  What is rebuilt starts from the starting tables and all
+decided replies, with the same operators as the batch run, so the result equals
+the batch run over the same replies whatever the arrival order or micro-batch
+split.  A request is decided by its highest attempt among all replies seen so
+far, so a late reply for an earlier request cannot override a later one.
+
+Every layer is written as snapshot number ``batch_id``.  A replayed batch finds
+its snapshots committed and does nothing.
+
+``refresh_slices_batch`` is the variant for replies that arrive in order: each
+six-hour window is one daily run on the layers the window before it left.
 """
 
 from __future__ import annotations
@@ -17,18 +23,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookery.operators.games_load import SLICE, blocked_slices, loadable_rows, upsert_games
+from rookery.operators.players import player_stats_from_games, upsert_player_stats
 from rookery.operators.raw_merge import merge_raw
+from rookery.operators.validate import check_games, rejected_games, typed_valid
 from rookery.plans.daily import run_daily_batch
-from rookery.plans.layers import extract_to_raw
+from rookery.plans.layers import extract_to_raw, loaded_slices, request_metrics, requested_documents
 from rookery.schemas import TABLES
-from rookery.sources.archives import decide, incoming_documents
-from rookery.sources.tables import committed_snapshots, latest_snapshot, read_snapshot, write_snapshot
+from rookery.session import checkpoint_root
+from rookery.sources.archives import decide, incoming_documents, missing_url_games, request_slices
+from rookery.sources.tables import (
+    committed_snapshots,
+    latest_snapshot,
+    read_snapshot,
+    snapshot_before,
+    write_snapshot,
+)
 from rookery.streaming.common import has_version, read_stream, run_available, start
 
+# Layers that a full refresh carries from batch to batch, the last one written last.
+CARRIED = ["url_quarantine", "checked_games", "blocked_slices", "games", "player_stats"]
+
+WINDOW_SECONDS = 6 * 3600
+# Snapshot numbers set aside for the windows of one micro-batch.
+WINDOWS_PER_BATCH = 1_000_000
+
+
+def _land(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, DataFrame]:
+    """The replies of this batch and of all batches so far, from the written log."""
+    log = f"{root}/landed_responses"
+    if not has_version(spark, log, batch_id):
+        write_snapshot(batch, log, batch_id)
+    landed = committed_snapshots(spark, log)
+    reader = spark.read.schema(TABLES["archive_responses"])
+    return reader.parquet(dict(landed)[batch_id]), reader.parquet(*(path for _, path in landed))
+
 
-def _landed(spark: SparkSession, landed_root: str) -> DataFrame:
-    paths = [path for _, path in committed_snapshots(spark, landed_root)]
-    return spark.read.schema(TABLES["archive_responses"]).parquet(*paths)
+def _replace(previous: DataFrame, keys: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """``previous`` with the rows of ``keys`` replaced by ``rebuilt``."""
+    return previous.join(keys, keys.columns, "left_anti").select(*previous.columns).unionByName(rebuilt)
+
+
+def _players(games: DataFrame) -> DataFrame:
+    return games.select(F.explode(F.array("white_username", "black_username")).alias("username"))
 
 
 def refresh_batch(
@@ -42,75 +79,154 @@ def refresh_batch(
     out_root: str,
     as_of=None,
 ) -> None:
-    """Land one micro-batch and rebuild the layers; ``games=None`` stops after the raw layer."""
+    """Land one micro-batch and refresh the layers; ``games=None`` stops after the raw layer."""
     root = out_root.rstrip("/")
-    last = f"{root}/player_stats" if games is not None else f"{root}/raw_games"
-    if has_version(spark, last, batch_id):
+    carried = ["decided_responses", "raw_games", *(CARRIED if games is not None else [])]
+    if has_version(spark, f"{root}/{carried[-1]}", batch_id):
+        return
+    checkpoint_root(spark)
+    arrived, responses = _land(spark, batch, batch_id, root)
+    earlier = {name: snapshot_before(spark, f"{root}/{name}", batch_id) for name in carried}
+
+    def store(name: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        path = write_snapshot(rows, f"{root}/{name}", batch_id, partition_by)
+        return read_snapshot(spark, path, name) if name in TABLES else spark.read.schema(rows.schema).parquet(path)
+
+    if None in earlier.values():
+        if games is not None:
+            run_daily_batch(spark, requests, responses, raw, games, stats, root, as_of, version=batch_id, land=False)
+            return
+        decided = store("decided_responses", decide(responses))
+        store("raw_games", extract_to_raw(requests, responses, raw, as_of, decided), ["source_period"])
         return
-    if not has_version(spark, f"{root}/landed_responses", batch_id):
-        write_snapshot(batch, f"{root}/landed_responses", batch_id)
-    responses = _landed(spark, f"{root}/landed_responses")
 
-    decided = _decided(spark, batch, batch_id, responses, root)
+    previous = {
+        name: read_snapshot(spark, path, name) if name in TABLES else spark.read.parquet(path)
+        for name, path in earlier.items()
+    }
+    touched = arrived.select("request_seq").distinct()
+    redecided = decide(responses.join(touched, "request_seq", "left_semi"))
+    decided = store("decided_responses", _replace(previous["decided_responses"], touched, redecided))
+
+    # Urls in the previous or the new documents of the batch's requests.
+    both = [
+        incoming_documents(responses, requests, replies.join(touched, "request_seq", "left_semi")).select("url")
+        for replies in (previous["decided_responses"], decided)
+    ]
+    urls = both[0].unionByName(both[1]).where(F.col("url").isNotNull()).distinct().checkpoint()
+    documents = incoming_documents(responses, requests, decided).join(urls, "url", "left_semi").checkpoint()
+    merged = merge_raw(raw.join(urls, "url", "left_semi"), documents, as_of)
+    new_raw = store("raw_games", _replace(previous["raw_games"], urls, merged), ["source_period"])
     if games is None:
-        _upsert_raw(spark, batch, batch_id, requests, responses, raw, decided, root, as_of)
         return
-    run_daily_batch(
-        spark, requests, responses, raw, games, stats, root, as_of, version=batch_id, land=False, decided=decided
+
+    touched_decided = decided.join(touched, "request_seq", "left_semi")
+    store(
+        "url_quarantine",
+        _replace(previous["url_quarantine"], touched, missing_url_games(responses, requests, touched_decided)),
+    )
+    # Player-months that held or hold such a url, or that the batch's requests name.
+    slices = (
+        previous["raw_games"].join(urls, "url", "left_semi").select(*SLICE)
+        .unionByName(new_raw.join(urls, "url", "left_semi").select(*SLICE))
+        .unionByName(request_slices(requests.join(touched, "request_seq", "left_semi")))
+        .distinct()
+        .checkpoint()
+    )
+    wanted = loaded_slices(requests, responses, decided).join(slices, SLICE, "left_semi")
+    checked = store(
+        "checked_games",
+        _replace(previous["checked_games"], slices, check_games(requested_documents(new_raw, wanted), as_of)),
     )
+    valid = typed_valid(checked)
+    changed = valid.join(slices, SLICE, "left_semi")
+    blocked = store("blocked_slices", _replace(previous["blocked_slices"], slices, blocked_slices(changed)))
+    store("rejects", rejected_games(checked))
+    store("run_metrics", request_metrics(requests, responses, checked, decided))
 
+    game_ids = (
+        typed_valid(previous["checked_games"]).join(slices, SLICE, "left_semi").select("game_id")
+        .unionByName(changed.select("game_id"))
+        .distinct()
+        .checkpoint()
+    )
+    fresh = loadable_rows(valid.join(game_ids, "game_id", "left_semi"), blocked)
+    reloaded = upsert_games(games.join(game_ids, "game_id", "left_semi"), fresh, as_of)
+    new_games = store("games", _replace(previous["games"], game_ids, reloaded))
 
-def _earlier(spark: SparkSession, table_root: str, batch_id: int) -> str | None:
-    found = [path for version, path in committed_snapshots(spark, table_root) if version < batch_id]
-    return found[0] if found else None
+    names = (
+        _players(previous["games"].join(game_ids, "game_id", "left_semi"))
+        .unionByName(_players(new_games.join(game_ids, "game_id", "left_semi")))
+        .distinct()
+        .checkpoint()
+    )
+    recomputed = player_stats_from_games(new_games, as_of).join(names, "username", "left_semi")
+    rebuilt = upsert_player_stats(stats.join(names, "username", "left_semi"), recomputed)
+    store("player_stats", _replace(previous["player_stats"], names, rebuilt))
 
 
-def _upsert_raw(spark, batch, batch_id, requests, responses, raw, decided, root, as_of) -> None:
-    """Write the raw layer after this batch, rebuilding only the urls it can change.
+def refresh_slices_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    requests: DataFrame,
+    raw: DataFrame,
+    games: DataFrame,
+    stats: DataFrame,
+    out_root: str,
+    as_of=None,
+) -> None:
+    """Apply the windows of one micro-batch in order, each reloading only its requests' player-months.
 
-    Only requests with a reply in the batch can change their decision, so only
-    urls in their previous or new documents can change.  Those urls are merged
-    again from the starting raw layer and every current document of theirs; all
-    other rows are carried from the previous batch's raw layer.
+    A window's requests are decided over all replies up to its end.  A game id
+    loaded before is replaced by a later window.  Input files should hold whole
+    windows: a window that continues in a later micro-batch is applied again with
+    the replies that are new.  Replies without a time come first.
     """
-    previous_decided = _earlier(spark, f"{root}/decided_responses", batch_id)
-    previous_raw = _earlier(spark, f"{root}/raw_games", batch_id)
-    decided_path = write_snapshot(decided, f"{root}/decided_responses", batch_id)
-    decided = spark.read.parquet(decided_path)
-    if previous_decided is None or previous_raw is None:
-        merged = extract_to_raw(requests, responses, raw, as_of, decided)
-    else:
-        touched = batch.select("request_seq").distinct()
-        before = spark.read.parquet(previous_decided).join(touched, "request_seq", "left_semi")
-        after = decided.join(touched, "request_seq", "left_semi")
-        urls = (
-            incoming_documents(responses, requests, before)
-            .select("url")
-            .unionByName(incoming_documents(responses, requests, after).select("url"))
-            .where(F.col("url").isNotNull())
-            .distinct()
+    root = out_root.rstrip("/")
+    arrived, responses = _land(spark, batch, batch_id, root)
+    window = F.coalesce(F.floor(F.unix_seconds(F.col("fetched_at").cast("timestamp")) / WINDOW_SECONDS), F.lit(0))
+    found = sorted(row[0] for row in arrived.select(window).distinct().collect())
+    start_tables = {"raw_games": raw, "games": games, "player_stats": stats}
+    for version, number in enumerate(found, batch_id * WINDOWS_PER_BATCH):
+        if has_version(spark, f"{root}/player_stats", version):
+            continue
+        paths = {name: snapshot_before(spark, f"{root}/{name}", version) for name in start_tables}
+        current = [
+            start_tables[name] if path is None else read_snapshot(spark, path, name) for name, path in paths.items()
+        ]
+        named = arrived.where(window == number).select("request_seq").distinct()
+        run_daily_batch(
+            spark,
+            requests.join(named, "request_seq", "left_semi"),
+            responses.where(window <= number).join(named, "request_seq", "left_semi"),
+            *current,
+            root,
+            as_of,
+            version=version,
+            land=False,
         )
-        documents = incoming_documents(responses, requests, decided).join(urls, "url", "left_semi")
-        rebuilt = merge_raw(raw.join(urls, "url", "left_semi"), documents, as_of)
-        carried = read_snapshot(spark, previous_raw, "raw_games").join(urls, "url", "left_anti")
-        merged = carried.unionByName(rebuilt)
-    write_snapshot(merged, f"{root}/raw_games", batch_id, ["source_period"])
 
 
-def _decided(spark: SparkSession, batch: DataFrame, batch_id: int, responses: DataFrame, root: str) -> DataFrame:
-    """Deciding replies after this batch.
+def run_slice_refresh(
+    spark: SparkSession,
+    responses_path: str,
+    requests: DataFrame,
+    raw: DataFrame,
+    games: DataFrame,
+    stats: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    as_of=None,
+) -> str:
+    """Drain the landed replies available now, window by window; returns the statistics folder."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        refresh_slices_batch(spark, batch, batch_id, requests, raw, games, stats, out_root, as_of)
 
-    Only requests with a reply in this batch can change their decision, so the
-    decisions written by the previous batch are kept for all other requests and
-    only the batch's requests are decided again, from all of their replies.
-    """
-    earlier = [path for version, path in committed_snapshots(spark, f"{root}/decided_responses") if version < batch_id]
-    touched = batch.select("request_seq").distinct()
-    redecided = decide(responses.join(touched, "request_seq", "left_semi"))
-    if not earlier:
-        return decide(responses)
-    kept = spark.read.parquet(earlier[0]).join(touched, "request_seq", "left_anti")
-    return kept.unionByName(redecided)
+    stream = read_stream(spark, responses_path, "archive_responses")
+    run_available(stream.writeStream.foreachBatch(sink), checkpoint)
+    return f"{out_root.rstrip('/')}/player_stats"
 
 
 def run_refresh(

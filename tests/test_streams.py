@@ -181,3 +181,25 @@ def test_continuous_refresh_matches_daily_batch(spark, data_dir, work):
     batch = run_daily_batch(spark, t("fetch_requests"), t("archive_responses"), t("raw_games"), t("games"),
                             t("player_stats"), f"{work}/cont_daily")
     assert rows_of(streamed.collect()) == rows_of(read_result(spark, batch.player_stats, "player_stats").collect())
+
+
+def test_slice_refresh_applies_windows_in_order(spark, data_dir, work):
+    from rookery.plans.layers import load_player_stats, loaded_slices, validate_and_load_games
+
+    root = f"{data_dir}/sf0.001"
+    t = lambda name: read_table(spark, root, name)
+    requests, responses = t("fetch_requests"), t("archive_responses")
+    final = refresh.run_slice_refresh(spark, f"{root}/archive_responses.parquet", requests, t("raw_games"), t("games"),
+                                      t("player_stats"), f"{work}/slices", f"{work}/slices_ck")
+    streamed = refresh.read_final(spark, final, "player_stats", t("player_stats"))
+
+    raw, games, stats = t("raw_games"), t("games"), t("player_stats")
+    day = "2024-12-31"
+    for start, end in [("00:00", "06:00"), ("06:00", "12:00"), ("12:00", "18:00"), ("18:00", "23:59:59.999999")]:
+        in_window = responses.where(f"fetched_at >= '{day} {start}' AND fetched_at < '{day} {end}'")
+        named = requests.join(in_window.select("request_seq"), "request_seq", "left_semi")
+        seen = responses.where(f"fetched_at < '{day} {end}'").join(named.select("request_seq"), "request_seq", "left_semi")
+        raw = extract_to_raw(named, seen, raw).checkpoint()
+        games = validate_and_load_games(raw, games, slices=loaded_slices(named, seen)).checkpoint()
+        stats = load_player_stats(games, stats).checkpoint()
+    assert rows_of(streamed.collect()) == rows_of(stats.collect())
