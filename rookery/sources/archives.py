@@ -53,7 +53,12 @@ def accepted_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def decide(responses: DataFrame) -> DataFrame:
+# A VARIANT holds 128 MiB and can take several times the space of its text.
+# Bodies above this size are cut into their games before these are parsed.
+LARGE_BODY = 16 * 2**20
+
+
+def decide(responses: DataFrame, large_body: int = LARGE_BODY) -> DataFrame:
     """The deciding reply of every request that has one, classified, with its games.
 
     Columns: request_seq, response_id, attempt, http_status, fetched_at, status,
@@ -66,15 +71,19 @@ def decide(responses: DataFrame) -> DataFrame:
         ).alias("r")
     )
     body = F.col("r.body")
-    doc = F.try_parse_json(body)
+    large = F.octet_length(body) > large_body
+    doc = F.try_parse_json(F.when(~large, body))
+    cut = F.from_json(F.when(large, body), "games array<string>, _corrupt_record string")
+    games = F.transform(cut["games"], lambda game: F.try_parse_json(F.coalesce(game, F.lit("null"))))
+    is_json = F.when(large, cut["_corrupt_record"].isNull()).otherwise(doc.isNotNull())
     parsed = best.select(
         "request_seq",
         F.col("r.response_id").alias("response_id"),
         F.col("r.attempt").alias("attempt"),
         F.col("r.status").alias("http_status"),
         F.col("r.fetched_at").alias("fetched_at"),
-        (doc.isNotNull() & body.rlike(r"^\s*\{")).alias("_is_object"),
-        F.try_variant_get(doc, "$.games", "array<variant>").alias("_games"),
+        (is_json & body.rlike(r"^\s*\{")).alias("_is_object"),
+        F.coalesce(F.try_variant_get(doc, "$.games", "array<variant>"), games).alias("_games"),
     )
     count = F.coalesce(F.array_size("_games"), F.lit(0))
     status = (
@@ -231,7 +240,8 @@ def duplicate_requests(requests: DataFrame) -> DataFrame:
 
 def landing_duplicates(responses: DataFrame) -> DataFrame:
     """Replies landed more than once, and whether all copies are identical."""
-    everything = F.struct(*responses.columns)
+    # Bodies are compared by their digest, so that they need not be shuffled.
+    everything = F.struct(*(F.sha2(c, 256) if c == "body" else F.col(c) for c in responses.columns))
     return (
         responses.groupBy("response_id")
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(everything).alias("_versions"))

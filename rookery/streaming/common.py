@@ -8,8 +8,6 @@ or double-count input.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.schemas import TABLES
@@ -39,15 +37,14 @@ def has_version(spark: SparkSession, table_root: str, version: int) -> bool:
     return any(v == version for v, _ in committed_snapshots(spark, table_root))
 
 
-def snapshot_sink(table_root: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+def snapshot_sink(table_root: str):
     """foreachBatch function writing each micro-batch result as snapshot ``batch_id``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if has_version(spark, table_root, batch_id):
             return
-        out = transform(batch) if transform else batch
-        write_snapshot(out, table_root, batch_id)
+        write_snapshot(batch, table_root, batch_id)
 
     return sink
 

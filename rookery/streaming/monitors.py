@@ -7,21 +7,15 @@ equals the batch query over the same rows whatever the arrival order.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DecimalType, IntegerType
 
-from rookery.functions.numeric import div_half_up
+from rookery.operators.players import player_stats_from_games
 from rookery.operators.validate import check_games, typed_valid
 from rookery.schemas import PLAYER_STATS_COLUMNS
-from rookery.sources.tables import latest_snapshot
-from rookery.streaming.common import read_stream, run_available, snapshot_sink, start
-from rookery.timeutil import as_of_lit
+from rookery.session import checkpoint_root
+from rookery.sources.tables import empty_table, latest_snapshot, read_snapshot, snapshot_before, write_snapshot
+from rookery.streaming.common import has_version, read_stream, run_available, snapshot_sink, start
 
 
 def reject_counts(raw_stream: DataFrame, as_of=None) -> DataFrame:
@@ -42,99 +36,75 @@ def hourly_counts(raw_stream: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-# State per game id: the current version and what it adds to its players' sums.
-_VERSION_STATE = (
-    "ts long, url string, white string, black string, white_rating long, black_rating long, "
-    "outcome string, cents long"
-)
-_VERSION_COLUMNS = ["ts", "url", "white", "black", "white_rating", "black_rating", "outcome", "cents"]
-_DELTA = "username string, sign long, rating long, outcome string, cents long"
-_FLIP = {"win": "loss", "loss": "win"}
-
-
-def _sides(version: tuple, sign: int) -> list[tuple]:
-    _, _, white, black, white_rating, black_rating, outcome, cents = version
-    return [
-        (white, sign, white_rating, outcome, cents),
-        (black, sign, black_rating, _FLIP.get(outcome, "draw"), cents),
-    ]
-
-
-def _fold_versions(key, batches, state):
-    """Keep the newest version of one game (latest extraction, then greatest url);
-    when it changes, retract the old version's sides and add the new one's."""
-    current = tuple(state.get) if state.exists else None
-    best = current
-    for pdf in batches:
-        for row in pdf[_VERSION_COLUMNS].astype(object).values.tolist():
-            if best is None or (row[0], row[1]) > (best[0], best[1]):
-                best = tuple(row)
-    if best is None or best == current:
+# What the statistics need of a game's current version.
+_VERSION = [
+    "game_id",
+    "extraction_timestamp",
+    "url",
+    "white_username",
+    "black_username",
+    "white_rating",
+    "black_rating",
+    "outcome",
+    "duration_minutes",
+]
+
+
+def _names(versions: DataFrame) -> DataFrame:
+    return versions.select(F.explode(F.array("white_username", "black_username")).alias("username"))
+
+
+def refresh_player_stats(batch: DataFrame, batch_id: int, sink_root: str, as_of=None) -> None:
+    """Fold one micro-batch of raw documents into the per-player statistics.
+
+    The current version of every game (latest extraction, then greatest url) is
+    kept as a table beside the statistics.  Only players of games whose version
+    changed are counted again; the others are carried over.  Players left
+    without games drop out.
+    """
+    spark = batch.sparkSession
+    root = sink_root.rstrip("/")
+    if has_version(spark, root, batch_id):
         return
-    rows = (_sides(current, -1) if current is not None else []) + _sides(best, 1)
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["username", "sign", "rating", "outcome", "cents"])
-
-
-# The state function runs in Python workers; ship this module's code with it so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def player_stat_sums(raw_stream: DataFrame, as_of=None) -> DataFrame:
-    """Running per-player sums over the current version of every loadable game."""
-    valid = typed_valid(check_games(raw_stream, as_of)).select(
-        "game_id",
-        F.unix_micros(F.col("extraction_timestamp").cast("timestamp")).alias("ts"),
-        "url",
-        F.col("white_username").alias("white"),
-        F.col("black_username").alias("black"),
-        "white_rating",
-        "black_rating",
-        "outcome",
-        (F.col("duration_minutes") * 100).cast("long").alias("cents"),
+    checkpoint_root(spark)
+    order = F.struct("extraction_timestamp", "url")
+    whole = F.struct(*_VERSION)
+    arrived = (
+        typed_valid(check_games(batch, as_of))
+        .groupBy("game_id")
+        .agg(F.max_by(whole, order).alias("version"))
+        .select("version.*")
+        .checkpoint()
     )
-    deltas = valid.groupBy("game_id").applyInPandasWithState(
-        _fold_versions, _DELTA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout
+    stored = snapshot_before(spark, f"{root}/versions", batch_id)
+    earlier = spark.read.parquet(stored) if stored else arrived.limit(0)
+    replaced = earlier.join(arrived.select("game_id"), "game_id", "left_semi").select(*_VERSION)
+    newest = (
+        replaced.unionByName(arrived).groupBy("game_id").agg(F.max_by(whole, order).alias("version")).select("version.*")
     )
-    sign = F.col("sign")
-    nonzero = F.col("cents") != 0
-    return deltas.groupBy("username").agg(
-        F.sum(sign).alias("n"),
-        F.sum(sign * F.col("rating")).alias("rating_sum"),
-        F.sum(F.when(F.col("outcome") == "win", sign).otherwise(0)).alias("wins"),
-        F.sum(F.when(F.col("outcome") == "loss", sign).otherwise(0)).alias("losses"),
-        F.sum(F.when(F.col("outcome") == "draw", sign).otherwise(0)).alias("draws"),
-        F.sum(F.when(nonzero, sign * F.col("cents")).otherwise(0)).alias("cents_sum"),
-        F.sum(F.when(nonzero, sign).otherwise(0)).alias("cents_n"),
+    kept = earlier.join(arrived.select("game_id"), "game_id", "left_anti").select(*_VERSION)
+    versions = spark.read.parquet(write_snapshot(kept.unionByName(newest), f"{root}/versions", batch_id))
+
+    fresh = player_stats_from_games(versions, as_of)
+    counted = snapshot_before(spark, root, batch_id)
+    if counted:
+        changed = _names(replaced).unionByName(_names(arrived)).distinct().checkpoint()
+        carried = spark.read.parquet(counted).join(changed, "username", "left_anti")
+        fresh = carried.select(*PLAYER_STATS_COLUMNS).unionByName(fresh.join(changed, "username", "left_semi"))
+    write_snapshot(fresh, root, batch_id)
+
+
+def _player_stats_writer(raw_stream: DataFrame, sink_root: str, as_of=None):
+    return raw_stream.writeStream.foreachBatch(
+        lambda batch, batch_id: refresh_player_stats(batch, batch_id, sink_root, as_of)
     )
 
 
-def stats_from_sums(sums: DataFrame, as_of=None) -> DataFrame:
-    """Player statistics from running sums; players left without games drop out."""
-    n = F.col("n")
-    return sums.where(n > 0).select(
-        "username",
-        n.cast(IntegerType()).alias("total_games"),
-        div_half_up(F.col("rating_sum"), n, 2).try_cast(DecimalType(10, 2)).alias("avg_rating"),
-        div_half_up(F.col("wins"), n, 4).cast(DecimalType(5, 4)).alias("win_rate"),
-        div_half_up(F.col("losses"), n, 4).cast(DecimalType(5, 4)).alias("loss_rate"),
-        div_half_up(F.col("draws"), n, 4).cast(DecimalType(5, 4)).alias("draw_rate"),
-        F.coalesce(div_half_up(F.col("cents_sum"), F.col("cents_n") * 100, 2), F.lit(0))
-        .try_cast(DecimalType(10, 2))
-        .alias("avg_duration_minutes"),
-        as_of_lit(as_of).alias("last_updated"),
-    ).select(*PLAYER_STATS_COLUMNS)
-
-
-def _run(spark: SparkSession, aggregated: DataFrame, sink_root: str, checkpoint: str, transform=None) -> DataFrame:
-    writer = aggregated.writeStream.outputMode("complete").foreachBatch(snapshot_sink(sink_root, transform))
+def _run(spark: SparkSession, aggregated: DataFrame, sink_root: str, checkpoint: str) -> DataFrame:
+    writer = aggregated.writeStream.outputMode("complete").foreachBatch(snapshot_sink(sink_root))
     run_available(writer, checkpoint)
     found = latest_snapshot(spark, sink_root)
-    if found is None:
-        empty = spark.createDataFrame([], aggregated.schema)
-        return transform(empty) if transform else empty
-    return spark.read.parquet(found[1])
+    return spark.createDataFrame([], aggregated.schema) if found is None else spark.read.parquet(found[1])
 
 
 def run_reject_monitor(spark, raw_path, sink_root, checkpoint, as_of=None, max_files_per_trigger=None):
@@ -152,8 +122,9 @@ def run_hourly_counts(spark, raw_path, sink_root, checkpoint, as_of=None, max_fi
 def run_player_stats(spark, raw_path, sink_root, checkpoint, as_of=None, max_files_per_trigger=None):
     """Drain the raw layer's available files into per-player statistics."""
     stream = read_stream(spark, raw_path, "raw_games", max_files_per_trigger)
-    sums = player_stat_sums(stream, as_of)
-    return _run(spark, sums, sink_root, checkpoint, lambda batch: stats_from_sums(batch, as_of))
+    run_available(_player_stats_writer(stream, sink_root, as_of), checkpoint)
+    found = latest_snapshot(spark, sink_root)
+    return empty_table(spark, "player_stats") if found is None else read_snapshot(spark, found[1], "player_stats")
 
 
 def start_monitor(
@@ -172,18 +143,13 @@ def start_monitor(
     ``rookery.sources.tables.latest_snapshot``.
     """
     stream = read_stream(spark, raw_path, "raw_games")
-    transform = None
+    if kind == "player_stats":
+        return start(_player_stats_writer(stream, sink_root, as_of), checkpoint, processing_time)
     if kind == "rejects":
         aggregated = reject_counts(stream, as_of)
     elif kind == "hourly":
         aggregated = hourly_counts(stream, as_of)
-    elif kind == "player_stats":
-        aggregated = player_stat_sums(stream, as_of)
-
-        def transform(batch):
-            return stats_from_sums(batch, as_of)
-
     else:
         raise ValueError(f"unknown view {kind!r}")
-    writer = aggregated.writeStream.outputMode("complete").foreachBatch(snapshot_sink(sink_root, transform))
+    writer = aggregated.writeStream.outputMode("complete").foreachBatch(snapshot_sink(sink_root))
     return start(writer, checkpoint, processing_time)

@@ -5,14 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from rookery.sources.archives import (
+    LARGE_BODY,
     archive_request_urls,
+    decide,
     deciding_responses,
     explode_archives,
     fetch_failure_report,
     landing_duplicates,
     missing_url_games,
 )
+from rookery.sources.tables import read_table
+from tests.conftest import rows_of
 
 T = dt.datetime(2024, 12, 31)
 REQUESTS = "request_seq bigint, username string, year string, month string, requested_at timestamp_ntz"
@@ -90,3 +96,17 @@ def test_failures_and_duplicates(spark):
     assert report[9]["attempts"] == 0 and report[9]["last_http_status"] is None
     dups = landing_duplicates(responses_frame(spark)).collect()
     assert [(r["response_id"], r["copies"], r["identical"]) for r in dups] == [(11, 2, True)]
+
+
+def test_large_replies_are_cut_into_games_with_the_same_result(spark, data_dir):
+    # Made-up bodies: odd values, a body that breaks off, and text that is no object.
+    bodies = ['{"games": [{"url": "a/1", "n": 1.50}, null, 7], "more": {"games": [1]}}', '{"games": [{"url": "a/2"}, ',
+              '{"games": {"a": 1}}', '{"games": null}', "{}", "[1]", "null", "", None]
+    made_up = spark.createDataFrame(
+        [(i, i, 1, 200, None, body) for i, body in enumerate(bodies)], read_table(spark, f"{data_dir}/odd", "archive_responses").schema
+    )
+    for responses in (made_up, read_table(spark, f"{data_dir}/odd", "archive_responses")):
+        usual, cut = (
+            decide(responses, size).withColumn("games", F.to_json("games")).collect() for size in (LARGE_BODY, 0)
+        )
+        assert rows_of(usual) == rows_of(cut)
