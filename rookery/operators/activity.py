@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType, IntegerType
 
 from rookery.functions.numeric import div_half_up, sql_div_half_up
 from rookery.operators.players import outcome_counts, player_sides
-from rookery.operators.sequences import day_bucket, previous_values, running_count
+from rookery.operators.sequences import day_bucket, previous_values
 
 SIDE_ORDER = ["end_time", "game_id", "side"]
 
@@ -111,48 +111,87 @@ def rating_jumps(games: DataFrame, threshold: int = 400) -> DataFrame:
 
 
 def win_streaks(games: DataFrame) -> DataFrame:
-    """Longest and current run of consecutive wins per player."""
-    rows = player_sides(games, ["end_time"]).select("username", "game_id", "side", "end_time", "outcome")
-    # Runs of wins are separated by non-wins: a win's run is the number of
-    # non-wins before it, so run lengths are plain group counts.
-    numbered = running_count(rows, ["username"], SIDE_ORDER, F.col("outcome") != "win", day_bucket(), "run")
-    totals = numbered.groupBy("username").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.count_if(F.col("outcome") != "win").alias("non_wins"),
-    )
+    """Longest and current run of consecutive wins per player.
+
+    Runs are counted within each day first.  Across days, a run joins the wins
+    that end a day with the days won throughout and the wins that open the next
+    one, so only one row per day has to be put in order per player.
+    """
+    won = F.col("outcome") == "win"
+    in_day = Window.partitionBy("username", "day").orderBy(*SIDE_ORDER)
     runs = (
-        numbered.where(F.col("outcome") == "win")
-        .groupBy("username", "run")
-        .agg(F.count(F.lit(1)).alias("length"))
+        player_sides(games, ["end_time"])
+        .select("username", day_bucket().alias("day"), *SIDE_ORDER, "outcome")
+        .withColumn("run", F.count_if(~won).over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("username", "day", "run")
+        .agg(F.count(F.lit(1)).alias("games"), F.count_if(won).alias("wins"))
     )
-    longest = runs.groupBy("username").agg(F.max("length").alias("longest"))
-    current = runs.join(totals.select("username", F.col("non_wins").alias("run")), ["username", "run"])
-    return (
-        totals.join(longest, "username", "left")
-        .join(current.select("username", F.col("length").alias("current")), "username", "left")
-        .select(
-            "username",
-            "games",
-            F.coalesce("longest", F.lit(0)).cast(IntegerType()).alias("longest_win_streak"),
-            F.coalesce("current", F.lit(0)).cast(IntegerType()).alias("current_win_streak"),
-        )
+    days = runs.groupBy("username", "day").agg(
+        F.sum("games").alias("games"),
+        F.max("wins").alias("longest"),
+        F.max("run").alias("non_wins"),
+        F.sum(F.when(F.col("run") == 0, F.col("wins")).otherwise(0)).alias("opening"),
+        F.max_by("wins", "run").alias("closing"),
+    )
+    # Days that hold a non-win separate the runs that cross days.
+    broken = F.col("non_wins") > 0
+    before = Window.partitionBy("username").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    parts = days.withColumn("n", F.coalesce(F.count_if(broken).over(before), F.lit(0))).select(
+        "username",
+        F.inline(
+            F.array(
+                F.struct(F.col("n").alias("run"), F.col("opening").alias("wins"), "games", "longest"),
+                F.struct(
+                    F.when(broken, F.col("n") + 1).otherwise(F.col("n")).alias("run"),
+                    F.when(broken, F.col("closing")).otherwise(F.lit(0)).alias("wins"),
+                    F.lit(0).cast("bigint").alias("games"),
+                    F.lit(0).cast("bigint").alias("longest"),
+                ),
+            )
+        ),
+    )
+    joined = parts.groupBy("username", "run").agg(
+        F.sum("wins").alias("wins"), F.sum("games").alias("games"), F.max("longest").alias("longest")
+    )
+    return joined.groupBy("username").agg(
+        F.sum("games").alias("games"),
+        F.max(F.greatest("wins", "longest")).cast(IntegerType()).alias("longest_win_streak"),
+        F.max_by("wins", "run").cast(IntegerType()).alias("current_win_streak"),
+    )
+
+
+def _sessions(rows: DataFrame, keys: list[str], gap_minutes: int, sums: list[str]) -> DataFrame:
+    """Join rows of (session_start, session_end) within ``keys`` unless a longer break lies between."""
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    previous = F.lag("session_end").over(order)
+    starts = previous.isNull() | (F.col("session_start") > previous + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES"))
+    numbered = rows.withColumn("starts", starts).withColumn(
+        "session", F.count_if("starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy(*keys, "session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *(F.sum(name).alias(name) for name in sums),
     )
 
 
 def play_sessions(games: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of play per player, split where the break exceeds ``gap_minutes``."""
-    rows = player_sides(games, ["end_time"]).select("username", "game_id", "side", "end_time", "outcome")
-    with_prev = previous_values(rows, ["username"], SIDE_ORDER, ["end_time"], day_bucket())
-    starts = F.col("previous_end_time").isNull() | (
-        F.col("end_time") > F.col("previous_end_time") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    """Sessions of play per player, split where the break exceeds ``gap_minutes``.
+
+    Sessions are formed within each day, then those that touch across midnight
+    are joined, so no task puts all games of a player in order.
+    """
+    sums = ["games", "wins", "losses", "draws"]
+    moments = (
+        player_sides(games, ["end_time"])
+        .groupBy("username", day_bucket().alias("day"), F.col("end_time").alias("session_start"))
+        .agg(F.count(F.lit(1)).alias("games"), *outcome_counts(F.col("outcome")))
+        .withColumn("session_end", F.col("session_start"))
+    )
+    daily = _sessions(moments, ["username", "day"], gap_minutes, sums)
+    return _sessions(daily.drop("session"), ["username"], gap_minutes, sums).select(
+        "username", "session_start", "session_end", *sums
     )
-    numbered = running_count(with_prev, ["username"], SIDE_ORDER, starts, day_bucket(), "session")
-    return numbered.groupBy("username", "session").agg(
-        F.min("end_time").alias("session_start"),
-        F.max("end_time").alias("session_end"),
-        F.count(F.lit(1)).alias("games"),
-        *outcome_counts(F.col("outcome")),
-    ).select("username", "session_start", "session_end", "games", "wins", "losses", "draws")
 
 
 def time_class_mix_by_period(games: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ players.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
@@ -95,8 +95,11 @@ def player_stats_from_games(games: DataFrame, as_of=None) -> DataFrame:
 
 def upsert_player_stats(current: DataFrame, fresh: DataFrame) -> DataFrame:
     """Upsert on username: fresh rows replace stored ones, stored-only players stay."""
-    kept = current.join(fresh.select("username"), "username", "left_anti")
-    return kept.select(*PLAYER_STATS_COLUMNS).unionByName(fresh.select(*PLAYER_STATS_COLUMNS))
+    stored = current.select(*PLAYER_STATS_COLUMNS, F.lit(False).alias("is_fresh"))
+    rows = stored.unionByName(fresh.select(*PLAYER_STATS_COLUMNS, F.lit(True).alias("is_fresh")))
+    # One pass over the fresh rows, which are costly to compute, instead of an anti join and a union.
+    replaced = F.max("is_fresh").over(Window.partitionBy("username"))
+    return rows.withColumn("replaced", replaced).where("is_fresh = replaced").select(*PLAYER_STATS_COLUMNS)
 
 
 def load_player_stats(games: DataFrame, current: DataFrame, as_of=None) -> DataFrame:

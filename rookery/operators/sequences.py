@@ -16,10 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _same_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def previous_values(
     df: DataFrame,
     keys: list[str],
@@ -62,40 +58,6 @@ def previous_values(
     )
 
 
-def running_count(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    flag: Column,
-    bucket: Column,
-    name: str = "running",
-) -> DataFrame:
-    """Add ``name``: rows with ``flag`` true up to and including each row, within ``keys``."""
-    rows = df.withColumn("_bucket", bucket).withColumn("_flag", F.when(flag, 1).otherwise(0))
-    in_bucket = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = rows.withColumn("_local", F.sum("_flag").over(in_bucket))
-    totals = rows.groupBy(*keys, "_bucket").agg(F.sum("_flag").alias("_total"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys],
-        F.col("_bucket").alias("_k_bucket"),
-        F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"),
-    )
-    cond = reduce(
-        lambda a, b: a & b,
-        [local[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys] + [local["_bucket"] == offsets["_k_bucket"]],
-    )
-    joined = local.join(offsets, cond, "left")
-    return joined.select(
-        *[local[c] for c in df.columns],
-        (F.col("_local") + F.col("_offset")).cast("bigint").alias(name),
-    )
-
-
 def day_bucket(ts: str = "end_time") -> Column:
     """Default bucket: the UTC day of the timestamp."""
     return F.to_date(F.col(ts))

@@ -8,7 +8,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rookery.operators.sequences import previous_values, running_count
+from rookery.operators.activity import play_sessions, win_streaks
+from rookery.operators.sequences import previous_values
 
 
 def frame(spark):
@@ -30,9 +31,30 @@ def test_previous_values(spark):
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
-def test_running_count(spark):
-    df = frame(spark)
-    got = running_count(df, ["k"], ["ts", "id"], F.col("flag"), F.to_date("ts"), "n")
-    w = Window.partitionBy("k").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)
-    want = df.withColumn("n", F.sum(F.col("flag").cast("long")).over(w))
-    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+def test_streaks_and_sessions_cross_days(spark):
+    rng = random.Random(3)
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(900):
+        ts = start + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 12))
+        rows.append((rng.choice(["hot", "hot", "a"]), None, rng.choice(["win"] * 6 + ["loss", "draw"]), ts, f"{i:04}"))
+    games = spark.createDataFrame(
+        [(*row, None, None) for row in rows],
+        "white_username string, black_username string, outcome string, end_time timestamp_ntz, game_id string, "
+        "white_rating int, black_rating int",
+    )
+    streaks, sessions = {}, []
+    for name in ("hot", "a"):
+        longest = run = 0
+        last = None
+        played = sorted((ts, game_id, outcome) for who, _, outcome, ts, game_id in rows if who == name)
+        for ts, _, outcome in played:
+            run = run + 1 if outcome == "win" else 0
+            longest = max(longest, run)
+            if last is None or ts - last > dt.timedelta(minutes=30):
+                sessions.append([name, ts, ts, 0])
+            last = sessions[-1][2] = ts
+            sessions[-1][3] += 1
+        streaks[name] = (len(played), longest, run)
+    assert {row[0]: tuple(row)[1:] for row in win_streaks(games).collect()} == streaks
+    assert sorted(list(row)[:4] for row in play_sessions(games).collect()) == sorted(sessions)
