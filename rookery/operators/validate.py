@@ -290,7 +290,12 @@ def validate_games(raw: DataFrame, as_of=None) -> DataFrame:
 
 def typed_valid(checked: DataFrame) -> DataFrame:
     """Loadable rows of ``check_games`` in typed form, plus ``duration_exact``."""
-    return checked.where(F.col("reject_reason").isNull()).select(
+    return typed_rows(checked.where(F.col("reject_reason").isNull()))
+
+
+def typed_rows(checked: DataFrame, *extra: str) -> DataFrame:
+    """Rows of ``check_games`` in typed form; the values mean something for loadable rows only."""
+    return checked.select(
         F.coalesce(F.col("raw_game_id"), F.lit("")).alias("game_id"),
         F.col("doc_url").alias("url"),
         "pgn",
@@ -306,6 +311,7 @@ def typed_valid(checked: DataFrame) -> DataFrame:
         F.col("duration_exact").try_cast(DecimalType(10, 2)).alias("duration_minutes"),
         *LINEAGE,
         "duration_exact",
+        *extra,
     )
 
 
