@@ -11,12 +11,12 @@ pieces of equal length.
 from __future__ import annotations
 
 import bisect
-import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +33,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     """Each document's ids and an end id, cut only where they exceed ``capacity``.
 
     All pieces of a cut document are full except possibly the first.  A null
-    text is an empty one, which leaves just the end id.
+    text is an empty one, which leaves just the end id.  ``packed_ids`` are the
+    piece's ids, compressed because they are stored and moved before they are placed.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(tokenizer_path)
+        encode, compress = load_encoder(tokenizer_path), zstandard.ZstdCompressor(3).compress
         for batch in batches:
             sources, pieces = [], []
             for row, value in enumerate(batch.column(1)):
@@ -46,20 +47,21 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):
                     sources.append(row)
-                    pieces.append((piece, start, end - start, zlib.crc32(ids[start:end])))
-            piece, start, length, crc = zip(*pieces) if pieces else ((), (), (), ())
+                    pieces.append((piece, start, end - start, compress(ids[start:end].tobytes())))
+            piece, start, length, packed = zip(*pieces) if pieces else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(sources, pa.int64())),
                     pa.array(piece, pa.int32()),
-                    *(pa.array(column, pa.int64()) for column in (start, length, crc)),
+                    *(pa.array(column, pa.int64()) for column in (start, length)),
+                    pa.array(packed, pa.binary()),
                 ],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
+                ["doc_id", "piece", "start", "length", "packed_ids"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint"
+        cut, f"doc_id {id_type}, piece int, start bigint, length bigint, packed_ids binary"
     )
 
 
@@ -138,7 +140,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     sizes = shared.groupBy("length", "share").count()
     before = Window.partitionBy("length").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", "share", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ranks_before"))
-    order = Window.partitionBy("length", "share").orderBy("doc_id", "piece", "start", "ids_crc32")
+    order = Window.partitionBy("length", "share").orderBy(*(name for name in pieces.columns if name != "length"))
     ranked = (
         shared.withColumn("place", F.row_number().over(order) - 1)
         .join(starts, ["length", "share"])
@@ -157,6 +159,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
-    """One row per piece of every document, with its place in the packed sequences."""
+    """One row per piece of every document: its ids (as uint32 bytes) and their place in the packed sequences.
+
+    The ids of a sequence are those of its pieces in the order of ``offset``.
+    """
+
+    @F.arrow_udf("binary")
+    def unpack(packed: pa.Array) -> pa.Array:
+        decompress = zstandard.ZstdDecompressor().decompress
+        return pa.array((decompress(value.as_py()) for value in packed), pa.binary())
+
     pieces = materialize(token_pieces(docs, tokenizer_path, capacity, end_id), "token-pieces")
-    return pack_pieces(pieces, capacity)
+    return pack_pieces(pieces, capacity).withColumn("packed_ids", unpack("packed_ids")).withColumnRenamed("packed_ids", "ids")
+
+
+def packing_report(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The place of every piece, with a checksum instead of its ids."""
+    packed = pack_documents(docs, tokenizer_path)
+    return packed.select(*(F.crc32("ids").alias("ids_crc32") if name == "ids" else name for name in packed.columns))

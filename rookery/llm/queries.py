@@ -60,4 +60,4 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences."""
-    return packing.pack_documents(read_input(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.packing_report(read_input(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"))

@@ -19,3 +19,4 @@ def test_run_over_stored_documents(spark, data_dir):
     packed = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     sizes = packed.groupBy("sequence_id").sum("length").collect()
     assert sizes and max(r[1] for r in sizes) <= 1024
+    assert packed.where("octet_length(ids) = 4 * length").count() == packed.count()

@@ -38,7 +38,7 @@ def test_encoder_equals_library(library_ids):
 
 
 def test_packing(odd_docs, library_ids):
-    found = packing.pack_documents(odd_docs, tokenizer_file(JSON_FILE)).toPandas()
+    found = packing.packing_report(odd_docs, tokenizer_file(JSON_FILE)).toPandas()
     for row in odd_docs.collect():
         ids = [*library_ids(row.text), packing.END_ID]
         pieces = found[found.doc_id == row.doc_id].sort_values("piece")
@@ -51,6 +51,15 @@ def test_packing(odd_docs, library_ids):
     assert_gapless(found)
 
 
+def test_packed_sequences_hold_the_ids(odd_docs, library_ids):
+    rows = packing.pack_documents(odd_docs, tokenizer_file(JSON_FILE)).orderBy("doc_id", "piece").collect()
+    ids = {}
+    for row in rows:
+        assert len(row.ids) == 4 * row.length
+        ids[row.doc_id] = ids.get(row.doc_id, b"") + bytes(row.ids)
+    assert ids == {r.doc_id: np.array([*library_ids(r.text), packing.END_ID], "<u4").tobytes() for r in odd_docs.collect()}
+
+
 def assert_gapless(found, capacity=packing.CAPACITY):
     for _, sequence in found.sort_values("offset").groupby("sequence_id"):
         assert sequence.offset.tolist() == [0, *sequence.length.cumsum()[:-1]]
