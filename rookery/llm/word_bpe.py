@@ -21,6 +21,7 @@ import regex
 import tiktoken
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from rookery.llm.encoder import SPLIT_PATTERN
@@ -110,18 +111,19 @@ def _by_part(words: set[str], parts: int) -> list[list[bytes]]:
     return [sorted(part) for part in dealt]
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """doc_id and ids (as uint32 bytes) of every row; a null text has none."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def text_blocks(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Neighbouring documents in blocks of about ``block_chars``, each under a name of its own."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, texts, chars = [], [], 0
+        partition, number = TaskContext.get().partitionId(), 0
 
         def block() -> pa.RecordBatch:
             packed = _pack(texts)
-            # Named by its content, a block that is computed again has the same name.
-            name = xxhash.xxh64_intdigest(packed) - (1 << 63)
+            # Named by its place and content, a block that is computed again has the
+            # same name, and blocks of equal texts have different ones.
+            name = xxhash.xxh64_intdigest(repr((partition, number, doc_ids)).encode() + packed) - (1 << 63)
             ids = pa.array([doc_ids], pa.list_(kind))
             return pa.RecordBatch.from_arrays([pa.array([name]), ids, pa.array([packed], pa.binary())], ["block", "doc_ids", "texts"])
 
@@ -133,10 +135,18 @@ def encode_documents(docs: DataFrame, ranks_path: str, block_chars: int = BLOCK_
                 chars += len(texts[-1])
                 if chars >= block_chars:
                     yield block()
-                    doc_ids, texts, chars = [], [], 0
+                    doc_ids, texts, chars, number = [], [], 0, number + 1
         if texts:
             yield block()
 
+    return docs.select("doc_id", "text").mapInArrow(gather, f"block bigint, doc_ids array<{id_type}>, texts binary")
+
+
+def encode_documents(docs: DataFrame, ranks_path: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """doc_id and ids (as uint32 bytes) of every row; a null text has none."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
     def split_block(texts: pa.ChunkedArray) -> list[list[str]]:
         return [split_words(text.decode()) for packed in texts for text in _unpack(packed.as_py())]
 
@@ -171,11 +181,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, block_chars: int = BLOCK_
         doc_ids = blocks.column("doc_ids").combine_chunks().flatten()
         return pa.table({"doc_id": doc_ids, "ids": pa.array(encoded, pa.binary())})
 
-    blocks = (
-        docs.select("doc_id", "text")
-        .mapInArrow(gather, f"block bigint, doc_ids array<{id_type}>, texts binary")
-        .repartition("block")
-    )
+    blocks = text_blocks(docs, block_chars).repartition("block")
     answers = (
         blocks.groupBy("block")
         .applyInArrow(list_words, "block bigint, part int, words binary")

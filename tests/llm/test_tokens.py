@@ -122,6 +122,16 @@ def test_word_encoding(odd_docs, block_chars):
         assert word_bpe.decode(ids, path) == (row.text or "").encode()
 
 
+def test_blocks_of_equal_texts_stay_apart(spark):
+    # Made-up copies that lie next to each other, the last ones with one id.
+    rows = [(min(k, 30), "the same text again") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    blocks = word_bpe.text_blocks(docs, 100).collect()
+    assert len(blocks) == 10 and len({b.block for b in blocks}) == 10
+    assert {b.block for b in word_bpe.text_blocks(docs, 100).collect()} == {b.block for b in blocks}
+    assert word_bpe.encode_documents(docs, tokenizer_file(RANKS_FILE), 100).count() == len(rows)
+
+
 def test_encoding_report_digests(odd_docs):
     for row in word_bpe.encoding_report(odd_docs, tokenizer_file(RANKS_FILE)).join(odd_docs.select("doc_id", "text"), "doc_id").collect():
         assert row.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
