@@ -147,16 +147,45 @@ def _around(block: Block) -> Iterator[str]:
         container = container.container
 
 
+def _whole_article(inner: Element, prose: set[str]) -> str:
+    """The path of the container around ``inner`` that holds the rest of its article.
+
+    That is the outermost article, or else the main element.  Without either, it
+    is the outermost container with text of its own, such as a headline or a
+    lead beside the sections; ``prose`` has the paths of those.
+    """
+    around = []
+    while inner is not None:
+        around.append(inner)
+        inner = inner.container
+    for tag in ("article", "main"):
+        found = [element.path for element in around if element.tag == tag]
+        if found:
+            return found[-1]
+    return next((element.path for element in reversed(around) if element.path in prose), around[0].path)
+
+
 def best_container(blocks: list[Block]) -> tuple[str | None, float]:
-    """The path that holds most text outside links; containers further out count half as much each."""
+    """The path of the article that holds most text outside links, and its score.
+
+    Containers further out count half as much each, which finds the centre of the
+    text; the whole article around it is then taken.
+    """
     scores: dict[str, float] = {}
+    elements: dict[str, Element] = {}
+    prose: set[str] = set()
     for block in blocks:
         worth = max(0, len(block.text) - 2 * block.linked)
-        for path in _around(block):
-            scores[path] = scores.get(path, 0.0) + worth
+        if worth and block.container is not None:
+            prose.add(block.container.path)
+        container = block.container
+        while container is not None:
+            elements[container.path] = container
+            scores[container.path] = scores.get(container.path, 0.0) + worth
             worth /= 2
+            container = container.container
     best = max(scores, key=scores.get, default=None)
-    return best, scores.get(best, 0.0)
+    return (None, 0.0) if best is None else (_whole_article(elements[best], prose), scores[best])
 
 
 def main_text(page: str | None, host_path: str | None = None) -> str:

@@ -57,6 +57,24 @@ def test_main_text():
         assert page_text.main_text(text) == result
 
 
+def test_articles_in_parts_stay_whole(spark):
+    # Invented articles whose text lies mostly in inner containers.
+    long = "A long part of the story. " * 20
+    head = "<h1>Headline</h1><p>The lead.</p>"
+    parts = {
+        "sections": f"<section>{long}</section><section class='more'>{long}</section>",
+        "paragraphs": f"<div><p>{long}</p></div>" * 5,
+        "table": f"<table><tr><td>{long}</td><td>{long}</td></tr></table><p>The end.</p>",
+    }
+    for name, inner in parts.items():
+        expected = ["Headline", "The lead.", *[long.strip()] * inner.count(long), *["The end."] * (name == "table")]
+        for around in ("<article>{}</article>", "<main><div>{}</div></main>", '<div class="story">{}</div><div class="extra"><p>Teaser.</p></div>'):
+            assert page_text.main_text(page(around.format(head + inner))).split("\n") == expected, (name, around)
+    rows = [(k, "http://h.example/1", page(f"<article>{head}{inner}</article>")) for k, inner in enumerate(parts.values())]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert all(r.text.startswith("Headline\nThe lead.\n") for r in found)
+
+
 def test_short_pages_follow_their_host(spark):
     long = page(f'<div class="story">{ARTICLE * 5}</div><div class="extra"><p>Short teaser.</p></div>')
     short = page('<div class="story"><p>Brief.</p></div><div class="extra"><p>A teaser that is much longer than the story.</p></div>')
