@@ -8,7 +8,7 @@ messages are put in the order of the replies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.session import checkpoint_root
@@ -16,22 +16,29 @@ from rookery.session import checkpoint_root
 _MARKS = r"^(?:[ \t]*>)+"
 # Lines that only introduce a quote.
 _INTRODUCTION = r"(?i)^\s*(?:on\b.{0,200}\bwrote|.{1,80}\bwrote|am .{0,200}\bschrieb .{0,80}|le .{0,200} a écrit)\s*:\s*$"
+# Where a line starts that is not blank behind its marks.
+_NEXT_TEXT = r"\r?\n(?=(?:[ \t]*>)*+[^\S\n]*\S)"
 # Stands for lines of other levels while one level is read.
 _ELSEWHERE = "\u0000"
 
 
 def _lines(text: Column) -> Column:
-    """The lines of a text with their quote level, without marks and introductions."""
+    """The lines of a text with their quote level, without marks and without lines that introduce a deeper quote."""
 
-    def read(line: Column) -> Column:
-        marks = F.regexp_extract(line, _MARKS, 0)
-        return F.struct(
-            F.length(F.translate(marks, " \t", "")).alias("level"),
-            F.regexp_replace(line, _MARKS + " ?", "").alias("content"),
-        )
+    def level(line: Column) -> Column:
+        return F.length(F.translate(F.regexp_extract(line, _MARKS, 0), " \t", ""))
+
+    def content(line: Column) -> Column:
+        return F.regexp_replace(line, _MARKS + " ?", "")
+
+    def read(part: Column, following: Column) -> Column:
+        lines = F.transform(F.split(part, "\r?\n"), lambda line: F.struct(level(line).alias("level"), content(line).alias("content")))
+        introduces = (level(following) > level(part)) & F.regexp_like(F.get(lines, F.lit(0))["content"], F.lit(_INTRODUCTION))
+        return F.when(introduces, F.slice(lines, 2, F.size(lines))).otherwise(lines)
 
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), read)
-    return F.filter(lines, lambda line: ~F.regexp_like(line["content"], F.lit(_INTRODUCTION)))
+    # Each part is a line and the blank ones below it.
+    parts = F.split(F.coalesce(text, F.lit("")), _NEXT_TEXT)
+    return F.flatten(F.zip_with(parts, F.slice(parts, 2, F.size(parts)), read))
 
 
 def _at_level(lines: Column, level: Column) -> Column:

@@ -109,3 +109,16 @@ def test_replies_follow_what_they_quote(spark):
     assert found[4].reply_path == [0, 1, 3, 4] and found[4].depth == 3
     assert found[3].text == "Which guide?" and found[4].text == "The long one."
     assert quotes.link_replies(messages.limit(0)).count() == 0
+
+
+def test_only_lines_above_a_quote_introduce_it(spark):
+    # Invented messages.
+    rows = [
+        (0, "Then my colleague wrote:\nnothing at all.", "Then my colleague wrote:\nnothing at all."),
+        (1, "It ends so.\n\nShe wrote:", "It ends so.\n\nShe wrote:"),
+        (2, "Yes.\nShe wrote:\n\n> Is it so?", "Yes."),
+        (3, "> He wrote:\n>\n>> Hm\nHe wrote:\r\n\r\nNo.", "He wrote:\n\nNo."),
+        (4, "\n\nHe wrote:\n> >\n> a\n\nb", "b"),
+    ]
+    messages = spark.createDataFrame([(1, k, "user", text) for k, text, _ in rows], "conv_id bigint, turn bigint, role string, text string")
+    assert {r.turn: r.text for r in quotes.link_replies(messages).collect()} == {k: own for k, _, own in rows}
