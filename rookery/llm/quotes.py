@@ -18,6 +18,8 @@ _MARKS = r"^(?:[ \t]*>)+"
 _INTRODUCTION = r"(?i)^\s*(?:on\b.{0,200}\bwrote|.{1,80}\bwrote|am .{0,200}\bschrieb .{0,80}|le .{0,200} a écrit)\s*:\s*$"
 # Where a line starts that is not blank behind its marks.
 _NEXT_TEXT = r"\r?\n(?=(?:[ \t]*>)*+[^\S\n]*\S)"
+# Turns that are searched together for one passage, or among the replies to one message.
+TURNS_TOGETHER = 1000
 # Stands for lines of other levels while one level is read.
 _ELSEWHERE = "\u0000"
 
@@ -47,10 +49,21 @@ def _at_level(lines: Column, level: Column) -> Column:
 
 
 def _passages(lines: Column, level: Column) -> Column:
-    """Hashes of a level's passages, which end at blank lines and at other levels; case and white space don't count."""
+    """A level's passages, which end at blank lines and at other levels; without case and white space, which don't count."""
     parts = F.split(_at_level(lines, level), f"\n*{_ELSEWHERE}[\n{_ELSEWHERE}]*|\n[ \t]*\n")
     plain = F.transform(parts, lambda part: F.lower(F.regexp_replace(part, r"\s+", "")))
-    return F.transform(F.filter(plain, lambda part: part != ""), lambda part: F.md5(part))
+    return F.filter(plain, lambda part: part != "")
+
+
+def _hashes(passages: Column) -> Column:
+    """Hashes of all passages together and, if there are several, of each."""
+
+    def hashed(text: Column, whole: bool) -> Column:
+        return F.struct(F.md5(text).alias("passage"), F.lit(whole).alias("whole"))
+
+    whole = F.array(hashed(F.array_join(passages, ""), True))
+    each = F.transform(passages, lambda part: hashed(part, False))
+    return F.when(F.size(passages) > 1, F.concat(whole, each)).when(F.size(passages) == 1, whole)
 
 
 def _own_text(lines: Column) -> Column:
@@ -58,24 +71,42 @@ def _own_text(lines: Column) -> Column:
     return F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
 
 
+def _latest_before(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with ``before``, the latest turn below their own at which the same keys have a row with ``is_source``.
+
+    Turns are searched in ranges, and each range is told the latest source of the
+    ranges before it, so no task holds all rows of a frequent key.
+    """
+    ranged = rows.withColumn("range", F.expr(f"turn div {TURNS_TOGETHER}"))
+    latest = F.max(F.when(F.col("is_source"), F.col("turn")))
+    within = Window.partitionBy(*keys, "range").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*keys, "range").agg(latest.alias("latest")).withColumn("latest", F.max("latest").over(earlier))
+    return (
+        ranged.withColumn("before", latest.over(within))
+        .join(ranges, [*keys, "range"])
+        .withColumn("before", F.coalesce("before", "latest"))
+        .drop("range", "latest")
+    )
+
+
 def reply_parents(messages: DataFrame) -> DataFrame:
     """conv_id, turn and parent_turn of the messages that quote an earlier one of their conversation.
 
-    The parent is the source of the least nested quote, and the latest of
-    several.  A passage belongs to the first message that has it as its own
-    text, so repeated texts do not multiply.
+    A quote comes from the latest message before it that has the same text as its
+    own.  The parent is the source of the least nested quote: of all its passages
+    together if there is one, else the latest source of any of them.
     """
-    read = messages.select("conv_id", "turn", _lines(F.col("text")).alias("lines"))
-    own = read.select("conv_id", "turn", F.explode(_passages(F.col("lines"), F.lit(0))).alias("passage"))
-    sources = own.groupBy("conv_id", "passage").agg(F.min("turn").alias("source_turn"))
+    read = messages.where("conv_id IS NOT NULL AND turn IS NOT NULL").select("conv_id", "turn", _lines(F.col("text")).alias("lines"))
     deepest = F.array_max(F.transform("lines", lambda line: line["level"]))
-    levels = read.where(deepest > 0).select("conv_id", "turn", "lines", F.explode(F.sequence(F.lit(1), deepest)).alias("level"))
-    quoted = levels.select("conv_id", "turn", "level", F.explode(_passages(F.col("lines"), F.col("level"))).alias("passage"))
+    levels = read.select("conv_id", "turn", "lines", F.explode(F.sequence(F.lit(0), deepest)).alias("level"))
+    passages = levels.select("conv_id", "turn", "level", _passages(F.col("lines"), F.col("level")).alias("passages"))
+    texts = passages.select("conv_id", "turn", "level", F.inline(_hashes(F.col("passages")))).distinct()
     return (
-        quoted.join(sources, ["conv_id", "passage"])
-        .where("source_turn < turn")
+        _latest_before(texts.withColumn("is_source", F.col("level") == 0), ["conv_id", "passage"])
+        .where("level > 0 AND before IS NOT NULL")
         .groupBy("conv_id", "turn")
-        .agg(F.min_by("source_turn", F.struct(F.col("level"), -F.col("source_turn"))).alias("parent_turn"))
+        .agg(F.min_by("before", F.struct(F.col("level"), ~F.col("whole"), -F.col("before"))).alias("parent_turn"))
     )
 
 

@@ -122,3 +122,12 @@ def test_only_lines_above_a_quote_introduce_it(spark):
     ]
     messages = spark.createDataFrame([(1, k, "user", text) for k, text, _ in rows], "conv_id bigint, turn bigint, role string, text string")
     assert {r.turn: r.text for r in quotes.link_replies(messages).collect()} == {k: own for k, _, own in rows}
+
+
+def test_quotes_come_from_the_latest_source(spark, monkeypatch):
+    monkeypatch.setattr(quotes, "TURNS_TOGETHER", 4)
+    # An invented conversation in which short messages repeat.
+    texts = {1: "Thanks", 2: "How?\n\nThanks", 9: "Thanks", 10: "> Thanks\nWelcome", 11: "> How?\n>\n> Thanks\nSo.", 30: "> thanks\nThanks", 31: "> Thanks\n!"}
+    messages = spark.createDataFrame([(1, k, "user", text) for k, text in texts.items()], "conv_id bigint, turn bigint, role string, text string")
+    found = {r.turn: r.parent_turn for r in quotes.link_replies(messages).collect()}
+    assert found == {1: None, 2: None, 9: None, 10: 9, 11: 2, 30: 9, 31: 30}
