@@ -110,40 +110,72 @@ def reply_parents(messages: DataFrame) -> DataFrame:
     )
 
 
-def reply_paths(messages: DataFrame, parents: DataFrame) -> DataFrame:
-    """The turns from the start of each thread down to every message.
-
-    Each round joins every message with the first ancestor it has not followed
-    yet, which doubles the part of the path that is known.
+def reply_places(messages: DataFrame, parents: DataFrame) -> DataFrame:
+    """Where every message stands: the first turn of its thread, its depth, and its place in reply order.
+
+    A walk through a thread enters each message, passes through its replies in
+    order of their turns, and leaves it.  Every step knows the one before; each
+    round joins it with the first step it has not followed yet, which doubles the
+    part of the way that is known.  What is kept of that part has a fixed size:
+    the messages entered, and those of them not left.
     """
     checkpoint_root(messages.sparkSession)
     nodes = messages.where("conv_id IS NOT NULL AND turn IS NOT NULL").select("conv_id", "turn").distinct()
-    paths = (
-        nodes.join(parents, ["conv_id", "turn"], "left")
-        .select("conv_id", "turn", "parent_turn", F.array("turn").alias("path"), F.col("parent_turn").alias("ahead"))
+    nodes = nodes.join(parents, ["conv_id", "turn"], "left").checkpoint()
+    replies = nodes.where("parent_turn IS NOT NULL")
+    siblings = _latest_before(replies.withColumn("is_source", F.lit(True)), ["conv_id", "parent_turn"]).select("conv_id", "turn", "before")
+    last_replies = replies.groupBy("conv_id", F.col("parent_turn").alias("turn")).agg(F.max("turn").alias("last_reply"))
+
+    def step(leaves: bool, after_leaving: str, after_entering: str) -> Column:
+        return F.struct(
+            F.lit(leaves).alias("leaves"),
+            F.coalesce(after_leaving, after_entering).alias("ahead"),
+            F.col(after_leaving).isNotNull().alias("ahead_leaves"),
+        )
+
+    steps = (
+        nodes.join(siblings, ["conv_id", "turn"], "left")
+        .join(last_replies, ["conv_id", "turn"], "left")
+        .select("conv_id", "turn", "parent_turn", F.inline(F.array(step(False, "before", "parent_turn"), step(True, "last_reply", "turn"))))
+        .withColumn("thread_turn", F.when(F.col("ahead").isNull(), F.col("turn")))
+        .withColumn("depth", F.expr("CASE WHEN ahead IS NULL THEN 0L WHEN ahead_leaves THEN -1L ELSE 1L END"))
+        .withColumn("place", F.greatest("depth", F.lit(0).cast("bigint")))
         .checkpoint()
     )
-    unfinished = paths.where("ahead IS NOT NULL")
+    unfinished = steps.where("ahead IS NOT NULL")
     while not unfinished.isEmpty():
-        known = paths.select("conv_id", F.col("turn").alias("ahead"), F.col("path").alias("above"), F.col("ahead").alias("further"))
-        longer = unfinished.join(known, ["conv_id", "ahead"]).select(
-            "conv_id", "turn", "parent_turn", F.concat("above", "path").alias("path"), F.col("further").alias("ahead")
+        known = steps.select(
+            "conv_id",
+            F.col("turn").alias("ahead"),
+            F.col("leaves").alias("ahead_leaves"),
+            F.struct("ahead", "ahead_leaves", "thread_turn", "depth", "place").alias("known"),
+        )
+        longer = unfinished.join(known, ["conv_id", "ahead", "ahead_leaves"]).select(
+            "conv_id",
+            "turn",
+            "parent_turn",
+            "leaves",
+            "known.ahead",
+            "known.ahead_leaves",
+            "known.thread_turn",
+            (F.col("depth") + F.col("known.depth")).alias("depth"),
+            (F.col("place") + F.col("known.place")).alias("place"),
         )
-        paths = paths.where("ahead IS NULL").unionByName(longer).checkpoint()
-        unfinished = paths.where("ahead IS NOT NULL")
-    return paths.select("conv_id", "turn", "parent_turn", "path")
+        steps = steps.where("ahead IS NULL").unionByName(longer).checkpoint()
+        unfinished = steps.where("ahead IS NOT NULL")
+    return steps.where("NOT leaves").select("conv_id", "turn", "parent_turn", "thread_turn", "depth", "place")
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """One row per message: its text without quotes, what it replies to, and its place.
 
     ``messages`` has conv_id, turn, role and text.  Sorting a conversation by
-    ``reply_path`` puts every reply behind the message it answers.  A message
-    that quotes nothing known starts a thread.  Null texts are empty; a message
-    without conversation or turn has no path.  Repeated turns share a place.
+    ``thread_turn`` and ``place`` puts every reply behind the message it answers.
+    A message that quotes nothing known starts a thread.  Null texts are empty; a
+    message without conversation or turn has no place.  Repeated turns share a place.
     ``formatted`` is the message as chat markup.
     """
-    placed = reply_paths(messages, reply_parents(messages))
+    placed = reply_places(messages, reply_parents(messages))
     own = messages.select("conv_id", "turn", "role", _own_text(_lines(F.col("text"))).alias("text"))
     return own.join(placed, ["conv_id", "turn"], "left").select(
         "conv_id",
@@ -151,7 +183,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
         "role",
         "text",
         "parent_turn",
-        (F.size("path") - 1).alias("depth"),
-        F.col("path").alias("reply_path"),
+        "thread_turn",
+        "depth",
+        "place",
         F.concat(F.lit("<|"), F.coalesce("role", F.lit("user")), F.lit("|>\n"), "text", F.lit("\n")).alias("formatted"),
     )

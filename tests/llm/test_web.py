@@ -106,7 +106,7 @@ def test_replies_follow_what_they_quote(spark):
     assert linked.count() == len(rows)
     found = {r.turn: r for r in linked.where("conv_id = 1").collect()}
     assert {turn: row.parent_turn for turn, row in found.items()} == {0: None, 1: 0, 2: None, 3: 1, 4: 3, 5: None}
-    assert found[4].reply_path == [0, 1, 3, 4] and found[4].depth == 3
+    assert [(found[k].thread_turn, found[k].depth, found[k].place) for k in (0, 1, 3, 4)] == [(0, k, k) for k in range(4)]
     assert found[3].text == "Which guide?" and found[4].text == "The long one."
     assert quotes.link_replies(messages.limit(0)).count() == 0
 
@@ -131,3 +131,23 @@ def test_quotes_come_from_the_latest_source(spark, monkeypatch):
     messages = spark.createDataFrame([(1, k, "user", text) for k, text in texts.items()], "conv_id bigint, turn bigint, role string, text string")
     found = {r.turn: r.parent_turn for r in quotes.link_replies(messages).collect()}
     assert found == {1: None, 2: None, 9: None, 10: 9, 11: 2, 30: 9, 31: 30}
+
+
+def test_places_follow_the_reply_tree(spark, monkeypatch):
+    """Thread, depth and place equal those read from the whole path of every message."""
+    monkeypatch.setattr(quotes, "TURNS_TOGETHER", 7)
+    draw = random.Random(6)
+    parents = {(1, k): draw.choice([None, *range(k)]) if k % 9 else None for k in range(80)}
+    parents |= {(2, k): k - 1 if k else None for k in range(150)} | {(3, k): 0 if k else None for k in range(40)}
+    paths = {}
+    for (conv, turn), parent in parents.items():
+        paths[conv, turn] = [*([] if parent is None else paths[conv, parent]), turn]
+    expected, places = {}, {}
+    for (conv, turn), path in sorted(paths.items(), key=lambda item: (item[0][0], item[1])):
+        place = places[conv, path[0]] = places.get((conv, path[0]), -1) + 1
+        expected[conv, turn] = (path[0], len(path) - 1, place)
+    messages = spark.createDataFrame(list(parents), "conv_id bigint, turn bigint")
+    links = spark.createDataFrame([(*k, p) for k, p in parents.items() if p is not None], "conv_id bigint, turn bigint, parent_turn bigint")
+    placed = quotes.reply_places(messages, links)
+    assert {(r.conv_id, r.turn): (r.thread_turn, r.depth, r.place) for r in placed.collect()} == expected
+    assert "array" not in placed.schema.simpleString()
