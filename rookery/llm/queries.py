@@ -3,8 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from rookery.llm import exact_dedup, licences, packing, page_text, quality, simhash, token_files, url_rules, word_bpe
+from pyspark.sql import functions as F
+
+from rookery.llm import (
+    exact_dedup,
+    licences,
+    packing,
+    page_text,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+    url_rules,
+    whitening,
+    word_bpe,
+)
 from rookery.llm.encoder import tokenizer_file
 from rookery.llm.storage import read_input
 
@@ -61,3 +74,24 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences."""
     return packing.packing_report(read_input(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The shard of every document and its place there, with its size and checksum to verify written shards."""
+    placed = sharding.shuffle_into_shards(read_input(spark, tables, "documents"), stored=True)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The leading whitened components of every embedding; a deviation beyond 64 bits is null."""
+    white = whitening.whiten_embeddings(read_input(spark, tables, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("bigint"))
