@@ -10,6 +10,7 @@ from rookery.llm import (
     licences,
     packing,
     page_text,
+    prefix_trie,
     quality,
     sharding,
     simhash,
@@ -95,3 +96,8 @@ def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The leading whitened components of every embedding; a deviation beyond 64 bits is null."""
     white = whitening.whiten_embeddings(read_input(spark, tables, "embeddings"))
     return white.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def conversation_prefixes(spark: SparkSession, tables: str) -> DataFrame:
+    """The prefix tree of all conversations: members, subtree totals and ends of every node."""
+    return prefix_trie.prefix_trie(read_input(spark, tables, "conversations"))
