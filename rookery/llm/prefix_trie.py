@@ -133,6 +133,7 @@ def _sorted_turns(conversations: DataFrame) -> DataFrame:
     turns = known.select(
         "conv_id", "turn", "role", F.substring("text", 1, 64).alias("opening"), _digest().alias("digest"), words.alias("words")
     )
+    turns = materialize(turns, "turn-digests")  # small beside the texts, and read several times
     turn = F.struct("digest", "words")
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
     heads = (
