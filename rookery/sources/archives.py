@@ -71,19 +71,24 @@ def decide(responses: DataFrame, large_body: int = LARGE_BODY) -> DataFrame:
         ).alias("r")
     )
     body = F.col("r.body")
+    # A parser stops after the first value.  In a list that ends with the body's
+    # own hash, text behind the object shows: it breaks the list or adds to it.
+    check = F.xxhash64(body).cast("string")
+    listed = F.concat(F.lit("["), body, F.lit(","), check, F.lit("]"))
     large = F.octet_length(body) > large_body
-    doc = F.try_parse_json(F.when(~large, body))
-    cut = F.from_json(F.when(large, body), "games array<string>, _corrupt_record string")
-    games = F.transform(cut["games"], lambda game: F.try_parse_json(F.coalesce(game, F.lit("null"))))
-    is_json = F.when(large, cut["_corrupt_record"].isNull()).otherwise(doc.isNotNull())
+    doc = F.try_parse_json(F.when(~large, listed))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    cut = F.from_json(F.when(large, listed), "array<string>", strict)
+    games = F.from_json(cut[0], "games array<variant>", strict)["games"]
+    end = F.coalesce(F.try_variant_get(doc, "$[1]", "string"), F.when(F.size(cut) == 2, cut[1]))
     parsed = best.select(
         "request_seq",
         F.col("r.response_id").alias("response_id"),
         F.col("r.attempt").alias("attempt"),
         F.col("r.status").alias("http_status"),
         F.col("r.fetched_at").alias("fetched_at"),
-        (is_json & body.rlike(r"^\s*\{")).alias("_is_object"),
-        F.coalesce(F.try_variant_get(doc, "$.games", "array<variant>"), games).alias("_games"),
+        (F.coalesce(end == check, F.lit(False)) & body.rlike(r"^\s*\{")).alias("_is_object"),
+        F.coalesce(F.try_variant_get(doc, "$[0].games", "array<variant>"), games).alias("_games"),
     )
     count = F.coalesce(F.array_size("_games"), F.lit(0))
     status = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from rookery.sources.archives import (
@@ -110,3 +111,35 @@ def test_large_replies_are_cut_into_games_with_the_same_result(spark, data_dir):
             decide(responses, size).withColumn("games", F.to_json("games")).collect() for size in (LARGE_BODY, 0)
         )
         assert rows_of(usual) == rows_of(cut)
+
+
+@pytest.mark.parametrize("large_body", [LARGE_BODY, 0])
+def test_only_whole_json_objects_are_archives(spark, large_body):
+    # Deliberately broken bodies, made up for the test.
+    bodies = {
+        '{"games":[1]}': "ok",
+        ' {"games":[1]} \n': "ok",
+        '{"games":[1]} trailing': "error",
+        '{"games":[1]},{"b":2}': "error",
+        '{"games":[1]}]': "error",
+        '{"games":[1]}{}': "error",
+        '{"games":[1': "error",
+        "{'games':[1]}": "error",
+        '{"games":[NaN]}': "error",
+        '[{"games":[1]}]': "error",
+        '"games"': "error",
+        "": "error",
+        '{"games":5}': "no_games",
+        '{"games":null}': "no_games",
+    }
+    rows = [(k, k, 1, 200, T, body) for k, body in enumerate(bodies)]
+    found = {r.request_seq: r.status for r in decide(spark.createDataFrame(rows, RESPONSES), large_body).collect()}
+    assert [found[k] for k in range(len(bodies))] == list(bodies.values())
+
+
+def test_elements_of_any_kind_are_kept(spark):
+    elements = [{"url": "u/1"}, "text", "5", 5, None, True, [1, ["x"]], {}]
+    rows = [(1, 1, 1, 200, T, json.dumps({"games": elements}))]
+    for large_body in (LARGE_BODY, 0):
+        games = decide(spark.createDataFrame(rows, RESPONSES), large_body).select(F.to_json("games")).first()[0]
+        assert json.loads(games) == elements
