@@ -59,12 +59,14 @@ def outcome_counts(outcome: Column) -> list[Column]:
     ]
 
 
-def player_stats_from_games(games: DataFrame, as_of=None) -> DataFrame:
-    """Each player's record over all games: count, mean rating, outcome rates and
-    mean non-zero duration, all rounded once from exact sums."""
+def player_sums(games: DataFrame) -> DataFrame:
+    """What a player's statistics are made of: exact counts and sums over all games.
+
+    They can be added and subtracted, so statistics follow changes of single games.
+    """
     duration = F.col("duration_minutes")
     nonzero = F.when(duration != 0, duration)
-    sums = (
+    return (
         player_sides(games, ["duration_minutes"])
         .groupBy("username")
         .agg(
@@ -75,8 +77,24 @@ def player_stats_from_games(games: DataFrame, as_of=None) -> DataFrame:
             F.count(nonzero).alias("duration_n"),
         )
     )
+
+
+def change_sums(stored: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """``stored`` sums after taking the games ``removed`` out and putting ``added`` in.
+
+    Players without games left have n = 0.
+    """
+    columns = [name for name in stored.columns if name != "username"]
+    out = player_sums(removed).select("username", *((-F.col(name)).alias(name) for name in columns))
+    total = stored.unionByName(out).unionByName(player_sums(added)).groupBy("username")
+    kinds = {field.name: field.dataType for field in stored.schema}
+    return total.agg(*(F.sum(name).cast(kinds[name]).alias(name) for name in columns))
+
+
+def stats_from_sums(sums: DataFrame, as_of=None) -> DataFrame:
+    """Statistics of every player with games, all rounded once from exact sums."""
     n = F.col("n")
-    return sums.select(
+    return sums.where(n > 0).select(
         "username",
         n.cast(IntegerType()).alias("total_games"),
         div_half_up(F.col("rating_sum"), n, 2).try_cast(DecimalType(10, 2)).alias("avg_rating"),
@@ -93,6 +111,12 @@ def player_stats_from_games(games: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def player_stats_from_games(games: DataFrame, as_of=None) -> DataFrame:
+    """Each player's record over all games: count, mean rating, outcome rates and
+    mean non-zero duration."""
+    return stats_from_sums(player_sums(games), as_of)
+
+
 def upsert_player_stats(current: DataFrame, fresh: DataFrame) -> DataFrame:
     """Upsert on username: fresh rows replace stored ones, stored-only players stay."""
     stored = current.select(*PLAYER_STATS_COLUMNS, F.lit(False).alias("is_fresh"))

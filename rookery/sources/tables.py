@@ -54,6 +54,26 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, which appears under its name only when it is complete."""
+    fs, target = _fs(spark, path)
+    part = target.suffix(f".{uuid.uuid4().hex[:8]}")
+    stream = fs.create(part)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(part, target):
+        raise OSError(f"could not write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, source = _fs(spark, path)
+    stream = fs.open(source)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def _version_of(name: str) -> int | None:
     if not name.startswith("v="):
         return None
@@ -98,6 +118,11 @@ def read_latest(spark: SparkSession, table_root: str, name: str) -> DataFrame |
     return read_snapshot(spark, found[1], name)
 
 
+def snapshot_folder(table_root: str, version: int) -> str:
+    """A new folder for one attempt to write this version."""
+    return f"{table_root.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_snapshot(
     df: DataFrame,
     table_root: str,
@@ -109,7 +134,7 @@ def write_snapshot(
     Each attempt writes a folder of its own and nothing is ever deleted; readers
     take the newest committed version, so a retried or replayed write is harmless.
     """
-    path = f"{table_root.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex[:8]}"
+    path = snapshot_folder(table_root, version)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.operators.players import player_stats_from_games
+from rookery.operators.players import change_sums, player_sums, stats_from_sums
 from rookery.operators.validate import check_games, typed_valid
-from rookery.schemas import PLAYER_STATS_COLUMNS
+from rookery.schemas import TABLES
 from rookery.session import checkpoint_root
-from rookery.sources.tables import empty_table, latest_snapshot, read_snapshot, snapshot_before, write_snapshot
+from rookery.sources.buckets import KeyedTable, buckets_for
+from rookery.sources.tables import empty_table, latest_snapshot, path_exists, read_text, write_text
 from rookery.streaming.common import has_version, read_stream, run_available, snapshot_sink, start
 
 
@@ -50,48 +51,42 @@ _VERSION = [
 ]
 
 
-def _names(versions: DataFrame) -> DataFrame:
-    return versions.select(F.explode(F.array("white_username", "black_username")).alias("username"))
-
-
 def refresh_player_stats(batch: DataFrame, batch_id: int, sink_root: str, as_of=None) -> None:
     """Fold one micro-batch of raw documents into the per-player statistics.
 
     The current version of every game (latest extraction, then greatest url) is
-    kept as a table beside the statistics.  Only players of games whose version
-    changed are counted again; the others are carried over.  Players left
-    without games drop out.
+    kept beside the statistics.  Where a newer one arrives, the old version is
+    subtracted from its players' sums and the new one added; nobody's games are
+    counted again.  Players left without games drop out.
     """
     spark = batch.sparkSession
-    root = sink_root.rstrip("/")
-    if has_version(spark, root, batch_id):
+    root, number = sink_root.rstrip("/"), batch_id + 1
+    if has_version(spark, root, number):
         return
     checkpoint_root(spark)
     order = F.struct("extraction_timestamp", "url")
-    whole = F.struct(*_VERSION)
-    arrived = (
-        typed_valid(check_games(batch, as_of))
-        .groupBy("game_id")
-        .agg(F.max_by(whole, order).alias("version"))
-        .select("version.*")
-        .checkpoint()
-    )
-    stored = snapshot_before(spark, f"{root}/versions", batch_id)
-    earlier = spark.read.parquet(stored) if stored else arrived.limit(0)
-    replaced = earlier.join(arrived.select("game_id"), "game_id", "left_semi").select(*_VERSION)
-    newest = (
-        replaced.unionByName(arrived).groupBy("game_id").agg(F.max_by(whole, order).alias("version")).select("version.*")
+    rows = typed_valid(check_games(batch, as_of)).select(*_VERSION).checkpoint()
+    size = f"{root}/state/buckets.txt"
+    if not path_exists(spark, size):
+        write_text(spark, size, str(buckets_for(rows.count())))
+    buckets = int(read_text(spark, size))
+    arrived = rows.groupBy("game_id").agg(F.max_by(F.struct(*_VERSION), order).alias("version")).select("version.*")
+    versions = KeyedTable(spark, f"{root}/state/versions", ("game_id",), rows.schema, buckets)
+    sums = KeyedTable(spark, f"{root}/state/player_sums", ("username",), player_sums(rows).schema, buckets)
+    stats = KeyedTable(spark, root, ("username",), TABLES["player_stats"], buckets)
+
+    games = versions.touch(arrived)
+    stored = versions.read(games, number)
+    known = stored.select("game_id", order.alias("known"))
+    newer = (
+        arrived.join(known, "game_id", "left").where(F.col("known").isNull() | (order > F.col("known"))).select(*_VERSION).checkpoint()
     )
-    kept = earlier.join(arrived.select("game_id"), "game_id", "left_anti").select(*_VERSION)
-    versions = spark.read.parquet(write_snapshot(kept.unionByName(newest), f"{root}/versions", batch_id))
-
-    fresh = player_stats_from_games(versions, as_of)
-    counted = snapshot_before(spark, root, batch_id)
-    if counted:
-        changed = _names(replaced).unionByName(_names(arrived)).distinct().checkpoint()
-        carried = spark.read.parquet(counted).join(changed, "username", "left_anti")
-        fresh = carried.select(*PLAYER_STATS_COLUMNS).unionByName(fresh.join(changed, "username", "left_semi"))
-    write_snapshot(fresh, root, batch_id)
+    replaced = versions.touch(newer)
+    old = versions.read(replaced, number)
+    versions.replace(number, replaced, newer)
+    changed = sums.touch(old.unionByName(newer).select(F.explode(F.array("white_username", "black_username")).alias("username")))
+    sums.replace(number, changed, change_sums(sums.read(changed, number), old, newer))
+    stats.replace(number, changed, stats_from_sums(sums.read(changed, number + 1), as_of))
 
 
 def _player_stats_writer(raw_stream: DataFrame, sink_root: str, as_of=None):
@@ -124,7 +119,12 @@ def run_player_stats(spark, raw_path, sink_root, checkpoint, as_of=None, max_fil
     stream = read_stream(spark, raw_path, "raw_games", max_files_per_trigger)
     run_available(_player_stats_writer(stream, sink_root, as_of), checkpoint)
     found = latest_snapshot(spark, sink_root)
-    return empty_table(spark, "player_stats") if found is None else read_snapshot(spark, found[1], "player_stats")
+    return empty_table(spark, "player_stats") if found is None else read_player_stats(spark, sink_root)
+
+
+def read_player_stats(spark: SparkSession, sink_root: str) -> DataFrame:
+    """The newest statistics that the stream has written."""
+    return KeyedTable(spark, sink_root.rstrip("/"), ("username",), TABLES["player_stats"], 0).read()
 
 
 def start_monitor(
@@ -140,7 +140,8 @@ def start_monitor(
 
     ``kind`` is 'rejects', 'hourly' or 'player_stats'.  Each trigger writes the
     view as a new snapshot under ``sink_root``; read the newest with
-    ``rookery.sources.tables.latest_snapshot``.
+    ``rookery.sources.tables.latest_snapshot``, and the statistics with
+    ``read_player_stats``.
     """
     stream = read_stream(spark, raw_path, "raw_games")
     if kind == "player_stats":

@@ -1,21 +1,24 @@
 """Folding newly landed archive replies into the layers as a stream.
 
 Replies are read as a stream of files.  Each micro-batch is first landed as
-received (the durable log of consumed replies).  Only the batch's requests are
-decided again, and only what they can change is rebuilt: the urls of their
-documents, the player-months that hold these urls, the game ids of those
-player-months and the players of those games.  Everything else is carried from
-the previous batch.  What is rebuilt starts from the starting tables and all
-decided replies, with the same operators as the batch run, so the result equals
-the batch run over the same replies whatever the arrival order or micro-batch
-split.  A request is decided by its highest attempt among all replies seen so
-far, so a late reply for an earlier request cannot override a later one.
-
-Every layer is written as snapshot number ``batch_id``.  A replayed batch finds
-its snapshots committed and does nothing.
+received (the durable log of consumed replies).  Only requests whose deciding
+reply changes are followed further, and only what they can change is read,
+rebuilt and written: the urls of their documents, the player-months that hold
+these urls, the game ids of those player-months and the players of those games.
+The layers are keyed tables (``rookery.plans.keyed_layers``), so the cost of a
+micro-batch follows the size of the change.
+
+What is rebuilt starts from the starting tables and all decided replies, with the
+same operators as the batch run, so the result equals the batch run over the same
+replies whatever the arrival order or micro-batch split.  A request is decided by
+its highest attempt among all replies seen so far, so a late reply for an earlier
+request cannot override a later one.
+
+A micro-batch writes one version of every table.  A replayed one finds its
+version of the last table and does nothing.
 
 ``refresh_slices_batch`` is the variant for replies that arrive in order: each
-six-hour window is one daily run on the layers the window before it left.
+six-hour window is one run on the layers the window before it left.
 """
 
 from __future__ import annotations
@@ -24,48 +27,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.operators.games_load import SLICE, blocked_slices, loadable_rows, upsert_games
-from rookery.operators.players import player_stats_from_games, upsert_player_stats
 from rookery.operators.raw_merge import merge_raw
-from rookery.operators.validate import check_games, rejected_games, typed_valid
-from rookery.plans.daily import run_daily_batch
-from rookery.plans.layers import extract_to_raw, loaded_slices, request_metrics, requested_documents
+from rookery.operators.validate import check_games, typed_valid
+from rookery.plans.keyed_layers import START, KeyedLayers
+from rookery.plans.layers import loaded_slices
 from rookery.schemas import TABLES
-from rookery.session import checkpoint_root
 from rookery.sources.archives import decide, incoming_documents, missing_url_games, request_slices
-from rookery.sources.tables import (
-    committed_snapshots,
-    latest_snapshot,
-    read_snapshot,
-    snapshot_before,
-    write_snapshot,
-)
+from rookery.sources.buckets import KeyedTable, Touched
+from rookery.sources.tables import committed_snapshots, latest_snapshot, write_snapshot
 from rookery.streaming.common import has_version, read_stream, run_available, start
 
-# Layers that a full refresh carries from batch to batch, the last one written last.
-CARRIED = ["url_quarantine", "checked_games", "blocked_slices", "games", "player_stats"]
-
 WINDOW_SECONDS = 6 * 3600
-# Snapshot numbers set aside for the windows of one micro-batch.
+# Versions set aside for the windows of one micro-batch.
 WINDOWS_PER_BATCH = 1_000_000
 
 
-def _land(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, DataFrame]:
-    """The replies of this batch and of all batches so far, from the written log."""
+def _land(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """The replies of this batch, read from the log they were written to."""
     log = f"{root}/landed_responses"
     if not has_version(spark, log, batch_id):
         write_snapshot(batch, log, batch_id)
-    landed = committed_snapshots(spark, log)
-    reader = spark.read.schema(TABLES["archive_responses"])
-    return reader.parquet(dict(landed)[batch_id]), reader.parquet(*(path for _, path in landed))
-
+    return spark.read.schema(TABLES["archive_responses"]).parquet(dict(committed_snapshots(spark, log))[batch_id])
 
-def _replace(previous: DataFrame, keys: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """``previous`` with the rows of ``keys`` replaced by ``rebuilt``."""
-    return previous.join(keys, keys.columns, "left_anti").select(*previous.columns).unionByName(rebuilt)
 
+def _decide_again(layers: KeyedLayers, version: int, arrived: DataFrame) -> tuple[DataFrame, Touched, DataFrame, DataFrame]:
+    """Decide the batch's requests over all their replies so far.
 
-def _players(games: DataFrame) -> DataFrame:
-    return games.select(F.explode(F.array("white_username", "black_username")).alias("username"))
+    Returns all decided replies, the requests whose deciding reply changed, and
+    their replies before and now.
+    """
+    fresh = decide(arrived)
+    decided = layers.table("decided_responses", ["request_seq"], fresh.schema)
+    touched = decided.touch(arrived)
+    stored = decided.read(touched, version)
+    order = F.struct("attempt", "response_id")
+    best = stored.unionByName(fresh).groupBy("request_seq").agg(F.max_by(F.struct(*fresh.columns), order).alias("reply"))
+    known = stored.select("request_seq", order.alias("known"))
+    newer = (
+        best.select("reply.*")
+        .join(known, "request_seq", "left")
+        .where(F.col("known").isNull() | (order != F.col("known")))
+        .select(*fresh.columns)
+        .checkpoint()
+    )
+    changed = decided.touch(newer)
+    before = decided.read(changed, version)
+    decided.replace(version, changed, newer)
+    return decided.read(before=version + 1), changed, before, newer
 
 
 def refresh_batch(
@@ -80,89 +88,59 @@ def refresh_batch(
     as_of=None,
 ) -> None:
     """Land one micro-batch and refresh the layers; ``games=None`` stops after the raw layer."""
-    root = out_root.rstrip("/")
-    carried = ["decided_responses", "raw_games", *(CARRIED if games is not None else [])]
-    if has_version(spark, f"{root}/{carried[-1]}", batch_id):
+    root, version = out_root.rstrip("/"), batch_id + 1
+    last = "raw_games" if games is None else "player_stats"
+    if has_version(spark, f"{root}/{last}", version):
         return
-    checkpoint_root(spark)
-    arrived, responses = _land(spark, batch, batch_id, root)
-    earlier = {name: snapshot_before(spark, f"{root}/{name}", batch_id) for name in carried}
-
-    def store(name: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        path = write_snapshot(rows, f"{root}/{name}", batch_id, partition_by)
-        return read_snapshot(spark, path, name) if name in TABLES else spark.read.schema(rows.schema).parquet(path)
-
-    if None in earlier.values():
-        if games is not None:
-            run_daily_batch(spark, requests, responses, raw, games, stats, root, as_of, version=batch_id, land=False)
-            return
-        decided = store("decided_responses", decide(responses))
-        store("raw_games", extract_to_raw(requests, responses, raw, as_of, decided), ["source_period"])
-        return
-
-    previous = {
-        name: read_snapshot(spark, path, name) if name in TABLES else spark.read.parquet(path)
-        for name, path in earlier.items()
-    }
-    touched = arrived.select("request_seq").distinct()
-    redecided = decide(responses.join(touched, "request_seq", "left_semi"))
-    decided = store("decided_responses", _replace(previous["decided_responses"], touched, redecided))
-
-    # Urls in the previous or the new documents of the batch's requests.
-    both = [
-        incoming_documents(responses, requests, replies.join(touched, "request_seq", "left_semi")).select("url")
-        for replies in (previous["decided_responses"], decided)
-    ]
-    urls = both[0].unionByName(both[1]).where(F.col("url").isNotNull()).distinct().checkpoint()
-    documents = incoming_documents(responses, requests, decided).join(urls, "url", "left_semi").checkpoint()
-    merged = merge_raw(raw.join(urls, "url", "left_semi"), documents, as_of)
-    new_raw = store("raw_games", _replace(previous["raw_games"], urls, merged), ["source_period"])
+    layers = KeyedLayers(root, raw, games, stats)
+    arrived = _land(spark, batch, batch_id, root)
+    decided, changed, before, now = _decide_again(layers, version, arrived)
+
+    # All versions of a document, of whichever request, lie together under its url.
+    incoming = incoming_documents(None, requests, now).where("url IS NOT NULL").checkpoint()
+    earlier = incoming_documents(None, requests, before).where("url IS NOT NULL")
+    versions = layers.table("document_versions", ["url"], incoming.schema)
+    urls = versions.touch(incoming.select("url").unionByName(earlier.select("url")))
+    others = versions.read(urls, version).join(changed.keys, "request_seq", "left_anti").select(*incoming.columns)
+    versions.replace(version, urls, others.unionByName(incoming))
+    merged = merge_raw(layers.raw.read(urls, START), versions.read(urls, version + 1), as_of)
+    moved = layers.replace_documents(version, urls, merged)
     if games is None:
         return
 
-    touched_decided = decided.join(touched, "request_seq", "left_semi")
-    store(
-        "url_quarantine",
-        _replace(previous["url_quarantine"], touched, missing_url_games(responses, requests, touched_decided)),
-    )
-    # Player-months that held or hold such a url, or that the batch's requests name.
-    slices = (
-        previous["raw_games"].join(urls, "url", "left_semi").select(*SLICE)
-        .unionByName(new_raw.join(urls, "url", "left_semi").select(*SLICE))
-        .unionByName(request_slices(requests.join(touched, "request_seq", "left_semi")))
-        .distinct()
-        .checkpoint()
-    )
-    wanted = loaded_slices(requests, responses, decided).join(slices, SLICE, "left_semi")
-    checked = store(
-        "checked_games",
-        _replace(previous["checked_games"], slices, check_games(requested_documents(new_raw, wanted), as_of)),
-    )
-    valid = typed_valid(checked)
-    changed = valid.join(slices, SLICE, "left_semi")
-    blocked = store("blocked_slices", _replace(previous["blocked_slices"], slices, blocked_slices(changed)))
-    store("rejects", rejected_games(checked))
-    store("run_metrics", request_metrics(requests, responses, checked, decided))
-
-    game_ids = (
-        typed_valid(previous["checked_games"]).join(slices, SLICE, "left_semi").select("game_id")
-        .unionByName(changed.select("game_id"))
-        .distinct()
-        .checkpoint()
-    )
-    fresh = loadable_rows(valid.join(game_ids, "game_id", "left_semi"), blocked)
-    reloaded = upsert_games(games.join(game_ids, "game_id", "left_semi"), fresh, as_of)
-    new_games = store("games", _replace(previous["games"], game_ids, reloaded))
-
-    names = (
-        _players(previous["games"].join(game_ids, "game_id", "left_semi"))
-        .unionByName(_players(new_games.join(game_ids, "game_id", "left_semi")))
-        .distinct()
-        .checkpoint()
-    )
-    recomputed = player_stats_from_games(new_games, as_of).join(names, "username", "left_semi")
-    rebuilt = upsert_player_stats(stats.join(names, "username", "left_semi"), recomputed)
-    store("player_stats", _replace(previous["player_stats"], names, rebuilt))
+    quarantined = missing_url_games(None, requests, now)
+    quarantine = layers.table("url_quarantine", ["request_seq"], quarantined.schema)
+    quarantine.replace(version, changed, quarantined)
+
+    # Player-months that held or hold such a url, or that a changed request names.
+    named = request_slices(requests.join(changed.keys, "request_seq", "left_semi"))
+    slices = layers.by_slice.touch(moved.select(*SLICE).unionByName(named))
+    held = layers.by_slice.read(slices, version).unionByName(layers.by_slice.read(slices, version + 1))
+    ids = layers.games.touch(held)
+    loaded = loaded_slices(requests, None, decided)
+    # A game id may occur in other player-months as well; the latest document wins.
+    places = layers.by_game.read(ids, version + 1).join(loaded, SLICE, "left_semi")
+    documents = layers.documents(version, places).join(loaded, SLICE, "left_semi")
+    valid = typed_valid(check_games(documents, as_of)).checkpoint()
+
+    found = blocked_slices(valid.join(slices.keys, SLICE, "left_semi"))
+    blocked = layers.table("blocked_slices", SLICE, found.schema)
+    blocked.replace(version, slices, found)
+    fresh = loadable_rows(valid, blocked.read(before=version + 1)).join(ids.keys, "game_id", "left_semi")
+    layers.replace_games(version, ids, upsert_games(layers.games.read(ids, START), fresh, as_of), START, as_of)
+
+
+def _run_window(layers: KeyedLayers, version: int, requests: DataFrame, responses: DataFrame, as_of=None) -> None:
+    """One run over the given requests on the layers as they are, loading their player-months."""
+    decided = decide(responses).checkpoint()
+    incoming = incoming_documents(None, requests, decided).where("url IS NOT NULL").checkpoint()
+    urls = layers.raw.touch(incoming)
+    layers.replace_documents(version, urls, merge_raw(layers.raw.read(urls, version), incoming, as_of))
+    slices = layers.by_slice.touch(loaded_slices(requests, None, decided))
+    documents = layers.documents(version, layers.by_slice.read(slices, version + 1)).join(slices.keys, SLICE, "left_semi")
+    fresh = loadable_rows(typed_valid(check_games(documents, as_of)).checkpoint()).checkpoint()
+    ids = layers.games.touch(fresh)
+    layers.replace_games(version, ids, upsert_games(layers.games.read(ids, version), fresh, as_of), version, as_of)
 
 
 def refresh_slices_batch(
@@ -184,27 +162,25 @@ def refresh_slices_batch(
     the replies that are new.  Replies without a time come first.
     """
     root = out_root.rstrip("/")
-    arrived, responses = _land(spark, batch, batch_id, root)
+    layers = KeyedLayers(root, raw, games, stats)
+    arrived = _land(spark, batch, batch_id, root)
+    replies = layers.table("replies", ["request_seq"], arrived.schema)
+    touched = replies.touch(arrived)
+    version = batch_id * WINDOWS_PER_BATCH + 1
+    replies.replace(version, touched, replies.read(touched, version).unionByName(arrived))
+    responses = replies.read(touched, version + 1)
     window = F.coalesce(F.floor(F.unix_seconds(F.col("fetched_at").cast("timestamp")) / WINDOW_SECONDS), F.lit(0))
     found = sorted(row[0] for row in arrived.select(window).distinct().collect())
-    start_tables = {"raw_games": raw, "games": games, "player_stats": stats}
-    for version, number in enumerate(found, batch_id * WINDOWS_PER_BATCH):
-        if has_version(spark, f"{root}/player_stats", version):
+    for version, number in enumerate(found, version):
+        if has_version(spark, layers.stats.root, version):
             continue
-        paths = {name: snapshot_before(spark, f"{root}/{name}", version) for name in start_tables}
-        current = [
-            start_tables[name] if path is None else read_snapshot(spark, path, name) for name, path in paths.items()
-        ]
         named = arrived.where(window == number).select("request_seq").distinct()
-        run_daily_batch(
-            spark,
+        _run_window(
+            layers,
+            version,
             requests.join(named, "request_seq", "left_semi"),
             responses.where(window <= number).join(named, "request_seq", "left_semi"),
-            *current,
-            root,
             as_of,
-            version=version,
-            land=False,
         )
 
 
@@ -273,8 +249,9 @@ def start_refresh(
 
 
 def read_final(spark: SparkSession, table_root: str, name: str, fallback: DataFrame) -> DataFrame:
-    """The newest committed snapshot of a layer, or ``fallback`` when none was written."""
+    """The newest version of a layer, or ``fallback`` when no replies have arrived yet."""
     found = latest_snapshot(spark, table_root)
-    if found is None:
+    if found is None or found[0] == 0:
         return fallback
-    return read_snapshot(spark, found[1], name)
+    keys = {"raw_games": ("url",), "games": ("game_id",), "player_stats": ("username",)}[name]
+    return KeyedTable(spark, table_root, keys, TABLES[name], 0).read()
