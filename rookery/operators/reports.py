@@ -131,6 +131,15 @@ def best_wins_all(games: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def merge_best_wins(stored: DataFrame, added: DataFrame, k: int = 10) -> DataFrame:
+    """The lists of ``best_wins_all`` over all games, from its lists over older and over newer ones.
+
+    No game outside the lists is needed: once outvoted, a win cannot return.
+    """
+    wins = stored.drop("rank").unionByName(added.drop("rank"))
+    return _top_wins(wins, k).select(*stored.columns)
+
+
 def best_wins(games: DataFrame, username: str = "kestrel_maven", k: int = 10) -> DataFrame:
     """One fetched player's k wins against the highest-rated opponents.
 

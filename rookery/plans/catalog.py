@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rookery.operators import activity, game_records, games_load, matchups, players, raw_audit, reports, validate
 from rookery.plans import layers
 from rookery.plans.daily import read_result, run_daily_batch
+from rookery.plans.named_tables import publish_layers
 from rookery.session import configure, fresh_dir
 from rookery.sources import archives
 from rookery.sources.staging import write_staging
@@ -87,6 +88,21 @@ def extract_to_raw(spark, root, as_of=DEFAULT_AS_OF):
     )
 
 
+def run_summary(spark, root, as_of=DEFAULT_AS_OF):
+    """The whole run in one row: times, how requests ended, and games extracted, rejected and loaded."""
+    return layers.run_summary(
+        _t(spark, root, "fetch_requests"),
+        _t(spark, root, "archive_responses"),
+        _t(spark, root, "raw_games"),
+        as_of,
+    )
+
+
+def publish_tables(spark, root):
+    """The layers as SQL tables in the schema analytics, described column by column."""
+    return publish_layers(_t(spark, root, "raw_games"), _t(spark, root, "games"), _t(spark, root, "player_stats"))
+
+
 def run_metrics(spark, root, as_of=DEFAULT_AS_OF):
     """Per request: status and counts extracted, valid, rejected and loaded."""
     return layers.run_metrics(
@@ -539,3 +555,11 @@ def loaded_player_stats(spark, root, as_of=DEFAULT_AS_OF):
     """Load the raw layer into games, then compute every player's statistics."""
     new_games = layers.validate_and_load_games(_t(spark, root, "raw_games"), _t(spark, root, "games"), as_of)
     return players.player_stats_from_games(new_games, as_of)
+
+
+def stream_best_wins(spark, root):
+    """Every fetched player's ten best wins, kept up to date from games read as a stream."""
+    from rookery.streaming import monitors
+
+    out, ck = _stream_dirs(spark, "best-wins")
+    return monitors.run_best_wins(configure(spark), _table_file(root, "games"), out, ck)

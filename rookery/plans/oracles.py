@@ -12,8 +12,10 @@ from rookery.sources import archives
 
 ORACLE_SQL: dict[str, str] = {
     "run_metrics": layers.RUN_METRICS_SQL,
+    "run_summary": layers.RUN_SUMMARY_SQL,
     "stream_reject_monitor": validate.REJECT_REASON_SUMMARY_SQL,
     "stream_hourly_game_counts": validate.HOURLY_GAME_COUNTS_SQL,
+    "stream_best_wins": reports.BEST_WINS_ALL_SQL,
     "stream_player_stats": players.player_stats_sql(validate.CURRENT_VERSIONS_SQL),
     "loaded_player_stats": players.player_stats_sql(validate.VALIDATE_AND_LOAD_GAMES_SQL),
     "validate_games": validate.VALIDATE_GAMES_SQL,

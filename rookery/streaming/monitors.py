@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.operators.players import change_sums, player_sums, stats_from_sums
+from rookery.operators.reports import best_wins_all, merge_best_wins
 from rookery.operators.validate import check_games, typed_valid
 from rookery.schemas import TABLES
 from rookery.session import checkpoint_root
@@ -95,6 +96,40 @@ def _player_stats_writer(raw_stream: DataFrame, sink_root: str, as_of=None):
     )
 
 
+_BEST_WINS = (
+    "player string, rank int, game_id string, opponent_name string, opponent_rating int, time_class string, end_time timestamp_ntz"
+)
+
+
+def _best_wins_table(spark: SparkSession, root: str, buckets: int) -> KeyedTable:
+    return KeyedTable(spark, root, ("player",), spark.createDataFrame([], _BEST_WINS).schema, buckets)
+
+
+def refresh_best_wins(batch: DataFrame, batch_id: int, sink_root: str) -> None:
+    """Fold one micro-batch of new games into every fetched player's best wins.
+
+    Only the lists of players with new wins are read and written.
+    """
+    spark, root = batch.sparkSession, sink_root.rstrip("/")
+    if has_version(spark, root, batch_id):
+        return
+    checkpoint_root(spark)
+    size = f"{root}/buckets.txt"
+    if not path_exists(spark, size):
+        write_text(spark, size, str(buckets_for(batch.count())))
+    table = _best_wins_table(spark, root, int(read_text(spark, size)))
+    won = best_wins_all(batch).checkpoint()
+    players = table.touch(won)
+    table.replace(batch_id, players, merge_best_wins(table.read(players, batch_id), won))
+
+
+def run_best_wins(spark, games_path, sink_root, checkpoint, max_files_per_trigger=None):
+    """Drain the games that are available into the lists of best wins."""
+    stream = read_stream(spark, games_path, "games", max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(lambda batch, number: refresh_best_wins(batch, number, sink_root)), checkpoint)
+    return _best_wins_table(spark, sink_root.rstrip("/"), 0).read()
+
+
 def _run(spark: SparkSession, aggregated: DataFrame, sink_root: str, checkpoint: str) -> DataFrame:
     writer = aggregated.writeStream.outputMode("complete").foreachBatch(snapshot_sink(sink_root))
     run_available(writer, checkpoint)

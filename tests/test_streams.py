@@ -203,3 +203,19 @@ def test_slice_refresh_applies_windows_in_order(spark, data_dir, work):
         games = validate_and_load_games(raw, games, slices=loaded_slices(named, seen)).checkpoint()
         stats = load_player_stats(games, stats).checkpoint()
     assert rows_of(streamed.collect()) == rows_of(stats.collect())
+
+
+def test_best_wins_follow_new_games(spark, data_dir, work):
+    from rookery.operators.reports import best_wins_all
+
+    parts = split_table(f"{data_dir}/odd/games.parquet", f"{work}/games_parts", 3)
+    watched = f"{work}/games_in"
+    staged(watched, parts[:1])
+    monitors.run_best_wins(spark, watched, f"{work}/bw", f"{work}/bw_ck", 1)
+    staged(watched, parts[1:])
+    got = monitors.run_best_wins(spark, watched, f"{work}/bw", f"{work}/bw_ck", 1)
+    games = read_table(spark, f"{data_dir}/odd", "games")
+    want = rows_of(best_wins_all(games).collect())
+    assert rows_of(got.collect()) == want
+    monitors.refresh_best_wins(games, 2, f"{work}/bw")  # a replayed batch
+    assert rows_of(monitors.run_best_wins(spark, watched, f"{work}/bw", f"{work}/bw_ck", 1).collect()) == want
