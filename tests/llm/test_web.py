@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import html
 import random
+import time
 
 from rookery.llm import page_text, quotes, url_rules
 
@@ -86,6 +88,67 @@ def test_short_pages_follow_their_host(spark):
     assert page_text.extract_pages(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
 
 
+def test_articles_keep_their_text_on_odd_pages():
+    # Invented pages with markup that hides articles from careless readers.
+    text = "A sentence of the story that goes on for a while. " * 3
+    story = f"<p>{text}</p><p>{text}</p>"
+    body = "\n".join([text.strip()] * 2)
+    cases = {
+        "self-closed drawing": (f"<article><h1>Title</h1><svg width='1'/>{story}</article>", f"Title\n{body}"),
+        "custom element": (f"<article><h1>Title</h1><button-group>Of</button-group>{story}</article>", f"Title\nOf\n{body}"),
+        "one form around all": (f"<form id='aspnetForm'><nav>Menu</nav><h1>Title</h1>{story}</form>", f"Title\n{body}"),
+        "named after its neighbour": (f"<div class='content-with-sidebar'><h1>Title</h1>{story}</div>", f"Title\n{body}"),
+        "header of the entry": (f"<article><h1 class='entry-header'>Title</h1>{story}</article>", f"Title\n{body}"),
+        "header in a box": (f"<div class='post'><div class='article-header'><h1>Title</h1></div>{story}</div>", f"Title\n{body}"),
+        "quoted bracket": (f"<article><h1 title='a > b' data-x=\"<p>\">Title</h1>{story}</article>", f"Title\n{body}"),
+        "stray quote": (f"<article><h1 don't>Title</h1><p>It's {text}</p></article>", f"Title\nIt's {text.strip()}"),
+        "unclosed notice": (f"<div class='cookie-banner'>We use them.</div><article>{story}</article>", body),
+    }
+    for name, (page_html, expected) in cases.items():
+        assert page_text.main_text(f"<html><body>{page_html}</body></html>") == expected, name
+
+
+def test_generated_articles():
+    """Articles built from known blocks, with inline tags, references and clutter between them."""
+    rng = random.Random(8)
+    words = "river town evening bridge north valley caf&eacute; R&amp;D 5&nbsp;km &lt;tag&gt;".split(" ")
+    inline = ["<b>{}</b>", "<a href='/x?a=1&b=2'>{}</a>", "<span class=x>{}</span>", "{}<!-- <p> -->", "{}<br/>", "<i>{}</i >"]
+    clutter = ["<nav><p>Menu</p></nav>", "<aside>Other news</aside>", "<div class='ad-slot'>Buy</div>", "<script>if (a<b) x='</p>'</script>",
+               "<div class='share-buttons'><a>Share</a></div>", "<form><input name=q></form>", "<svg><text>x</text></svg>", "<div id=comments><p>Nice one</p></div>"]
+    wrap = ["<p>{}</p>", "<p>{}", "<div><p>{}</p></div>", "<section><div>{}</div></section>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>", "<h2>{}</h2>"]
+    for _ in range(200):
+        parts, expected = [], []
+        for _ in range(rng.randint(3, 12)):
+            chosen = [rng.choice(words) for _ in range(rng.randint(5, 30))]
+            marked = [rng.choice(inline).format(w) if rng.random() < 0.1 else w for w in chosen]
+            parts.append(rng.choice(wrap).format((" ", "\n  ")[rng.random() < 0.3].join(marked)))
+            expected.append(" ".join(html.unescape(" ".join(chosen)).split()))
+            if rng.random() < 0.4:
+                parts.append(rng.choice(clutter))
+        found = page_text.main_text(page(f"<article>{''.join(parts)}</article>"))
+        assert found.split("\n") == expected
+
+
+def test_time_grows_with_the_page():
+    def seconds(depth: int) -> float:
+        text = "<div>some text".join([""] * depth) + "</p></li>" * depth
+        start = time.perf_counter()
+        page_text.main_text(text)
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert min(seconds(16_000) for _ in range(3)) < 16 * max(min(seconds(4_000) for _ in range(3)), 0.01)
+
+
+def test_pages_without_host_and_clashing_columns(spark):
+    a, b = page("<div class='a'><p>First page.</p></div>"), page("<div class='b'><p>Second page, longer.</p></div><div class='a'><p>No.</p></div>")
+    rows = [(1, None, a, "h", 1), (1, None, a, "h", 1), (2, "", b, "h", 1), (3, "no host", "<p>" + "word " * 200_000, "h", 1)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string, host string, text int")).collect()
+    texts = sorted((r.page_id, r.text[:30]) for r in found)
+    assert texts == [(1, "First page."), (1, "First page."), (2, "Second page, longer."), (3, "word word word word word word ")]
+    assert max(r.n_chars for r in found) == 999_999
+
+
 def test_replies_follow_what_they_quote(spark):
     # An invented thread: 3 answers 1, and 4 answers 3 while quoting 1 through it.
     rows = [
