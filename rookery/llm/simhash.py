@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.llm.storage import materialize
@@ -42,16 +42,23 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def _content() -> Column:
+    """Tells rows with the same doc_id and different texts apart."""
+    return F.xxhash64("text").alias("content")
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (as a signed 64-bit number) of every row."""
+    """doc_id, a hash of the text and the fingerprint (as a signed 64-bit number) of every row."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = np.array([fingerprint(value.as_py(), shingle_words) for value in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64))], ["doc_id", "code"])
+            codes = np.array([fingerprint(value.as_py(), shingle_words) for value in batch.column(2)], np.uint64)
+            columns = [batch.column(0), batch.column(1), pa.array(codes.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "code"])
 
-    rows = docs.select("doc_id", "text")
-    return rows.mapInArrow(compute, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, code bigint")
+    rows = docs.select("doc_id", _content(), "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(compute, f"doc_id {kind}, content bigint, code bigint")
 
 
 def covering_masks(positions: list[int], distance: int) -> list[int]:
@@ -154,6 +161,20 @@ def near_links(codes: DataFrame, distance: int = MAX_DISTANCE, limit: int = BUCK
     return first.where("b IS NOT NULL").unionByName(second).select("a", "b")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, distance: int, limit: int) -> DataFrame:
+    """``fingerprints`` with the row of each group that stays: smallest doc_id, then smallest content."""
+    prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "content"))
+    codes = prints.groupBy("code").agg(F.min(row).alias("first"))
+    groups = connected_components(near_links(codes, distance, limit), "a", "b")
+    members = codes.join(groups, F.col("code") == F.col("node"), "left").select(
+        "code", "first", F.coalesce("component", "code").alias("component")
+    )
+    members = materialize(members, "fingerprint-groups")
+    smallest = members.groupBy("component").agg(F.min("first").alias("keep"))
+    return prints.join(members.join(smallest, "component").select("code", "keep"), "code")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE, limit: int = BUCKET_LIMIT
 ) -> DataFrame:
@@ -164,24 +185,20 @@ def near_duplicate_groups(
     texts have fingerprint zero and are linked like any other.  A row without an
     id gets a fingerprint and the group's smallest id, null if none has an id.
     """
-    prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    codes = prints.groupBy("code").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_links(codes, distance, limit), "a", "b")
-    members = codes.join(groups, F.col("code") == F.col("node"), "left").select(
-        "code", "first_id", F.coalesce("component", "code").alias("component")
-    )
-    members = materialize(members, "fingerprint-groups")
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = members.join(smallest, "component").select("code", "component_id")
-    return prints.join(named, "code").select(
-        "doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id"
+    return _grouped(docs, shingle_words, distance, limit).select(
+        "doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), F.col("keep.doc_id").alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id.
 
-    Rows without an id cannot be told apart and all stay.
+    Rows that repeat an id with another text are documents of their own.  Rows
+    that repeat both are one document and stay together.  Rows without an id
+    cannot be told apart and all stay.
     """
-    extra = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*(F.col(f"`{name}`") for name in docs.columns))
+    grouped = _grouped(docs, SHINGLE_WORDS, MAX_DISTANCE, BUCKET_LIMIT)
+    extra = grouped.where(F.struct("doc_id", "content") != F.col("keep")).where("doc_id IS NOT NULL").select("doc_id", "content")
+    whole = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    rows = docs.select(whole, "doc_id", _content())
+    return rows.join(extra, ["doc_id", "content"], "left_anti").select("row.*")

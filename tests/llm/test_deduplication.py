@@ -119,3 +119,12 @@ def test_empty_tables(no_docs):
     assert exact_dedup.drop_exact_duplicates(no_docs).count() == 0
     assert simhash.near_duplicate_groups(no_docs).count() == 0
     assert simhash.drop_near_duplicates(no_docs).count() == 0
+
+
+def test_unique_texts_stay_where_ids_repeat(spark):
+    a, b = "the river runs through the old town " * 9, "nobody had seen a bridge like this one " * 9
+    rows = [(2, b), (5, a), (5, b), (7, a + "today"), (8, a)]
+    docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id bigint, text string, content int")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(2, b), (5, a)]
