@@ -2,8 +2,10 @@
 
 A document passes when it is long enough, is not mostly repeated, and its
 histograms of character classes and of common words lie close to those of at
-least one language. The language references are mean histograms over the whole
-corpus, so nothing has to be tuned by hand for a new corpus.
+least one language.  The references are mean histograms of every language in
+the corpus, over all its documents; the common words of languages without a list
+here are learned from the corpus too.  A document whose language has no
+reference is judged by its length and repeats alone.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The most frequent words of each language, as lists of function words have them.
@@ -27,6 +29,8 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une est que pour qui dans par sur au pas avec",
 }
 
+N_COMMON_WORDS = 20
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Shorter documents have histograms too coarse to compare.
@@ -40,7 +44,12 @@ _SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 _SPACES = np.frombuffer(b" \t\n\x0b\f\r", np.uint8)
 
 # Each common word as it stands inside and at the start of a sentence.
-_WORDS = {lang: [(w.encode(), w.capitalize().encode()) for w in words.split()] for lang, words in COMMON_WORDS.items()}
+def _spellings(words: str) -> list[tuple[bytes, bytes]]:
+    padded = [*words.split(), *[""] * N_COMMON_WORDS][:N_COMMON_WORDS]
+    return [(w.encode(), w.capitalize().encode()) for w in padded]
+
+
+_WORDS = {lang: _spellings(words) for lang, words in COMMON_WORDS.items()}
 
 
 def _class_matrix() -> np.ndarray:
@@ -74,9 +83,9 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / max(counts.sum(), 1)
 
 
-def _word_shares(counts: Counter, n_words: int, lang: str) -> list[float]:
+def _word_shares(counts: Counter, n_words: int, common: list[tuple[bytes, bytes]]) -> list[float]:
     """Shares of a language's common words, and of all other words."""
-    found = [counts[inside] + (counts[first] if first != inside else 0) for inside, first in _WORDS[lang]]
+    found = [counts[inside] + (counts[first] if first != inside else 0) for inside, first in common]
     return [n / n_words for n in (*found, n_words - sum(found))]
 
 
@@ -94,6 +103,7 @@ class References:
     langs: list[str]
     chars: np.ndarray
     words: np.ndarray
+    common: dict[str, list[tuple[bytes, bytes]]]  # common words of each language
 
     @cached_property
     def word_limits(self) -> np.ndarray:
@@ -102,14 +112,52 @@ class References:
         nothing[:, -1] = 1
         return MAX_WORD_DISTANCE * distances(nothing, self.words)
 
+    def near(self, lang: str | None) -> list[int]:
+        """References for a text: the listed languages and its own; none if its own has none."""
+        if lang is not None and lang not in self.langs:
+            return []
+        return [k for k, name in enumerate(self.langs) if name in COMMON_WORDS or name == lang]
+
+
+def common_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, list[tuple[bytes, bytes]]]:
+    """The words that stand in most documents of each language, for languages without a list of their own."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[tuple[str, str]] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            langs, words = zip(*found)
+            columns = [pa.array(langs, pa.string()), pa.array(words, pa.string()), pa.array(found.values(), pa.int64())]
+            found.clear()
+            return pa.RecordBatch.from_arrays(columns, ["lang", "word", "n"])
+
+        for batch in batches:
+            for language, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found.update((language, word) for word in set(value.as_py().lower().split()))
+                if len(found) > 200_000:
+                    yield counted()
+        if found:
+            yield counted()
+
+    others = docs.where(F.col(lang).isNotNull() & ~F.col(lang).isin(*COMMON_WORDS) & F.col(text).isNotNull())
+    if others.select(lang).isEmpty():
+        return {}
+    totals = others.select(lang, text).mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = totals.withColumn("place", place).where(F.col("place") <= N_COMMON_WORDS)
+    words = top.groupBy("lang").agg(F.concat_ws(" ", F.sort_array(F.collect_list(F.struct("place", "word")))["word"]).alias("words"))
+    return {row["lang"]: _spellings(row["words"]) for row in words.collect()}
+
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> References:
-    """Mean histograms of every known language over all its comparable documents.
+    """Mean histograms of every language over all its comparable documents.
 
     Each task sums its documents first, so the shuffle holds a few numbers per
     task and the result a fixed number per language.
     """
 
+    common = _WORDS | common_words(docs, text, lang)
+
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, list] = {}
         for batch in batches:
@@ -123,7 +171,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
                 total = totals.setdefault(code, [0, 0.0, 0.0])
                 total[0] += 1
                 total[1] += _shares(chars)
-                total[2] += np.array(_word_shares(Counter(words), len(words), code))
+                total[2] += np.array(_word_shares(Counter(words), len(words), common[code]))
         rows = [
             {"lang": code, "place": place, "value": float(value)}
             for code, (n, chars, words) in totals.items()
@@ -131,14 +179,14 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
         ]
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("lang", pa.string()), ("place", pa.int32()), ("value", pa.float64())]))
 
-    known = docs.where(F.col(lang).isin(*COMMON_WORDS) & F.col(text).isNotNull()).select(lang, text)
+    known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(lang, text)
     totals = known.mapInArrow(sums, "lang string, place int, value double").groupBy("lang", "place").agg(F.sum("value").alias("value"))
     values = {(row["lang"], row["place"]): row["value"] for row in totals.collect()}
     langs = sorted({code for code, _ in values})
-    n_classes, n_words = _CLASSES.shape[1], 1 + len(_WORDS["en"])
+    n_classes, n_words = _CLASSES.shape[1], 1 + N_COMMON_WORDS
     means = np.array([[values[code, 1 + k] / values[code, 0] for k in range(n_classes + n_words)] for code in langs])
     means = means.reshape(len(langs), n_classes + n_words)
-    return References(langs, means[:, :n_classes], means[:, n_classes:])
+    return References(langs, means[:, :n_classes], means[:, n_classes:], common)
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -160,12 +208,14 @@ def _repeated_words(words: list[bytes]) -> int:
     return covered
 
 
-def measure(text: str | None, references: References) -> dict:
+def measure(text: str | None, lang: str | None, references: References) -> dict:
     """Every count, distance and decision for one text; a null text has no words.
 
-    A distance is null where the text is too short to compare or no language
-    has a reference, and then it rejects nothing.
+    A distance is null where the text is too short to compare or its language
+    has no reference, and then it rejects nothing.  A text of unknown language is
+    compared with the listed ones.
     """
+    near = references.near(lang)
     raw = (text or "").encode()
     words = raw.split()
     n_words = len(words)
@@ -175,14 +225,14 @@ def measure(text: str | None, references: References) -> dict:
     repeated = _repeated_words(words)
     failed = n_words < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n_words
     kept, char_distance, word_distance = not failed, None, None
-    if references.langs and n_chars >= MIN_CHARS_TO_COMPARE:
-        char_distance = float(distances(_shares(_CLASSES.T @ by_byte), references.chars).min())
+    if near and n_chars >= MIN_CHARS_TO_COMPARE:
+        char_distance = float(distances(_shares(_CLASSES.T @ by_byte), references.chars[near]).min())
         kept = kept and char_distance <= MAX_CHAR_DISTANCE
-    if references.langs and n_words >= MIN_WORDS_TO_COMPARE:
+    if near and n_words >= MIN_WORDS_TO_COMPARE:
         counts = Counter(words)
-        apart = distances(np.array([_word_shares(counts, n_words, lang) for lang in references.langs]), references.words)
+        apart = distances(np.array([_word_shares(counts, n_words, references.common[references.langs[k]]) for k in near]), references.words[near])
         word_distance = float(apart.min())
-        kept = kept and bool((apart <= references.word_limits).any())
+        kept = kept and bool((apart <= references.word_limits[near]).any())
     return {
         "n_words": n_words,
         "word_chars": n_chars - int(by_byte[_SPACES].sum()),
@@ -202,26 +252,26 @@ _RESULT = (
 )
 
 
-def quality(text: Column, references: References) -> Column:
+def quality(text: Column, lang: Column, references: References) -> Column:
     """A struct column with the counts, distances and verdict of each text."""
 
     @F.arrow_udf(_RESULT)
-    def judge(texts: pa.Array) -> pa.Array:
+    def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
         kinds = {"char_distance": pa.float64(), "word_distance": pa.float64(), "base_failed": pa.bool_(), "kept": pa.bool_()}
         names = [part.split(":")[0].strip() for part in _RESULT[7:-1].split(",")]
         kind = pa.struct([(name, kinds.get(name, pa.int64())) for name in names])
-        return pa.array((measure(value.as_py(), references) for value in texts), kind)
+        return pa.array((measure(value.as_py(), lang, references) for value, lang in zip(texts, langs.to_pylist())), kind)
 
-    return judge(text)
+    return judge(text, lang)
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """One row per document with its counts and verdict, whatever columns ``docs`` has besides."""
     references = language_references(docs)
-    return docs.select("doc_id", quality(F.col("text"), references).alias("quality")).select("doc_id", "quality.*")
+    return docs.select("doc_id", quality(F.col("text"), F.col("lang"), references).alias("quality")).select("doc_id", "quality.*")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns; no row is moved between tasks."""
     references = language_references(docs)
-    return docs.where(quality(F.col("text"), references)["kept"])
+    return docs.where(quality(F.col("text"), F.col("lang"), references)["kept"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -40,6 +41,21 @@ def test_prose_stays_and_junk_goes(spark):
     assert kept == {*range(30), 103}
 
 
+def test_any_language_of_the_corpus_is_judged_by_its_own_prose(spark):
+    # Invented words stand for a language without a word list; its function words are every third word.
+    rng = random.Random(6)
+    small = "ka lo mi tu se ra no pe".split()
+
+    def prose() -> str:
+        return " ".join(rng.choice(small) if k % 3 == 0 else "".join(rng.choices("abdeiklmnorstu", k=6)) for k in range(240))
+
+    shout = " ".join(f"{w.upper()}!!##" for w in prose().split())
+    rows = [(k, prose(), "xx") for k in range(20)] + [(50, shout, "xx"), (51, prose(), "one"), (52, "too short", "zz")]
+    docs = spark.createDataFrame([*rows, *((100 + k, varied(k), "en") for k in range(5))], "doc_id bigint, text string, lang string")
+    kept = {r.doc_id for r in quality.keep_good_documents(docs).collect()}
+    assert kept == {*range(20), 51, *range(100, 105)}
+
+
 def test_distance_bounds():
     import numpy as np
 
