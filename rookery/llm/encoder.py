@@ -28,17 +28,17 @@ def _bytes_by_character() -> dict[str, int]:
 def load_encoder(path: str) -> Callable[[str], np.ndarray]:
     """A function from text to token ids for a byte-level BPE tokenizer file.
 
-    Ids are those of the tokenizers library, which adds no special tokens but
-    gives those written in a text their own id.  Its merges are in rank order, so
-    Latin-1 text without them, on whose character classes all libraries agree,
-    can take a much faster encoder over the same vocabulary.
+    Ids are those of the tokenizers library without special tokens; where a text
+    spells one out, that is ordinary text.  Its merges are in rank order, so
+    Latin-1 text, on whose character classes all libraries agree, can take a much
+    faster encoder over the same vocabulary.
     """
     import tiktoken
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    tokenizer.encode_special_tokens = True
     to_byte = _bytes_by_character()
     ranks = {bytes(map(to_byte.__getitem__, token)): rank for token, rank in tokenizer.get_vocab(with_added_tokens=False).items() if all(c in to_byte for c in token)}
     fast = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -46,9 +46,8 @@ def load_encoder(path: str) -> Callable[[str], np.ndarray]:
     def encode(text: str) -> np.ndarray:
         try:
             text.encode("latin-1")
-            plain = not any(token in text for token in added)
         except UnicodeEncodeError:
-            plain = False
-        return np.array(fast.encode_ordinary(text) if plain else tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(fast.encode_ordinary(text), "<u4")
 
     return encode

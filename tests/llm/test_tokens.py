@@ -20,6 +20,7 @@ JSON_FILE, RANKS_FILE = "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"
 @pytest.fixture(scope="module")
 def library_ids():
     tokenizer = Tokenizer.from_file(tokenizer_file(JSON_FILE))
+    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -36,13 +37,13 @@ def test_encoder_equals_library(library_ids):
         assert encode(text).tolist() == library_ids(text)
 
 
-def test_special_tokens_in_a_text_keep_their_id(library_ids):
+def test_special_tokens_spelled_out_are_ordinary_text(library_ids):
     special = Tokenizer.from_file(tokenizer_file(JSON_FILE)).get_added_tokens_decoder()
     assert special
     encode = load_encoder(tokenizer_file(JSON_FILE))
     for number, token in special.items():
         for text in (token.content, f"one {token.content} two{token.content}", f"漢 {token.content}"):
-            assert number in encode(text)
+            assert number not in encode(text)
             assert encode(text).tolist() == library_ids(text)
 
 
