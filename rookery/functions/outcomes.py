@@ -22,8 +22,3 @@ def flip_outcome(outcome: Column) -> Column:
         .when(outcome == "loss", F.lit("win"))
         .otherwise(F.lit("draw"))
     )
-
-
-def is_win_for(side_is_white: Column, outcome: Column) -> Column:
-    """True when the side (White if ``side_is_white``) won the game."""
-    return F.when(side_is_white, outcome == "win").otherwise(outcome == "loss")

@@ -3,17 +3,32 @@
 The tables live in the session's catalog, under the schema ``analytics``.  Each
 publication writes a new folder and then points the table at it, so queries see
 either the old or the new contents, and nothing is deleted.
+
+Rows lie in buckets by the key that upserts join on, so a load moves its own rows
+to the stored ones and not the other way round.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookery.operators.games_load import upsert_games
 from rookery.session import configure, fresh_dir
+from rookery.sources.buckets import buckets_for
+from rookery.sources.tables import lookup_options
 
 SCHEMA = "analytics"
 
+# The column that upserts of a table join on, and further ones that single rows are looked up by.
+KEYS = {
+    "raw_games": ["url", "game_id"],
+    "silver_games": ["game_id", "url"],
+    "gold_player_stats": ["username"],
+}
+
 # What an insert that leaves a column out puts there; null where none is named.
 DEFAULTS = {
     "raw_games": {},
@@ -39,24 +54,54 @@ DEFAULTS = {
 }
 
 
-def publish_table(rows: DataFrame, name: str, schema: str = SCHEMA) -> None:
-    """Make ``rows`` the contents of the named table, which is created with its defaults if need be."""
+def _stored_buckets(spark: SparkSession, table: str) -> int | None:
+    """The number of buckets of a table that exists."""
+    if not spark.catalog.tableExists(table):
+        return None
+    described = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Num Buckets'")
+    return int(described.first()["data_type"])
+
+
+def publish_table(rows: DataFrame, name: str, schema: str = SCHEMA, buckets: int | None = None) -> None:
+    """Make ``rows`` the contents of the named table, which is created with its defaults if need be.
+
+    The number of buckets is settled when the table is created: ``buckets``, or as
+    many as the number of rows asks for.
+    """
     spark = configure(rows.sparkSession)
     folder = fresh_dir(spark, f"tables/{name}")
-    rows.write.parquet(folder)
-    table = f"{schema}.{name}"
-    if spark.catalog.tableExists(table):
+    table, key = f"{schema}.{name}", KEYS[name][0]
+    stored = _stored_buckets(spark, table)
+    number = stored or buckets or buckets_for(rows.count())
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    # Spark writes buckets only into tables. This one lasts for the write; its folder stays.
+    written = f"{table}_{uuid.uuid4().hex}"
+    writer = rows.repartition(number, key).write.options(**lookup_options(KEYS[name]))
+    writer.bucketBy(number, key).sortBy(key).option("path", folder).saveAsTable(written)
+    spark.sql(f"DROP TABLE {written}")
+    if stored:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
         spark.catalog.refreshTable(table)
         return
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     defaults = DEFAULTS.get(name, {})
     columns = ", ".join(
         f"`{field.name}` {field.dataType.simpleString()}"
         + (f" DEFAULT {defaults[field.name]}" if field.name in defaults else "")
         for field in rows.schema
     )
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{folder}'")
+    in_buckets = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {number} BUCKETS"
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {in_buckets} LOCATION '{folder}'")
+
+
+def games_after_load(rows: DataFrame, as_of=None, schema: str = SCHEMA) -> DataFrame:
+    """The published games with ``rows`` (one per game id, see ``loadable_rows``) upserted.
+
+    Only the new rows are shuffled, to the buckets of the stored ones; publishing
+    the result moves nothing either.
+    """
+    table = f"{schema}.silver_games"
+    number = _stored_buckets(rows.sparkSession, table)
+    return upsert_games(rows.sparkSession.table(table), rows.repartition(number, "game_id"), as_of)
 
 
 def describe_tables(spark: SparkSession, names: list[str], schema: str = SCHEMA) -> DataFrame:

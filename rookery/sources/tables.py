@@ -8,6 +8,7 @@ that was committed (it has a ``_SUCCESS`` marker).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -123,19 +124,31 @@ def snapshot_folder(table_root: str, version: int) -> str:
     return f"{table_root.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex[:8]}"
 
 
+def lookup_options(keys: Iterable[str]) -> dict[str, str]:
+    """Write options for Parquet files in which single values of ``keys`` are looked up.
+
+    Every row group gets a Bloom filter of these columns, so a filter on a few
+    values skips the row groups that hold none of them.
+    """
+    enabled = {f"parquet.bloom.filter.enabled#{key}": "true" for key in keys}
+    return enabled | {"parquet.bloom.filter.adaptive.enabled": "true"} if enabled else {}
+
+
 def write_snapshot(
     df: DataFrame,
     table_root: str,
     version: int,
     partition_by: list[str] | None = None,
+    lookup_keys: Iterable[str] = (),
 ) -> str:
     """Write ``df`` as snapshot ``version`` of a table folder and return its path.
 
     Each attempt writes a folder of its own and nothing is ever deleted; readers
     take the newest committed version, so a retried or replayed write is harmless.
+    ``lookup_keys`` names columns whose single values are looked up later.
     """
     path = snapshot_folder(table_root, version)
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**lookup_options(lookup_keys))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -145,12 +158,3 @@ def write_snapshot(
 def next_version(spark: SparkSession, table_root: str) -> int:
     found = latest_snapshot(spark, table_root)
     return 0 if found is None else found[0] + 1
-
-
-def ensure_table(spark: SparkSession, table_root: str, name: str) -> DataFrame:
-    """Newest snapshot of a table, creating an empty typed one when none exists."""
-    found = read_latest(spark, table_root, name)
-    if found is not None:
-        return found
-    write_snapshot(empty_table(spark, name), table_root, 0)
-    return read_latest(spark, table_root, name)

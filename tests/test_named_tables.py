@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from rookery.operators.games_load import upsert_games
 from rookery.operators.reports import best_wins, player_summary, time_class_report
 from rookery.plans import named_tables
-from rookery.sources.tables import read_table
+from rookery.sources.tables import lookup_options, read_table
 from tests.conftest import rows_of
 
 
@@ -58,3 +60,55 @@ def test_inserts_get_defaults_and_publishing_replaces(spark, layers, described):
     spark.sql("INSERT INTO analytics.silver_games (game_id) VALUES ('made-up')")
     assert spark.table("analytics.silver_games").where("game_id = 'made-up'").first().rules == "chess"
     named_tables.publish_layers(*layers)
+
+
+def exchanged_scans(plan: str) -> list[str]:
+    """Scans of a printed plan that lie below an exchange."""
+    found, exchange = [], None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if exchange is not None and depth <= exchange:
+            exchange = None
+        if "Exchange" in line and exchange is None:
+            exchange = depth
+        if "FileScan" in line and exchange is not None:
+            found.append(line)
+    return found
+
+
+def test_a_load_does_not_move_the_stored_games(spark, layers, described):
+    games = layers[1]
+    # Made-up versions of stored games, and new ones.
+    changed = games.where("white_rating % 7 = 0").withColumn("pgn", F.lit("made up"))
+    new = games.where("white_rating % 7 = 1").withColumn("game_id", F.concat(F.lit("new-"), "game_id"))
+    rows = changed.unionByName(new)
+    as_of = "2025-01-01 00:00:00"
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        loaded = named_tables.games_after_load(rows, as_of)
+        number = named_tables._stored_buckets(spark, "analytics.silver_games")
+        plan = loaded.repartition(number, "game_id")._jdf.queryExecution().executedPlan().toString()
+        assert "Bucketed: true" in plan
+        assert exchanged_scans(plan) and not [scan for scan in exchanged_scans(plan) if "silver_games" in scan]
+        named_tables.publish_table(loaded, "silver_games")
+        assert rows_of(spark.table("analytics.silver_games").collect()) == rows_of(upsert_games(games, rows, as_of).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        named_tables.publish_layers(*layers)
+
+
+def test_looking_up_a_few_keys_skips_row_groups(spark, tmp_path):
+    # Made-up addresses in random order, so that every row group spans all of them.
+    rows = spark.range(0, 200_000, 1, 2).select(F.sha2(F.col("id").cast("string"), 256).alias("url"), "id")
+    wanted = [r.url for r in rows.where("id IN (5, 150000)").collect()]
+    read = {}
+    for name, keys in (("plain", []), ("filtered", ["url"])):
+        options = lookup_options(keys) | {"parquet.block.size": str(2**20), "parquet.enable.dictionary": "false"}
+        rows.write.options(**options).parquet(f"{tmp_path}/{name}")
+        found = spark.read.parquet(f"{tmp_path}/{name}").where(F.col("url").isin(wanted))
+        plan = found._jdf.queryExecution().executedPlan()
+        assert len(plan.executeCollectPublic()) == 2
+        scan = plan.collectLeaves().head()
+        read[name] = scan.metrics().apply("numOutputRows").value()
+    assert read["plain"] > 100_000 and read["filtered"] < read["plain"] / 3
