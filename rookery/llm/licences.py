@@ -1,18 +1,23 @@
 """Finding licence notices in texts, whole or in part.
 
-A suffix automaton over the words of all notices is built once per process.  A
+A suffix automaton over the words of all templates is built once per process.  A
 text runs through it word by word, which gives at every place the longest run of
-words that some notice also has.  Long runs are chained along each notice, and a
-notice counts as present when the chains cover enough of it.
+words that each template also has.  Long runs are chained along their template,
+which counts as present where a chain covers enough of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect
+from collections import deque
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rookery.llm.licence_texts import TEMPLATES
 
 # Short phrases that always count, with the label each gives.
 PHRASES = {
@@ -21,18 +26,8 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Standard notices that projects put into files, by licence.
-NOTICES = [
-    ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("apache-2.0", "you may not use this file except in compliance with the license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("cc-by-4.0", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3"),
-    ("gpl-3.0", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files to deal in the software without restriction"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-]
+Template = tuple[str, str]  # label and text
+Run = tuple[int, int, list[int]]  # first word in the text, number of words, places in the template where it ends
 
 # Words a run needs before it is chained, words that may lie between two runs, and the covered share that counts.
 MIN_RUN = 3
@@ -98,99 +93,169 @@ class SuffixAutomaton:
 
 
 class LicenceScanner:
-    def __init__(self, phrases: dict[str, str], notices: list[tuple[str, str]]):
-        self.labels = [*phrases.values(), *(label for label, _ in notices)]
-        self.sizes = [len(text.split()) for text in (*phrases, *(text for _, text in notices))]
+    """Finds phrases word for word, and templates whole or in part."""
+
+    def __init__(self, phrases: dict[str, str], templates: Iterable[Template]):
+        named = [*((label, text) for text, label in phrases.items()), *templates]
+        sequences = [words_of(text) for _, text in named]
+        self.labels = [label for label, _ in named]
+        self.sizes = [len(words) for words in sequences]
         self.n_phrases = len(phrases)
-        self.automaton = SuffixAutomaton([text.encode().split() for text in (*phrases, *(text for _, text in notices))])
+        self.automaton = SuffixAutomaton(sequences)
         # Phrases that a state's run ends with: its own, and those of its shorter endings.
         self.phrases: list[list[int]] = [[] for _ in self.automaton.next]
         for state in sorted(range(1, len(self.phrases)), key=self.automaton.length.__getitem__):
             ends = self.automaton.places[state]
             own = {n for n, place in ends if n < self.n_phrases and place + 1 == self.sizes[n] == self.automaton.length[state]}
             self.phrases[state] = sorted(own.union(self.phrases[self.automaton.link[state]]))
+        self.shared: dict[int, dict[int, tuple[int | None, list[int]]]] = {}  # results of _templates_at
+
+    def _templates_at(self, state: int) -> dict[int, tuple[int | None, list[int]]]:
+        """Templates that share an ending of the state's run: its length (None: the whole run) and where it ends there."""
+        if state in self.shared:
+            return self.shared[state]
+        shared = self.shared[state] = {}
+        length = None
+        while state > 0 and (length is None or length >= MIN_RUN):
+            here: dict[int, list[int]] = {}
+            for number, place in self.automaton.places[state]:
+                if number >= self.n_phrases and number not in shared:
+                    here.setdefault(number, []).append(place)
+            shared.update({number: (length, places) for number, places in here.items()})
+            state = self.automaton.link[state]
+            length = self.automaton.length[state]
+        return shared
 
-    def scan(self, words: list[bytes]) -> dict:
-        """Places and labels of the phrases, labels of all notices found, and the best covered share."""
+    def scan(self, words: list[bytes]) -> tuple[list[dict], list[dict], float]:
+        """Phrases and templates found, with their places, and the largest covered share of any template."""
         follow, link, lengths = self.automaton.next, self.automaton.link, self.automaton.length
-        starts: list[int] = []
-        phrase_labels: set[str] = set()
-        runs: list[tuple[int, int, int]] = []  # (last word, number of words, state)
+        phrases: list[dict] = []
+        runs: dict[int, list[Run]] = {}  # by template
+        growing: dict[int, tuple[int, list[int]]] = {}  # template: length and places of its run up to here
         state = length = 0
+
+        def close(last: int, now: dict[int, tuple[int, list[int]]]) -> None:
+            """Keep the runs that end with word ``last``."""
+            for number, (size, places) in growing.items():
+                if now.get(number, (0,))[0] != size + 1:
+                    runs.setdefault(number, []).append((last - size + 1, size, places))
+
         for place, word in enumerate(words):
             following = follow[state].get(word)
-            if following is None:
-                if state == 0:
-                    continue
-                if length >= MIN_RUN:
-                    runs.append((place - 1, length, state))
-                while following is None and state:
-                    state = link[state]
-                    following = follow[state].get(word)
+            while following is None and state:
+                state = link[state]
                 length = lengths[state]
-                if following is None:
-                    continue
-            state, length = following, length + 1
-            for number in self.phrases[state]:
-                if length >= self.sizes[number]:
-                    starts.append(place - self.sizes[number] + 1)
-                    phrase_labels.add(self.labels[number])
-        if length >= MIN_RUN:
-            runs.append((len(words) - 1, length, state))
-        covered = self._chain(runs)
-        labels = phrase_labels | {self.labels[n] for n, share in covered.items() if share >= MIN_COVERED}
-        return {
-            "n_words": len(words),
-            "n_base": len(starts),
-            "first_word": min(starts, default=None),
-            "last_word": max(starts, default=None),
-            "base_labels": ",".join(sorted(phrase_labels)),
-            "labels": ",".join(sorted(labels)),
-            "score": 1.0 if phrase_labels else max(covered.values(), default=0.0),
-        }
-
-    def _chain(self, runs: list[tuple[int, int, int]]) -> dict[int, float]:
-        """The largest share of each notice that runs in the right order and close together cover."""
-        best: dict[int, float] = {}
-        open_chains: dict[int, tuple[int, int, int]] = {}  # notice: (last word in text, last in notice, words covered)
-        for end, length, state in runs:
-            for number, place in self.automaton.places[state]:
-                if number < self.n_phrases:
-                    continue
-                text_end, notice_end, covered = open_chains.get(number, (-1, -1, 0))
-                if covered and end - length - text_end <= MAX_GAP and place > notice_end:
-                    covered += min(length, place - notice_end)
-                else:
-                    covered = length
-                open_chains[number] = (end, place, covered)
-                best[number] = max(best.get(number, 0.0), covered / self.sizes[number])
-        return best
+                following = follow[state].get(word)
+            if following is not None:
+                state, length = following, length + 1
+                for number in self.phrases[state]:
+                    if length >= self.sizes[number]:
+                        phrases.append({"label": self.labels[number], "first_word": place - self.sizes[number] + 1, "last_word": place})
+            if length >= MIN_RUN or growing:
+                shared = self._templates_at(state) if length >= MIN_RUN else {}
+                now = {n: (length if size is None else size, places) for n, (size, places) in shared.items()}
+                close(place - 1, now)
+                growing = now
+        close(len(words) - 1, {})
 
+        found, best = [], 0.0
+        for number, some in runs.items():
+            chains = _chains(some)
+            best = max(best, chains[0][0] / self.sizes[number])
+            taken: list[tuple[int, int]] = []
+            for covered, first, last in chains:
+                if covered < MIN_COVERED * self.sizes[number]:
+                    break
+                at = bisect(taken, (first, last))
+                if (at == 0 or taken[at - 1][1] < first) and (at == len(taken) or last < taken[at][0]):
+                    taken.insert(at, (first, last))
+                    share = covered / self.sizes[number]
+                    found.append({"label": self.labels[number], "first_word": first, "last_word": last, "covered": share})
+        return phrases, sorted(found, key=lambda m: (m["first_word"], m["last_word"], m["label"])), best
 
-@lru_cache(maxsize=1)
-def default_scanner() -> LicenceScanner:
-    return LicenceScanner(PHRASES, NOTICES)
 
+def _chains(runs: list[Run]) -> list[tuple[int, int, int]]:
+    """The best chain up to each run as (words covered, first word, last word), best first.
 
-def scan_licences(docs: DataFrame) -> DataFrame:
-    """One row per document: its words, phrase places, labels and score.
+    Runs of a chain follow each other in text and template, with at most MAX_GAP other
+    words of text between them; words that two runs share count once.  Of chains that
+    cover as much, the one that starts later is taken.
+    """
+    best: list[tuple[int, int, int]] = []
+    recent: deque[tuple[int, int, int, int]] = deque()  # (last word, last in template, covered, first word)
+    for start, length, places in runs:
+        last = start + length - 1
+        while recent and recent[0][0] < start - 1 - MAX_GAP:
+            recent.popleft()
+        ends = []
+        for place in places:
+            covered, first = length, start
+            for text_end, template_end, before, chain_start in recent:
+                # Words at the front that lie before the end of the chain, in either text, are not new.
+                new = min(length, last - text_end, place - template_end)
+                if new > 0 and last - new - text_end <= MAX_GAP:
+                    covered, first = max((covered, first), (before + new, chain_start))
+            ends.append((last, place, covered, first))
+            best.append((covered, first, last))
+        recent.extend(ends)
+    return sorted(best, key=lambda chain: (-chain[0], -chain[1], chain[2]))
+
+
+@lru_cache(maxsize=2)
+def _scanner(templates: tuple[Template, ...]) -> LicenceScanner:
+    return LicenceScanner(PHRASES, templates)
 
-    A null text counts as empty.  Labels are distinct, sorted and joined by
-    commas, and empty where nothing was found.
+
+_PHRASE = "struct<label: string, first_word: bigint, last_word: bigint>"
+_MATCH = "struct<label: string, first_word: bigint, last_word: bigint, covered: double>"
+
+
+def scan_licences(docs: DataFrame, templates: Iterable[Template] = TEMPLATES) -> DataFrame:
+    """One row per document: doc_id, n_words, phrases, notices and best_covered.
+
+    ``phrases`` lists every place of the fixed phrases; ``notices`` every template
+    that stands in the text to at least MIN_COVERED, with its label, first and last
+    word (from 0) and covered share.  Of overlapping finds of one template, the one
+    that covers most is kept.  ``best_covered`` is the largest share of any template,
+    also below that limit.  ``templates`` are (label, text) pairs.  A null text
+    counts as empty.
     """
+    templates = tuple(templates)
+    n_columns = f"n_words bigint, phrases array<{_PHRASE}>, notices array<{_MATCH}>, best_covered double"
+    place = [("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64())]
+    kinds = [pa.int64(), pa.list_(pa.struct(place)), pa.list_(pa.struct([*place, ("covered", pa.float64())])), pa.float64()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = default_scanner()
-        kinds = [("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64())]
-        kinds += [("base_labels", pa.string()), ("labels", pa.string()), ("score", pa.float64())]
+        scanner = _scanner(templates)
         for batch in batches:
-            found = [scanner.scan(words_of(value.as_py())) for value in batch.column(1)]
-            columns = [pa.array([row[name] for row in found], kind) for name, kind in kinds]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *(name for name, _ in kinds)])
+            texts = [words_of(value.as_py()) for value in batch.column(1)]
+            rows = [(len(words), *scanner.scan(words)) for words in texts]
+            columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_words", "phrases", "notices", "best_covered"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        scan,
-        f"doc_id {id_type}, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
-        "base_labels string, labels string, score double",
+    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {id_type}, {n_columns}")
+
+
+def licence_report(docs: DataFrame, templates: Iterable[Template] = TEMPLATES) -> DataFrame:
+    """One row per document: its words, phrase places, labels and score.
+
+    Labels are distinct, sorted and joined by commas, and empty where nothing was
+    found.  The score is 1 with a phrase, else the largest covered share of a template.
+    """
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    found = scan_licences(docs, templates)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"),
+        F.array_max("phrases.first_word").alias("last_word"),
+        joined(F.col("phrases.label")).alias("base_labels"),
+        joined(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.col("best_covered")).alias("score"),
+        "notices",
     )

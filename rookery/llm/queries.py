@@ -39,7 +39,7 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def licence_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Licence phrases and notices in every document."""
-    return licences.scan_licences(read_input(spark, tables, "documents"))
+    return licences.licence_report(read_input(spark, tables, "documents"))
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

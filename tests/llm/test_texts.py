@@ -6,7 +6,8 @@ import random
 import re
 from collections import Counter
 
-from rookery.llm import licences, quality
+from rookery.llm import licence_texts, licences, quality
+from rookery.llm.licence_texts import TEMPLATES
 from tests.llm.conftest import PROSE
 
 
@@ -64,7 +65,7 @@ def test_distance_bounds():
 
 
 def test_licence_phrases(odd_docs):
-    found = {r.doc_id: r for r in licences.scan_licences(odd_docs).collect()}
+    found = {r.doc_id: r for r in licences.licence_report(odd_docs).collect()}
     for doc_id, text in ((r.doc_id, r.text or "") for r in odd_docs.collect()):
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text)
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
@@ -83,10 +84,11 @@ def test_licence_phrases(odd_docs):
 
 
 def test_notices_with_changes_are_found():
-    scanner = licences.default_scanner()
+    scanner = licences.LicenceScanner(licences.PHRASES, TEMPLATES)
 
     def labels(text):
-        return scanner.scan(licences.words_of(text))["labels"]
+        phrases, notices, _ = scanner.scan(licences.words_of(text))
+        return ",".join(sorted({match["label"] for match in phrases + notices}))
 
     assert labels("// Licensed under the Apache License, Version 2.0.") == "apache-2.0"
     assert labels("Permission is hereby granted, free of charge, to any person obtaining a copy of this program and its associated documentation files, to deal in the software without restriction") == "mit"
@@ -94,6 +96,74 @@ def test_notices_with_changes_are_found():
     assert labels("Released under the general MIT public license") == ""
 
 
+def plain_matches(text: list[str], template: list[str]) -> tuple[list[tuple[int, int, int]], int]:
+    """Finds of one template as (first word, last word, words covered), and the most words covered, by trying all chains."""
+
+    def longest(last):
+        for n in range(last + 1, 0, -1):
+            ends = [k for k in range(n - 1, len(template)) if template[k + 1 - n : k + 1] == text[last + 1 - n : last + 1]]
+            if ends:
+                return n, ends
+        return 0, []
+
+    size = [longest(k) for k in range(len(text))] + [(0, [])]
+    runs = [(k, n, end) for k, (n, ends) in enumerate(size[:-1]) if n >= licences.MIN_RUN and size[k + 1][0] != n + 1 for end in ends]
+    best: dict[tuple[int, int, int], tuple[int, int]] = {}
+
+    def extend(chain_end, covered, first):
+        best[chain_end] = max(best.get(chain_end, (0, 0)), (covered, first))
+        for last, n, end in runs:
+            new = min(n, last - chain_end[0], end - chain_end[2])
+            if last > chain_end[0] and new > 0 and last - new - chain_end[0] <= licences.MAX_GAP:
+                extend((last, n, end), covered + new, first)
+
+    for last, n, end in runs:
+        extend((last, n, end), n, last + 1 - n)
+    found = []
+    for covered, first, last in sorted(((c, f, end[0]) for end, (c, f) in best.items()), key=lambda m: (-m[0], -m[1], m[2])):
+        if covered >= licences.MIN_COVERED * len(template) and all(last < f or l < first for f, l, _ in found):
+            found.append((first, last, covered))
+    return sorted(found), max((c for c, _ in best.values()), default=0)
+
+
+def test_matches_equal_those_of_trying_all_chains():
+    chance = random.Random(4)
+    n_found = 0
+    for _ in range(400):
+        letters = "abcdefgh"[: chance.randint(3, 8)]
+        templates = [[chance.choice(letters) for _ in range(chance.randint(5, 12))] for _ in range(3)]
+        templates.append(templates[0][1:-1] + ["z"])  # most of it lies inside another template
+        text = []
+        while len(text) < 30:  # pieces of templates between other words
+            piece = chance.choice(templates)
+            start = chance.randint(0, 2)
+            text += piece[start : chance.randint(start + 2, len(piece))] + ["x"] * chance.choice([0, 0, 1, 2, 8])
+        scanner = licences.LicenceScanner({}, [(str(k), " ".join(template)) for k, template in enumerate(templates)])
+        _, notices, covered = scanner.scan([word.encode() for word in text])
+        best = 0.0
+        for k, template in enumerate(templates):
+            expected, most = plain_matches(text, template)
+            best = max(best, most / len(template))
+            found = [(m["first_word"], m["last_word"], round(m["covered"] * len(template))) for m in notices if m["label"] == str(k)]
+            assert found == expected, (text, template)
+            n_found += len(found)
+        assert covered == best
+    assert n_found > 400
+
+
+def test_whole_licence_texts_are_found_where_they_stand(spark):
+    head = "Copyright someone. " + "A few words of prose stand here. " * 3
+    texts = [head + licence_texts.MIT + " End.", licence_texts.ISC.replace("AUTHOR", "AUTHORS AND HOLDERS") * 2, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r for r in licences.scan_licences(docs).collect()}
+    n_head, n_text = len(licences.words_of(head)), len(licences.words_of(licence_texts.MIT))
+    assert (n_head, n_head + n_text - 1, 1.0) in [(m.first_word, m.last_word, m.covered) for m in found[0].notices]
+    assert [m.label for m in found[1].notices].count("isc") == 2 and found[2].notices == []
+    # Templates of one's own replace the given ones.
+    own = licences.scan_licences(docs, [("house", "a few words of prose")]).orderBy("doc_id").first()
+    assert [(m.label, m.first_word) for m in own.notices] == [("house", 2), ("house", 9), ("house", 16)]
+
+
 def test_matching_runs_are_the_longest():
     """The automaton's run at every word equals the longest one found by comparing all places."""
     notices = ["a b a b c a b", "b c a a b", "c c a b"]
