@@ -1,4 +1,4 @@
-"""Byte-level BPE where every distinct word of the corpus is encoded only once.
+"""Byte-level BPE that encodes distinct words of the corpus instead of their occurrences.
 
 Documents are taken together into blocks.  A block sends each of its distinct
 words once to the task responsible for that word, which encodes it the first
@@ -29,6 +29,10 @@ from rookery.llm.encoder import SPLIT_PATTERN
 # Characters of text per block; a block and its dictionary must fit a task's memory.
 BLOCK_CHARS = 8_000_000
 
+# Bytes of words and ids a task remembers.  Beyond it the task starts to remember anew, so
+# that its memory does not grow with the corpus; words that return are then encoded again.
+REMEMBERED_BYTES = 128_000_000
+_ENTRY_BYTES = 180  # what Python adds to every word and its ids
 
 
 _PATTERN = regex.compile(SPLIT_PATTERN)
@@ -142,7 +146,9 @@ def text_blocks(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(gather, f"block bigint, doc_ids array<{id_type}>, texts binary")
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, ranks_path: str, block_chars: int = BLOCK_CHARS, remembered_bytes: int = REMEMBERED_BYTES
+) -> DataFrame:
     """doc_id and ids (as uint32 bytes) of every row; a null text has none."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -158,16 +164,17 @@ def encode_documents(docs: DataFrame, ranks_path: str, block_chars: int = BLOCK_
         return pa.table({"block": pa.array(block, pa.int64()), "part": pa.array(part, pa.int32()), "words": pa.array(packed, pa.binary())})
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, known, current = _word_encoder(ranks_path), {}, None
+        encoding, known, size, current = _word_encoder(ranks_path), {}, 0, None
         for batch in batches:
             answers = []
             for part, packed in zip(batch.column(1).to_pylist(), batch.column(2)):
-                if part != current:
-                    current, known = part, {}
+                if part != current or size > remembered_bytes:
+                    current, known, size = part, {}, 0
                 words = _unpack(packed.as_py())
                 for word in words:
                     if word not in known:
                         known[word] = np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
+                        size += len(word) + len(known[word]) + _ENTRY_BYTES
                 answers.append(_pack([known[word] for word in words]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(answers, pa.binary())], ["block", "part", "ids"])
 

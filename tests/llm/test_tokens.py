@@ -142,6 +142,12 @@ def test_blocks_of_equal_texts_stay_apart(spark):
     assert word_bpe.encode_documents(docs, tokenizer_file(RANKS_FILE), 100).count() == len(rows)
 
 
+def test_words_that_a_task_forgot_are_encoded_again(odd_docs):
+    path = tokenizer_file(RANKS_FILE)
+    kept = {r.doc_id: r.ids for r in word_bpe.encode_documents(odd_docs, path, 100).collect()}
+    assert {r.doc_id: r.ids for r in word_bpe.encode_documents(odd_docs, path, 100, remembered_bytes=0).collect()} == kept
+
+
 def test_encoding_report_digests(odd_docs):
     for row in word_bpe.encoding_report(odd_docs, tokenizer_file(RANKS_FILE)).join(odd_docs.select("doc_id", "text"), "doc_id").collect():
         assert row.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
