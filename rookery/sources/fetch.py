@@ -53,6 +53,23 @@ def http_transport(user_agent: str = "rookery-archive-fetch/0.1", timeout: float
     return get
 
 
+def fetch_attempts(
+    request_seq: int, url: str, transport: Transport, max_attempts: int, retry_wait: float
+) -> Iterator[tuple[int, int, int, int, dt.datetime, str | None]]:
+    """The reply rows of one request: one per attempt, the last of them final."""
+    for attempt in range(1, max_attempts + 1):
+        if attempt > 1:
+            time.sleep(retry_wait * 2 ** (attempt - 2))
+        try:
+            status, body = transport(url)
+        except Exception:  # whatever a transport raises must not end the other requests
+            status, body = 503, None
+        fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        yield request_seq * 100 + attempt, request_seq, attempt, int(status), fetched_at, body
+        if status not in RETRY_STATUSES:
+            break
+
+
 def fetch_archives(
     requests: DataFrame,
     transport: Transport,
@@ -76,19 +93,11 @@ def fetch_archives(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for seq, url in zip(batch["request_seq"], batch["archive_url"]):
-                for attempt in range(1, max_attempts + 1):
-                    if attempt > 1:
-                        time.sleep(retry_wait * 2 ** (attempt - 2))
-                    try:
-                        status, body = transport(url)
-                    except Exception:  # whatever a transport raises must not end the other requests
-                        status, body = 503, None
-                    fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                    rows.append((int(seq) * 100 + attempt, int(seq), attempt, int(status), fetched_at, body))
-                    if status not in RETRY_STATUSES:
-                        break
+            rows = [
+                reply
+                for seq, url in zip(batch["request_seq"], batch["archive_url"])
+                for reply in fetch_attempts(int(seq), url, transport, max_attempts, retry_wait)
+            ]
             yield pd.DataFrame(rows, columns=ARCHIVE_RESPONSES.fieldNames())
 
     return todo.mapInPandas(fetch, ARCHIVE_RESPONSES)
