@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from rookery.llm.encoder import SPLIT_PATTERN
 
 # Characters of text per block; a block and its dictionary must fit a task's memory.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 5_000_000
 
 # Bytes of words and ids a task remembers.  Beyond it the task starts to remember anew, so
 # that its memory does not grow with the corpus; words that return are then encoded again.
