@@ -100,6 +100,38 @@ def json_text(value: Column, absent: str | None) -> Column:
     )
 
 
+def _number_by_value(token: Column) -> Column:
+    """One spelling for equal numbers (1500, 1500.0, 15e2); any other token as is.
+
+    Both forms together tell apart numbers of up to 20 digits before and 18 after the point.
+    """
+    real = token.try_cast("double")
+    exact = F.coalesce(token.try_cast("decimal(38,18)").cast("string"), F.lit(""))
+    return F.when(real.isNull(), token).otherwise(F.concat(exact, F.lit("~"), (real + F.lit(0.0)).cast("string")))
+
+
+def _by_value(text: Column) -> Column:
+    """JSON text in which equal numbers are spelt alike; text inside strings stays."""
+    # Without escaped quotes, every second piece between quotes is the inside of a string.
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    marks = r"(?<=[\[\]{},:])|(?=[\[\]{},:])"
+    return F.array_join(
+        F.transform(
+            F.split(plain, '"', -1),
+            lambda piece, i: F.when(i % 2 == 1, piece).otherwise(
+                F.array_join(F.transform(F.split(piece, marks, -1), _number_by_value), "")
+            ),
+        ),
+        '"',
+    )
+
+
+def same_json(a: Column, b: Column) -> Column:
+    """True when two VARIANTs are equal JSON values, whatever their key order or number spelling."""
+    left, right = F.to_json(a), F.to_json(b)
+    return (left == right) | (_by_value(left) == _by_value(right))
+
+
 def is_falsy(value: Column, name: Column) -> Column:
     """Falsy JSON values: absent, null, false, zero, '' and the empty array."""
     return (

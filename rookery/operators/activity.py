@@ -110,23 +110,22 @@ def rating_jumps(games: DataFrame, threshold: int = 400) -> DataFrame:
     )
 
 
-def win_streaks(games: DataFrame) -> DataFrame:
-    """Longest and current run of consecutive wins per player.
+def win_runs(sides: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: games, active days, and the longest and current run of consecutive wins.
 
     Runs are counted within each day first.  Across days, a run joins the wins
     that end a day with the days won throughout and the wins that open the next
     one, so only one row per day has to be put in order per player.
     """
     won = F.col("outcome") == "win"
-    in_day = Window.partitionBy("username", "day").orderBy(*SIDE_ORDER)
+    in_day = Window.partitionBy(*keys, "day").orderBy(*SIDE_ORDER)
     runs = (
-        player_sides(games, ["end_time"])
-        .select("username", day_bucket().alias("day"), *SIDE_ORDER, "outcome")
+        sides.select(*keys, day_bucket().alias("day"), *SIDE_ORDER, "outcome")
         .withColumn("run", F.count_if(~won).over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy("username", "day", "run")
+        .groupBy(*keys, "day", "run")
         .agg(F.count(F.lit(1)).alias("games"), F.count_if(won).alias("wins"))
     )
-    days = runs.groupBy("username", "day").agg(
+    days = runs.groupBy(*keys, "day").agg(
         F.sum("games").alias("games"),
         F.max("wins").alias("longest"),
         F.max("run").alias("non_wins"),
@@ -135,31 +134,38 @@ def win_streaks(games: DataFrame) -> DataFrame:
     )
     # Days that hold a non-win separate the runs that cross days.
     broken = F.col("non_wins") > 0
-    before = Window.partitionBy("username").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     parts = days.withColumn("n", F.coalesce(F.count_if(broken).over(before), F.lit(0))).select(
-        "username",
+        *keys,
         F.inline(
             F.array(
-                F.struct(F.col("n").alias("run"), F.col("opening").alias("wins"), "games", "longest"),
+                F.struct(F.col("n").alias("run"), F.col("opening").alias("wins"), "games", F.lit(1).alias("days"), "longest"),
                 F.struct(
                     F.when(broken, F.col("n") + 1).otherwise(F.col("n")).alias("run"),
                     F.when(broken, F.col("closing")).otherwise(F.lit(0)).alias("wins"),
                     F.lit(0).cast("bigint").alias("games"),
+                    F.lit(0).alias("days"),
                     F.lit(0).cast("bigint").alias("longest"),
                 ),
             )
         ),
     )
-    joined = parts.groupBy("username", "run").agg(
-        F.sum("wins").alias("wins"), F.sum("games").alias("games"), F.max("longest").alias("longest")
+    joined = parts.groupBy(*keys, "run").agg(
+        *(F.sum(c).alias(c) for c in ("wins", "games", "days")), F.max("longest").alias("longest")
     )
-    return joined.groupBy("username").agg(
+    return joined.groupBy(*keys).agg(
         F.sum("games").alias("games"),
+        F.sum("days").alias("active_days"),
         F.max(F.greatest("wins", "longest")).cast(IntegerType()).alias("longest_win_streak"),
         F.max_by("wins", "run").cast(IntegerType()).alias("current_win_streak"),
     )
 
 
+def win_streaks(games: DataFrame) -> DataFrame:
+    """Longest and current run of consecutive wins per player."""
+    return win_runs(player_sides(games, ["end_time"]), ["username"]).drop("active_days")
+
+
 def _sessions(rows: DataFrame, keys: list[str], gap_minutes: int, sums: list[str]) -> DataFrame:
     """Join rows of (session_start, session_end) within ``keys`` unless a longer break lies between."""
     order = Window.partitionBy(*keys).orderBy("session_start", "session_end")

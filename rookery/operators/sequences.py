@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rookery.session import checkpoint_root
+
 
 def previous_values(
     df: DataFrame,
@@ -61,3 +63,61 @@ def previous_values(
 def day_bucket(ts: str = "end_time") -> Column:
     """Default bucket: the UTC day of the timestamp."""
     return F.to_date(F.col(ts))
+
+
+def totals_before(points: DataFrame, history: DataFrame, keys: list[str], sums: list[str], bucket_size: int) -> DataFrame:
+    """For each point, what ``history`` had added up to before it, within ``keys``.
+
+    Both sides have a whole-number column ``at``; history rows count when theirs is
+    strictly smaller.  Adds the ``sums`` (0 without history) and ``last_at``, the
+    latest of those history rows.  No task puts a whole key in order: rows are
+    summed within stretches of ``bucket_size``, and stretches pass on one row each.
+    """
+    bucket = F.floor(F.col("at") / F.lit(bucket_size)).alias("_bucket")
+    carried = [c for c in points.columns if c not in (*keys, "at")]
+    asked = points.select(*keys, "at", bucket, F.struct(*carried).alias("_point"))
+    past = history.select(*keys, "at", bucket, F.col("at").alias("last_at"), *sums)
+    rows = asked.unionByName(past, allowMissingColumns=True)
+    # At equal times the points come first, so they don't count that moment's history.
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("at", F.col("_point").isNull())
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.select(
+        *keys,
+        "_bucket",
+        "at",
+        "_point",
+        *(F.sum(c).over(so_far).alias(c) for c in sums),
+        F.max("last_at").over(so_far).alias("last_at"),
+    ).where(F.col("_point").isNotNull())
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*keys, "_bucket").agg(*(F.sum(c).alias(c) for c in sums), F.max("last_at").alias("last_at"))
+    carry = totals.select(
+        *keys,
+        "_bucket",
+        *(F.sum(c).over(earlier).alias(f"_carried_{c}") for c in sums),
+        F.max("last_at").over(earlier).alias("_carried_last_at"),
+    )
+    return local.join(carry, [*keys, "_bucket"]).select(
+        *keys,
+        "at",
+        "_point.*",
+        *((F.coalesce(c, F.lit(0)) + F.coalesce(f"_carried_{c}", F.lit(0))).alias(c) for c in sums),
+        F.coalesce("last_at", "_carried_last_at").alias("last_at"),
+    )
+
+
+def numbered(df: DataFrame, group: str, order: list[Column], name: str = "position") -> DataFrame:
+    """Number the rows of each ``group`` from 1 by ``order``, which must be total.
+
+    Rows are sorted across tasks by ranges, so a group may be as large as the
+    table; only one count per task and group is put in order in one place.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(group, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sizes = ranged.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(group, "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order))
+    return ranged.withColumn("_place", place).join(starts, [group, "_part"]).select(
+        *df.columns, (F.col("_start") + F.col("_place")).alias(name)
+    )

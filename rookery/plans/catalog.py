@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.operators import activity, game_records, games_load, matchups, players, raw_audit, reports, validate
+from rookery.operators.pregame import pregame_features as features_before_games
+from rookery.operators.suggestions import opponent_suggestions as suggest_opponents
+from rookery.operators.year_review import player_year_review as review_years
 from rookery.plans import layers
 from rookery.plans.daily import read_result, run_daily_batch
+from rookery.plans.erase import erase_players as erase_from_layers
 from rookery.plans.named_tables import publish_layers
 from rookery.session import configure, fresh_dir
 from rookery.sources import archives
+from rookery.sources.game_files import read_month_files, write_month_files
 from rookery.sources.staging import write_staging
 from rookery.sources.tables import read_table
 from rookery.timeutil import DEFAULT_AS_OF
@@ -88,6 +93,13 @@ def extract_to_raw(spark, root, as_of=DEFAULT_AS_OF):
     )
 
 
+def raw_layer_changes(spark, root):
+    """What the run's archives change in the raw layer: new documents, and fields added or corrected."""
+    return layers.raw_layer_changes(
+        _t(spark, root, "fetch_requests"), _t(spark, root, "archive_responses"), _t(spark, root, "raw_games")
+    )
+
+
 def run_summary(spark, root, as_of=DEFAULT_AS_OF):
     """The whole run in one row: times, how requests ended, and games extracted, rejected and loaded."""
     return layers.run_summary(
@@ -428,6 +440,32 @@ def leaderboard_by_time_class(spark, root, k: int = 10):
     return matchups.leaderboard_by_time_class(_t(spark, root, "games"), k)
 
 
+def player_year_review(spark, root):
+    """Each player's year: record, days played, favourite time class and opponent, best win, longest run."""
+    return review_years(_t(spark, root, "games"))
+
+
+def pregame_features(spark, root):
+    """Per game, both players' records from the games finished before it began."""
+    return features_before_games(_t(spark, root, "games"))
+
+
+def opponent_suggestions(spark, root, k: int = 5):
+    """Per player and time class, the k players of closest rating they have never met."""
+    return suggest_opponents(_t(spark, root, "games"), k)
+
+
+def monthly_game_files(spark, root):
+    """Write every fetched player's games as one PGN file per month; returns the files with their text."""
+    return read_month_files(write_month_files(_t(spark, root, "games"), fresh_dir(spark, "game-files")))
+
+
+def erase_players(spark, root, usernames=("Kestrel_Maven",)):
+    """Write the three layers without the given players' personal data; returns the games table."""
+    tables = [_t(spark, root, name) for name in ("raw_games", "games", "player_stats")]
+    return erase_from_layers(*tables, usernames, fresh_dir(spark, "erased-layers"))["games"]
+
+
 # Graphs, sketches and models ----------------------------------------------------
 
 

@@ -6,9 +6,21 @@ queries' default parameters.
 
 from __future__ import annotations
 
-from rookery.operators import activity, game_records, matchups, players, raw_audit, reports, validate
+from rookery.operators import (
+    activity,
+    erasure,
+    game_records,
+    matchups,
+    players,
+    pregame,
+    raw_audit,
+    reports,
+    suggestions,
+    validate,
+    year_review,
+)
 from rookery.plans import layers
-from rookery.sources import archives
+from rookery.sources import archives, game_files
 
 ORACLE_SQL: dict[str, str] = {
     "run_metrics": layers.RUN_METRICS_SQL,
@@ -76,4 +88,9 @@ ORACLE_SQL: dict[str, str] = {
     "late_archived_games": matchups.LATE_ARCHIVED_GAMES_SQL,
     "leaderboard_by_time_class": matchups.LEADERBOARD_BY_TIME_CLASS_SQL,
     "cross_tracked_games": matchups.CROSS_TRACKED_GAMES_SQL,
+    "player_year_review": year_review.PLAYER_YEAR_REVIEW_SQL,
+    "pregame_features": pregame.PREGAME_FEATURES_SQL,
+    "opponent_suggestions": suggestions.OPPONENT_SUGGESTIONS_SQL,
+    "monthly_game_files": game_files.MONTHLY_GAME_FILES_SQL,
+    "erase_players": erasure.ERASE_PLAYERS_SQL,
 }

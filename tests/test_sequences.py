@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rookery.operators.activity import play_sessions, win_streaks
-from rookery.operators.sequences import previous_values
+from rookery.operators.sequences import numbered, previous_values, totals_before
 
 
 def frame(spark):
@@ -58,3 +58,36 @@ def test_streaks_and_sessions_cross_days(spark):
         streaks[name] = (len(played), longest, run)
     assert {row[0]: tuple(row)[1:] for row in win_streaks(games).collect()} == streaks
     assert sorted(list(row)[:4] for row in play_sessions(games).collect()) == sorted(sessions)
+
+
+def test_totals_before_points(spark):
+    rng = random.Random(11)
+    keys = ["hot", "hot", "hot", "a"]
+    history = [(rng.choice(keys), rng.randint(-300, 300), rng.randint(0, 9)) for _ in range(500)]
+    points = [(rng.choice([*keys, "new"]), rng.randint(-320, 320), i) for i in range(300)]
+    got = totals_before(
+        spark.createDataFrame(points, "k string, at bigint, id int"),
+        spark.createDataFrame(history, "k string, at bigint, v int"),
+        ["k"],
+        ["v"],
+        50,
+    )
+    want = {}
+    for key, at, i in points:
+        before = [(t, v) for k, t, v in history if k == key and t < at]
+        want[i] = (sum(v for _, v in before), max((t for t, _ in before), default=None))
+    assert {row.id: (row.v, row.last_at) for row in got.collect()} == want
+
+
+def test_rows_are_numbered_across_tasks(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice("aaab"), rng.choice([1, 1, 1, 2, 3]), i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that a group spans tasks
+    try:
+        got = numbered(df, "g", [F.col("v").desc(), F.col("id").asc()]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for group in "ab":
+        ordered = sorted((r for r in rows if r[0] == group), key=lambda r: (-r[1], r[2]))
+        assert {r.id: r.position for r in got if r.g == group} == {r[2]: i for i, r in enumerate(ordered, 1)}
