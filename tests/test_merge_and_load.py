@@ -148,3 +148,14 @@ def test_daily_run_is_idempotent_and_starts_from_nothing(spark, data_dir):
         rows_a = sorted(map(tuple, read_result(spark, a, name).drop(*audit).collect()), key=repr)
         rows_b = sorted(map(tuple, read_result(spark, b, name).drop(*audit).collect()), key=repr)
         assert rows_a == rows_b and rows_a
+        assert first.rows[name] == len(rows_a)
+    assert first.rows["checked_games"] - first.rows["rejects"] >= first.rows["games"] > 0
+
+
+def test_daily_run_without_requests_counts_nothing(spark, tmp_path):
+    from rookery.plans.daily import run_daily_batch
+    from rookery.sources.tables import empty_table
+
+    requests, responses = empty_table(spark, "fetch_requests"), empty_table(spark, "archive_responses")
+    result = run_daily_batch(spark, requests, responses, None, None, None, str(tmp_path))
+    assert set(result.rows.values()) == {0} and {"raw_games", "games", "player_stats"} <= set(result.rows)
