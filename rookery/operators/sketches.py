@@ -1,6 +1,6 @@
 """Approximate aggregates and reproducible sampling.
 
-Distinct counts use HyperLogLog++ and quantiles use Greenwald-Khanna summaries;
+Distinct counts use HyperLogLog and quantiles use Greenwald-Khanna summaries;
 both merge partial results per partition, so hot keys cost no more than others.
 """
 
@@ -13,15 +13,24 @@ from rookery.operators.players import player_sides
 
 # Relative standard deviation of the distinct-count sketches (1%).
 DISTINCT_RSD = 0.01
+# Sketches of 2^14 registers have a relative standard deviation below 1% as well.
+SKETCH_LOG_REGISTERS = 14
 # Accuracy of the quantile summaries: rank error about 1 / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_opponents(games: DataFrame) -> DataFrame:
-    """Per player: rows and the estimated number of different opponents."""
+    """Per player: rows and the estimated number of different opponents.
+
+    There are many players and most met few others, so these sketches start as short
+    lists and grow with what they hold; ones of fixed size would fill a task's memory.
+    """
+    # Sketches skip empty text, so names go in by their hash; missing ones stay missing.
+    opponent = F.when(F.col("opponent").isNotNull(), F.xxhash64("opponent"))
+    sketch = F.hll_sketch_agg(opponent, SKETCH_LOG_REGISTERS)
     return player_sides(games).groupBy("username").agg(
         F.count(F.lit(1)).alias("games"),
-        F.approx_count_distinct("opponent", DISTINCT_RSD).cast("double").alias("distinct_opponents"),
+        F.round(F.hll_sketch_estimate(sketch)).cast("double").alias("distinct_opponents"),
     )
 
 

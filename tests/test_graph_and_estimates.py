@@ -91,6 +91,20 @@ def test_distinct_estimates_within_five_percent(games):
         assert abs(r["players"] - exact[r["month"]]) <= 0.05 * exact[r["month"]]
 
 
+def test_opponent_sketches_take_the_space_of_what_they_hold(spark):
+    # Invented games of 3,000 players with one opponent each; "" is a name, a missing one is not.
+    games = spark.range(3000).selectExpr(
+        "cast(id as string) AS game_id", "concat('p', id) AS white_username", "1 AS white_rating",
+        "CASE id % 3 WHEN 0 THEN '' WHEN 1 THEN 'x' END AS black_username", "1 AS black_rating", "'win' AS outcome",
+    )
+    found = approx_distinct_opponents(games)
+    rows = {r["username"]: r["distinct_opponents"] for r in found.collect()}
+    assert (rows["p0"], rows["p1"], rows["p2"]) == (1, 1, 0)
+    # Aggregates over buffers of fixed size would hold all players' sketches at full size.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+
+
 def test_quantiles_within_rank_error(games):
     rows = player_sides(games, ["time_class"]).where("rating > 0").select("time_class", "rating").collect()
     by_class = {}
