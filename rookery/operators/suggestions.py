@@ -9,7 +9,8 @@ from rookery.operators.players import player_sides
 from rookery.operators.sequences import numbered
 from rookery.operators.year_review import NAMELESS
 
-_BLOCK = 4096
+# Neighbours in the line of players that are looked up together.
+_BLOCK = 64
 
 
 def current_ratings(games: DataFrame) -> DataFrame:
@@ -21,13 +22,8 @@ def current_ratings(games: DataFrame) -> DataFrame:
     )
 
 
-def _places(first: Column, count: Column) -> list[Column]:
-    """Two steps that turn ``count`` places from ``first`` on into rows, without one long array."""
-    last = first + count - 1
-    return [
-        F.explode(F.sequence(first, last, F.lit(_BLOCK).cast("bigint"))).alias("_from"),
-        F.explode(F.sequence(F.col("_from"), F.least(F.col("_from") + (_BLOCK - 1), last))).alias("position"),
-    ]
+def _block(position: Column) -> Column:
+    return F.floor(position / F.lit(_BLOCK))
 
 
 def opponent_suggestions(games: DataFrame, k: int = 5) -> DataFrame:
@@ -68,19 +64,19 @@ def opponent_suggestions(games: DataFrame, k: int = 5) -> DataFrame:
             F.struct(F.lit("down").alias("way"), F.col("down").alias("first")),
         )
     )
-    into_blocks, into_rows = _places(F.col("first"), F.col("reach"))
     who = ["time_class", "username", "rating"]
-    wanted = (
-        players.select(*who, "reach", ways)
-        .select(*who, "way", "first", "reach", into_blocks)
-        .select(*who, "way", into_rows)
+    last = F.col("first") + F.col("reach") - 1
+    # A player asks for whole blocks of neighbours: one row for a few dozen of them.
+    wanted = players.select(*who, "reach", ways).select(
+        *who, "way", "first", last.alias("last"), F.explode(F.sequence(_block(F.col("first")), _block(last))).alias("block")
     )
     line = upwards.withColumn("way", F.lit("up")).unionByName(downwards.withColumn("way", F.lit("down")))
-    others = line.select(
-        "time_class", "way", "position", F.col("username").alias("opponent"), F.col("rating").alias("opponent_rating")
-    )
+    other = F.struct("position", F.col("username").alias("opponent"), F.col("rating").alias("opponent_rating"))
+    blocks = line.groupBy("time_class", "way", _block(F.col("position")).alias("block")).agg(F.collect_list(other).alias("others"))
     near = (
-        wanted.join(others, ["time_class", "way", "position"])
+        wanted.join(blocks, ["time_class", "way", "block"])
+        .select(*who, "first", "last", F.inline("others"))
+        .where(F.col("position").between(F.col("first"), F.col("last")))
         .where(F.lower("username") != F.lower("opponent"))
         .join(met, ["username", "opponent"], "left_anti")
         .withColumn("gap", F.abs(F.col("rating") - F.col("opponent_rating")))

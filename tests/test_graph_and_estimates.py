@@ -17,6 +17,7 @@ from rookery.operators.sketches import (
     approx_rating_quantiles,
     sample_games,
 )
+from rookery.operators.suggestions import opponent_suggestions
 from rookery.sources.tables import read_table
 
 
@@ -105,6 +106,13 @@ def test_opponent_sketches_take_the_space_of_what_they_hold(spark):
     assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
 
 
+def test_neighbours_are_looked_up_by_block(games):
+    plan = opponent_suggestions(games)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    # One row per neighbour would have to be moved to a join on its position.
+    assert any("block" in line for line in joins) and not any("position" in line for line in joins)
+
+
 def test_quantiles_within_rank_error(games):
     rows = player_sides(games, ["time_class"]).where("rating > 0").select("time_class", "rating").collect()
     by_class = {}
