@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from rookery.operators.players import change_sums, player_stats_from_games, player_sums, stats_from_sums
@@ -47,6 +49,34 @@ def test_a_repeated_write_gives_the_same_version(spark, table):
     assert table.read().groupBy("v").count().orderBy("v").collect() == [(0, 1000), (1, 1)]
 
 
+def test_a_change_stores_only_the_replaced_keys(spark):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("k"), F.lit(0).alias("v"))
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="rookery-buckets-"), ("k",), rows.schema, 2)
+    table.start(rows)
+    before = table._folders(None)
+    change = rows.where("k < 10").withColumn("v", F.lit(1))
+    table.replace(1, table.touch(rows.where("k < 20")), change)
+    new = [path for bucket, paths in table._folders(None).items() for path in paths if path not in before[bucket]]
+    # Ten new rows, and a mark for each of the twenty keys.
+    assert spark.read.parquet(*new).count() == 30
+    assert table.read().groupBy("v").count().orderBy("v").collect() == [(0, 980), (1, 10)]
+
+
+def test_a_bucket_with_many_changes_is_written_anew(spark, table, monkeypatch):
+    monkeypatch.setattr("rookery.sources.buckets.MOST_FOLDERS", 3)
+    expected = {str(k): 0 for k in range(1000)} | {None: 0}
+    table = replace(table, root=tempfile.mkdtemp(prefix="rookery-buckets-"), buckets=2)
+    table.start(spark.createDataFrame(list(expected.items()), table.schema))
+    for version in range(1, 6):
+        gone = [None, "5"] if version == 3 else [str(version)]
+        change = {"7": version, f"new{version}": version}
+        touched = table.touch(spark.createDataFrame([(k,) for k in [*gone, *change]], "k string"))
+        table.replace(version, touched, spark.createDataFrame(list(change.items()), table.schema))
+        expected = {k: v for k, v in expected.items() if k not in gone} | change
+        assert max(map(len, table._folders(None).values())) <= 3
+        assert sorted(table.read().collect(), key=str) == sorted(expected.items(), key=lambda kv: str(Row(k=kv[0], v=kv[1])))
+
+
 def test_empty_tables(spark):
     table = KeyedTable(spark, tempfile.mkdtemp(prefix="rookery-buckets-"), ("k",), spark.range(1).toDF("k").schema, 8)
     assert table.read().count() == 0
