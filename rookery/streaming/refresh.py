@@ -46,7 +46,7 @@ def _land(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> Da
     """The replies of this batch, read from the log they were written to."""
     log = f"{root}/landed_responses"
     if not has_version(spark, log, batch_id):
-        write_snapshot(batch, log, batch_id)
+        write_snapshot(batch, log, batch_id, compression="zstd")
     return spark.read.schema(TABLES["archive_responses"]).parquet(dict(committed_snapshots(spark, log))[batch_id])
 
 
@@ -59,14 +59,11 @@ def _decide_again(layers: KeyedLayers, version: int, arrived: DataFrame) -> tupl
     fresh = decide(arrived)
     decided = layers.table("decided_responses", ["request_seq"], fresh.schema)
     touched = decided.touch(arrived)
-    stored = decided.read(touched, version)
     order = F.struct("attempt", "response_id")
-    best = stored.unionByName(fresh).groupBy("request_seq").agg(F.max_by(F.struct(*fresh.columns), order).alias("reply"))
-    known = stored.select("request_seq", order.alias("known"))
+    known = decided.read(touched, version).select("request_seq", order.alias("known"))
     newer = (
-        best.select("reply.*")
-        .join(known, "request_seq", "left")
-        .where(F.col("known").isNull() | (order != F.col("known")))
+        fresh.join(known, "request_seq", "left")
+        .where(F.col("known").isNull() | (order > F.col("known")))
         .select(*fresh.columns)
         .checkpoint()
     )

@@ -143,6 +143,19 @@ def test_replayed_batches_change_nothing(spark, data_dir, work):
     assert len(committed_snapshots(spark, f"{out}/landed_responses")) == 1
 
 
+def test_a_micro_batch_writes_only_the_documents_it_changes(spark, data_dir, work):
+    from rookery.sources.archives import incoming_documents
+
+    t = lambda name: read_table(spark, f"{data_dir}/sf0.001", name)
+    found = incoming_documents(t("archive_responses"), t("fetch_requests")).where("url IS NOT NULL")
+    seq, urls = found.groupBy("request_seq").agg(F.count_distinct("url")).orderBy("request_seq").first()
+    out = f"{work}/one_reply"
+    batch = t("archive_responses").where(F.col("request_seq") == seq)
+    refresh.refresh_batch(spark, batch, 0, t("fetch_requests"), t("raw_games"), None, None, out)
+    # The merged document of each url, and the mark that it replaces the stored one.
+    assert spark.read.parquet(f"{out}/raw_games/rows/v=000000000001-*").count() == 2 * urls
+
+
 def test_monitor_keeps_running_and_picks_up_new_files(spark, data_dir, work):
     import time
 
